@@ -59,6 +59,16 @@ def _save(spark: SparkSession, pairs, dst: str, output_format: str, settings: di
                                  _jclass(spark, output_format), _hadoop_conf(spark, settings))
 
 
+def _output_settings(compress: bool) -> dict[str, str]:
+    if not compress:
+        return {"mapreduce.output.fileoutputformat.compress": "false"}
+    return {
+        "mapreduce.output.fileoutputformat.compress": "true",
+        "mapreduce.output.fileoutputformat.compress.codec": SNAPPY_CODEC,
+        "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
+    }
+
+
 def text_to_sequence_file(spark: SparkSession, src: str | Sequence[str], dst: str,
                           compress: bool = False) -> None:
     """Convert text files to SequenceFiles of ``(byte offset, line)``.
@@ -67,14 +77,7 @@ def text_to_sequence_file(spark: SparkSession, src: str | Sequence[str], dst: st
     ``compress`` the files are block-compressed with the Snappy codec, which
     the header names. Fails if ``dst`` exists.
     """
-    settings = {"mapreduce.output.fileoutputformat.compress": "false"}
-    if compress:
-        settings = {
-            "mapreduce.output.fileoutputformat.compress": "true",
-            "mapreduce.output.fileoutputformat.compress.codec": SNAPPY_CODEC,
-            "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
-        }
-    _save(spark, _text_pairs(spark, src), dst, SEQUENCE_OUTPUT_FORMAT, settings)
+    _save(spark, _text_pairs(spark, src), dst, SEQUENCE_OUTPUT_FORMAT, _output_settings(compress))
 
 
 def text_to_snappy_sequence_file(spark: SparkSession, src: str | Sequence[str], dst: str) -> None:
@@ -115,3 +118,22 @@ def read_offset_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
         F.substring_index("value", "\t", 1).cast("bigint").alias("byte_offset"),
         F.expr("substring(value, instr(value, '\t') + 1)").alias("line"),
     )
+
+
+def write_sequence_file(df: DataFrame, dst: str, compress: bool = False) -> None:
+    """Write ``(byte_offset bigint, line string)`` rows as a SequenceFile per partition.
+
+    Rows stay in the JVM: the Dataset is viewed as ``(Long, String)`` pairs
+    and converted to ``LongWritable`` / ``Text`` by Spark's own converter for
+    Hadoop output, so keys keep 64 bits whatever their size. Each partition's
+    rows are written in their current order. Fails if ``dst`` exists.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    enc = jvm.org.apache.spark.sql.Encoders
+    pairs = df.select(F.col("byte_offset").cast("bigint"), F.col("line").cast("string"))
+    typed = getattr(pairs._jdf, "as")(enc.tuple(enc.LONG(), enc.STRING()))
+    conv = jvm.org.apache.spark.api.python.JavaToWritableConverter()
+    writables = jvm.org.apache.spark.api.python.PythonHadoopUtil.convertRDD(typed.rdd(), conv, conv)
+    jpairs = jvm.org.apache.spark.api.java.JavaPairRDD.fromJavaRDD(writables.toJavaRDD())
+    _save(spark, jpairs, dst, SEQUENCE_OUTPUT_FORMAT, _output_settings(compress))
