@@ -236,12 +236,10 @@ def logged_date(line: Column | str) -> Column:
     ``24`` therefore still counts for its date.
     """
     f3 = field(line, 3)
-    pattern = r"^\[([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):"
-    ok = f3.rlike(pattern)
-    day = F.regexp_extract(f3, pattern, 1).cast("int")
-    month = month_number(F.regexp_extract(f3, pattern, 2))
-    year = F.regexp_extract(f3, pattern, 3).cast("int")
-    stamp = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    ok = f3.rlike(r"^\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:")
+    stamp = F.try_make_timestamp_ntz(
+        F.substring(f3, 9, 4).cast("int"), month_number(F.substring(f3, 5, 3)),
+        F.substring(f3, 2, 2).cast("int"), F.lit(0), F.lit(0), F.lit(0))
     return F.when(ok, F.to_date(stamp))
 
 
@@ -251,20 +249,20 @@ def request_epoch_seconds(line: Column | str) -> Column:
     Field 3 must be exactly ``[dd/Mon/yyyy:HH:mm:ss`` (month name exact, real
     date, clock in range) and field 4 a sign, four digits and ``]``. The local
     time minus the offset is the instant, so the result does not depend on the
-    session time zone.
+    session time zone. One regex validates each field; the fixed-width parts
+    are then read by position.
     """
     parts = fields(line, 5)
     f3, f4 = F.get(parts, 3), F.get(parts, 4)
     ok = f3.rlike(_STAMP) & f4.rlike(_ZONE)
 
-    def g(i: int) -> Column:
-        return F.regexp_extract(f3, _STAMP, i).cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(f3, start, length).cast("int")
 
-    local = F.try_make_timestamp(g(3), month_number(F.regexp_extract(f3, _STAMP, 2)), g(1),
-                                 g(4), g(5), g(6), F.lit("UTC"))
-    sign = F.when(F.regexp_extract(f4, _ZONE, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset = sign * (F.regexp_extract(f4, _ZONE, 2).cast("int") * 3600
-                     + F.regexp_extract(f4, _ZONE, 3).cast("int") * 60)
+    local = F.try_make_timestamp(part(9, 4), month_number(F.substring(f3, 5, 3)), part(2, 2),
+                                 part(14, 2), part(17, 2), part(20, 2), F.lit("UTC"))
+    sign = F.when(F.substring(f4, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset = sign * (F.substring(f4, 2, 2).cast("int") * 3600 + F.substring(f4, 4, 2).cast("int") * 60)
     return F.when(ok, F.unix_seconds(local) - offset)
 
 

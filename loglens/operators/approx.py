@@ -32,8 +32,12 @@ def approx_distinct_clients_per_month(df: DataFrame, col: str = "line", rsd: flo
             .agg(F.approx_count_distinct("ip", rsd).cast("double").alias("clients_estimate")))
 
 
-def approx_distinct_words(df: DataFrame, col: str = "line", rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct case-sensitive words: one row ``words_estimate``."""
+def approx_distinct_words(df: DataFrame, col: str = "line", rsd: float = 0.01) -> DataFrame:
+    """Estimated number of distinct case-sensitive words: one row ``words_estimate``.
+
+    With ``rsd=0.01`` each task keeps 16K registers whatever the vocabulary,
+    and the estimate's standard error is about 0.8%.
+    """
     words = explode_words(df, col)
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("words_estimate"))
 

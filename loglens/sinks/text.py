@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.sources.sequence import _refuse_existing
+from loglens.sources.hadoop import refuse_existing
 
 
 def _pair(key: str, value: str):
@@ -23,7 +23,7 @@ def write_kv_text(df: DataFrame, path: str, key: str, value: str = "cnt", sort:
 
     Fails if ``path`` exists.
     """
-    _refuse_existing(df.sparkSession, path)
+    refuse_existing(df.sparkSession, path)
     out = df.orderBy(F.col(key).asc()) if sort else df
     out.select(_pair(key, value)).write.mode("errorifexists").text(path)
 
@@ -37,7 +37,7 @@ def write_bucketed_counts(df: DataFrame, path: str, bucket: str, key: str = "ip"
     spread over many tasks; only buckets with rows get a folder. Fails if
     ``path`` exists.
     """
-    _refuse_existing(df.sparkSession, path)
+    refuse_existing(df.sparkSession, path)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartitionByRange(n, F.col(bucket), F.col(key))
        .sortWithinPartitions(bucket, key)

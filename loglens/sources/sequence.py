@@ -3,8 +3,7 @@
 The conversions run as Hadoop input and output formats on a pair RDD that
 stays in the JVM: no record passes through Python, and the key class written
 to each file header is ``LongWritable``, so offsets keep 64 bits. Reading a
-SequenceFile back into a DataFrame takes the codec (none or Snappy) from each
-file's header.
+SequenceFile takes the codec (none or Snappy) from each file's header.
 """
 
 from __future__ import annotations
@@ -14,59 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.sources.text import LONG_WRITABLE, OFFSET_SCHEMA, TEXT, TEXT_INPUT_FORMAT, _paths
-
-SEQUENCE_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
-TEXT_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.TextOutputFormat"
-SEQUENCE_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
-SNAPPY_CODEC = "org.apache.hadoop.io.compress.SnappyCodec"
-
-
-def _hadoop_conf(spark: SparkSession, settings: dict[str, str]):
-    jvm = spark.sparkContext._jvm
-    conf = jvm.org.apache.hadoop.conf.Configuration(spark.sparkContext._jsc.hadoopConfiguration())
-    for k, v in settings.items():
-        conf.set(k, v)
-    return conf
-
-
-def _jclass(spark: SparkSession, name: str):
-    return spark.sparkContext._jvm.java.lang.Class.forName(name)
-
-
-def _refuse_existing(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        raise FileExistsError(f"output folder already exists: {path}")
-
-
-def _text_pairs(spark: SparkSession, paths: str | Sequence[str]):
-    """JVM pair RDD of ``(LongWritable offset, Text line)`` for text files."""
-    jsc = spark.sparkContext._jsc
-    conf = _hadoop_conf(spark, {
-        "mapreduce.input.fileinputformat.inputdir": ",".join(_paths(paths)),
-        "mapreduce.input.fileinputformat.input.dir.recursive": "true",
-    })
-    return jsc.newAPIHadoopRDD(conf, _jclass(spark, TEXT_INPUT_FORMAT),
-                               _jclass(spark, LONG_WRITABLE), _jclass(spark, TEXT))
-
-
-def _save(spark: SparkSession, pairs, dst: str, output_format: str, settings: dict[str, str]) -> None:
-    _refuse_existing(spark, dst)
-    pairs.saveAsNewAPIHadoopFile(dst, _jclass(spark, LONG_WRITABLE), _jclass(spark, TEXT),
-                                 _jclass(spark, output_format), _hadoop_conf(spark, settings))
-
-
-def _output_settings(compress: bool) -> dict[str, str]:
-    if not compress:
-        return {"mapreduce.output.fileoutputformat.compress": "false"}
-    return {
-        "mapreduce.output.fileoutputformat.compress": "true",
-        "mapreduce.output.fileoutputformat.compress.codec": SNAPPY_CODEC,
-        "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
-    }
+from loglens.sources.hadoop import (SEQUENCE_INPUT_FORMAT, SEQUENCE_OUTPUT_FORMAT, TEXT_INPUT_FORMAT,
+                                    TEXT_OUTPUT_FORMAT, as_paths, frame_to_pairs, input_pairs,
+                                    output_settings, pairs_to_frame, save_pairs)
 
 
 def text_to_sequence_file(spark: SparkSession, src: str | Sequence[str], dst: str,
@@ -77,7 +26,8 @@ def text_to_sequence_file(spark: SparkSession, src: str | Sequence[str], dst: st
     ``compress`` the files are block-compressed with the Snappy codec, which
     the header names. Fails if ``dst`` exists.
     """
-    _save(spark, _text_pairs(spark, src), dst, SEQUENCE_OUTPUT_FORMAT, _output_settings(compress))
+    save_pairs(spark, input_pairs(spark, src, TEXT_INPUT_FORMAT), dst, SEQUENCE_OUTPUT_FORMAT,
+               output_settings(compress))
 
 
 def text_to_snappy_sequence_file(spark: SparkSession, src: str | Sequence[str], dst: str) -> None:
@@ -85,55 +35,35 @@ def text_to_snappy_sequence_file(spark: SparkSession, src: str | Sequence[str],
     text_to_sequence_file(spark, src, dst, compress=True)
 
 
-def _sequence_pairs(spark: SparkSession, paths: str | Sequence[str]):
-    jsc = spark.sparkContext._jsc
-    conf = _hadoop_conf(spark, {
-        "mapreduce.input.fileinputformat.inputdir": ",".join(_paths(paths)),
-        "mapreduce.input.fileinputformat.input.dir.recursive": "true",
-    })
-    return jsc.newAPIHadoopRDD(conf, _jclass(spark, SEQUENCE_INPUT_FORMAT),
-                               _jclass(spark, LONG_WRITABLE), _jclass(spark, TEXT))
-
-
 def sequence_file_to_text(spark: SparkSession, src: str | Sequence[str], dst: str) -> None:
     """Write each SequenceFile record as ``offset<TAB>line``, in file order.
 
     The codec of every input file is read from its header. Fails if ``dst``
     exists.
     """
-    _save(spark, _sequence_pairs(spark, src), dst, TEXT_OUTPUT_FORMAT,
-          {"mapreduce.output.fileoutputformat.compress": "false"})
+    save_pairs(spark, input_pairs(spark, src, SEQUENCE_INPUT_FORMAT), dst, TEXT_OUTPUT_FORMAT,
+               output_settings(False))
 
 
 def read_sequence_file(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Records of ``(LongWritable, Text)`` SequenceFiles: ``byte_offset, line``."""
-    rdd = spark.sparkContext.sequenceFile(",".join(_paths(paths)), LONG_WRITABLE, TEXT)
-    return spark.createDataFrame(rdd, OFFSET_SCHEMA)
+    return pairs_to_frame(spark, input_pairs(spark, paths, SEQUENCE_INPUT_FORMAT))
+
+
+def write_sequence_file(df: DataFrame, dst: str, compress: bool = False) -> None:
+    """Write ``(byte_offset bigint, line string)`` rows as one SequenceFile per partition.
+
+    Each partition's rows are written in their current order, with 64-bit
+    keys whatever their size. Fails if ``dst`` exists.
+    """
+    pairs = df.select(F.col("byte_offset").cast("bigint"), F.col("line").cast("string"))
+    save_pairs(df.sparkSession, frame_to_pairs(pairs), dst, SEQUENCE_OUTPUT_FORMAT, output_settings(compress))
 
 
 def read_offset_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read ``offset<TAB>line`` text back, splitting at the first tab only."""
-    raw = spark.read.option("recursiveFileLookup", "true").text(_paths(paths))
+    raw = spark.read.option("recursiveFileLookup", "true").text(as_paths(paths))
     return raw.select(
         F.substring_index("value", "\t", 1).cast("bigint").alias("byte_offset"),
         F.expr("substring(value, instr(value, '\t') + 1)").alias("line"),
     )
-
-
-def write_sequence_file(df: DataFrame, dst: str, compress: bool = False) -> None:
-    """Write ``(byte_offset bigint, line string)`` rows as a SequenceFile per partition.
-
-    Rows stay in the JVM: the Dataset is viewed as ``(Long, String)`` pairs
-    and converted to ``LongWritable`` / ``Text`` by Spark's own converter for
-    Hadoop output, so keys keep 64 bits whatever their size. Each partition's
-    rows are written in their current order. Fails if ``dst`` exists.
-    """
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    enc = jvm.org.apache.spark.sql.Encoders
-    pairs = df.select(F.col("byte_offset").cast("bigint"), F.col("line").cast("string"))
-    typed = getattr(pairs._jdf, "as")(enc.tuple(enc.LONG(), enc.STRING()))
-    conv = jvm.org.apache.spark.api.python.JavaToWritableConverter()
-    writables = jvm.org.apache.spark.api.python.PythonHadoopUtil.convertRDD(typed.rdd(), conv, conv)
-    jpairs = jvm.org.apache.spark.api.java.JavaPairRDD.fromJavaRDD(writables.toJavaRDD())
-    _save(spark, jpairs, dst, SEQUENCE_OUTPUT_FORMAT, _output_settings(compress))

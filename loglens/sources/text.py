@@ -3,7 +3,8 @@
 ``read_lines`` uses Spark's text source, which splits on LF, CRLF and CR and
 keeps empty lines. ``read_lines_with_offsets`` needs each line's byte offset in
 its file, which the DataFrame text source does not expose, so it reads through
-Hadoop's ``TextInputFormat``; each split is still read by its own task.
+Hadoop's ``TextInputFormat``; each split is still read by its own task and
+the records stay in the JVM.
 """
 
 from __future__ import annotations
@@ -12,20 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-TEXT_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.TextInputFormat"
-LONG_WRITABLE = "org.apache.hadoop.io.LongWritable"
-TEXT = "org.apache.hadoop.io.Text"
-
-OFFSET_SCHEMA = T.StructType([
-    T.StructField("byte_offset", T.LongType(), False),
-    T.StructField("line", T.StringType(), False),
-])
-
-
-def _paths(paths: str | Sequence[str]) -> list[str]:
-    return [paths] if isinstance(paths, str) else list(paths)
+from loglens.sources.hadoop import TEXT_INPUT_FORMAT, as_paths, input_pairs, pairs_to_frame
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str],
@@ -35,7 +24,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str],
     Sub-folders are read too. With ``with_file`` the file's path comes along
     as ``file``, taken from the scan's metadata column.
     """
-    df = spark.read.option("recursiveFileLookup", "true").text(_paths(paths))
+    df = spark.read.option("recursiveFileLookup", "true").text(as_paths(paths))
     if with_file:
         return df.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
     return df.withColumnRenamed("value", "line")
@@ -47,8 +36,4 @@ def read_lines_with_offsets(spark: SparkSession, paths: str | Sequence[str]) ->
     Returns ``byte_offset bigint, line string``. Offsets restart at 0 in each
     file and count the real terminators (1 byte for LF, 2 for CRLF).
     """
-    sc = spark.sparkContext
-    conf = {"mapreduce.input.fileinputformat.input.dir.recursive": "true"}
-    rdd = sc.newAPIHadoopFile(",".join(_paths(paths)), TEXT_INPUT_FORMAT, LONG_WRITABLE, TEXT,
-                              conf=conf)
-    return spark.createDataFrame(rdd, OFFSET_SCHEMA)
+    return pairs_to_frame(spark, input_pairs(spark, paths, TEXT_INPUT_FORMAT))
