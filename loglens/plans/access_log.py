@@ -119,6 +119,11 @@ def utc_hourly_request_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.utc_hourly_request_count(_log(spark, tables_dir), line_key=K)
 
 
+def utc_hour_request_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per UTC calendar hour (``hour_start`` timestamp)."""
+    return logs.utc_hour_request_count(_log(spark, tables_dir), line_key=K)
+
+
 def client_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client field: first and last request instant and timed requests."""
     return logs.client_first_last_seen(_log(spark, tables_dir), line_key=K)
