@@ -4,20 +4,23 @@ Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose
 per-group state is a fixed-size register array merged across tasks.
 Quantiles use ``percentile_approx``, whose mergeable summaries keep the rank
 error below ``1 / accuracy``. Heavy hitters are found on exact, partially
-aggregated counts. The 1% threshold is a scalar subquery that Spark runs
-once; no row is collected to the driver.
+aggregated counts: the per-key counts are computed once and checkpointed to
+the cluster's shared checkpoint folder, and the "share of all lines"
+threshold is one sum over that table, so the raw lines are scanned and
+de-duplicated only once. Only that single number reaches the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
 from loglens.operators._lines import distinct_lines, project_lines
 from loglens.operators.text import explode_words
+from loglens.scratch import shared_root
 
 Key = Sequence[str] | None
 
@@ -51,12 +54,24 @@ def approx_top_clients(df: DataFrame, col: str = "line", line_key: Key = None,
     below it does.
     """
     ips = project_lines(df, line_key, {"ip": C.client_field(col)})
-    total = ips.select(F.count(F.lit(1))).scalar()
-    counts = ips.where(F.col("ip") != "").groupBy("ip").agg(F.count(F.lit(1)).alias("cnt"))
-    return (counts.where(F.col("cnt") >= F.lit(share) * total)
+    counts = _checkpointed(ips.groupBy("ip").agg(F.count(F.lit(1)).alias("cnt")))
+    total = _total(counts, "cnt")
+    return (counts.where((F.col("ip") != "") & (F.col("cnt") >= F.lit(share * total)))
             .select("ip", F.col("cnt").cast("double").alias("cnt_estimate")))
 
 
+def _total(df: DataFrame, col: str) -> int:
+    """Sum of ``col`` over a materialised table: one small aggregation job
+    whose single value becomes a literal of the plans that use it."""
+    return df.agg(F.coalesce(F.sum(col), F.lit(0))).first()[0]
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def approx_response_size_quantiles(df: DataFrame, col: str = "line", line_key: Key = None,
                                    accuracy: int = 10000) -> DataFrame:
     """Per logged month: sized lines and approximate p50, p90 and p99 of the size."""
@@ -84,6 +99,12 @@ def sample_lines(df: DataFrame, fraction: float = 0.01, seed: int = 0,
 PREFIX_LENGTHS = (32, 24, 16, 8)
 
 
+def _prefix_text(net: Column, length: int) -> Column:
+    full = F.shiftleft(net, 32 - length)
+    return F.format_string("%d.%d.%d.%d/%d", F.shiftright(full, 24) % 256, F.shiftright(full, 16) % 256,
+                           F.shiftright(full, 8) % 256, full % 256, F.lit(length))
+
+
 def client_subnet_heavy_hitters(df: DataFrame, col: str = "line", line_key: Key = None,
                                 share: float = 0.01) -> DataFrame:
     """Hierarchical heavy hitters of IPv4 client fields.
@@ -91,31 +112,33 @@ def client_subnet_heavy_hitters(df: DataFrame, col: str = "line", line_key: Key
     Levels are prefix lengths 32, 24, 16 and 8. A prefix's residual is its
     line count minus the lines under prefixes already chosen at longer
     lengths; it is chosen when the residual is at least ``share`` of all IPv4
-    lines. Each level aggregates the one below it, so after the first count
-    the work is over distinct prefixes, not lines.
+    lines. Per-address counts are computed once; each shorter level then
+    aggregates the level below it, one chain of ever smaller shuffles. Chosen
+    prefixes ride up the chain as a list: residuals are disjoint parts of the
+    total, so at most ``1 / share`` prefixes are chosen in all, which bounds
+    every list.
     """
     lines = project_lines(df, line_key, {"o": C.ipv4_octets(C.client_field(col))},
                           where=F.col("o").isNotNull())
     addr = F.col("o")
     as_int = ((addr[0].cast("bigint") * 16777216) + (addr[1] * 65536) + (addr[2] * 256) + addr[3])
-    level = lines.groupBy(as_int.alias("net")).agg(F.count(F.lit(1)).alias("residual"))
-    total = level.select(F.sum("residual")).scalar()
-    threshold = F.lit(share) * total
-    chosen = []
-    for i, length in enumerate(PREFIX_LENGTHS):
-        level = level.withColumn("chosen", F.col("residual") >= threshold)
-        full = F.shiftleft(F.col("net"), 32 - length)
-        dotted = F.format_string("%d.%d.%d.%d/%d",
-                                 F.shiftright(full, 24) % 256, F.shiftright(full, 16) % 256,
-                                 F.shiftright(full, 8) % 256, full % 256, F.lit(length))
-        chosen.append(level.where("chosen").select(dotted.alias("prefix"),
-                                                   F.lit(length).alias("prefix_len"), "residual"))
-        if i + 1 < len(PREFIX_LENGTHS):
-            shift = PREFIX_LENGTHS[i] - PREFIX_LENGTHS[i + 1]
-            level = (level.where(~F.col("chosen"))
-                     .groupBy(F.shiftright("net", shift).alias("net"))
-                     .agg(F.sum("residual").cast("bigint").alias("residual")))
-    out = chosen[0]
-    for part in chosen[1:]:
-        out = out.unionByName(part)
-    return out.select("prefix", F.col("prefix_len").cast("int"), F.col("residual").cast("bigint"))
+    per_address = _checkpointed(lines.groupBy(as_int.alias("net")).agg(F.count(F.lit(1)).alias("r")))
+    threshold = F.lit(share * _total(per_address, "r"))
+    found = "array<struct<prefix:string,prefix_len:int,residual:bigint>>"
+    level = per_address.select("net", "r", F.lit(None).cast(found).alias("found"))
+    for length, shorter in zip(PREFIX_LENGTHS, PREFIX_LENGTHS[1:]):
+        chosen = F.col("r") >= threshold
+        this = F.when(chosen, F.struct(_prefix_text(F.col("net"), length).alias("prefix"),
+                                       F.lit(length).alias("prefix_len"), F.col("r").alias("residual")))
+        level = level.groupBy(F.shiftright("net", length - shorter).alias("net")).agg(
+            F.coalesce(F.sum(F.when(~chosen, F.col("r"))), F.lit(0)).cast("bigint").alias("r"),
+            F.concat(F.flatten(F.collect_list(F.coalesce("found", F.array().cast(found)))),
+                     F.collect_list(this)).alias("found"),
+        )
+    last = PREFIX_LENGTHS[-1]
+    top = F.when(F.col("r") >= threshold, F.array(F.struct(
+        _prefix_text(F.col("net"), last).alias("prefix"), F.lit(last).alias("prefix_len"),
+        F.col("r").alias("residual")))).otherwise(F.array().cast(found))
+    out = level.select(F.explode(F.concat("found", top)).alias("h"))
+    return out.select(F.col("h.prefix").alias("prefix"), F.col("h.prefix_len").cast("int").alias("prefix_len"),
+                      F.col("h.residual").cast("bigint").alias("residual"))
