@@ -179,6 +179,52 @@ def has_record(line: Column | str) -> Column:
     return F.size(fields(line, 7)) >= 7
 
 
+# ------------------------------------------------- lines a job cannot read
+#
+# Lines on which the bucket, status and record jobs have no answer at all (as
+# opposed to an answer they filter out). Jobs drop them by default; with
+# ``on_malformed="fail"`` they stop with an error that names the line.
+
+
+def unreadable_status(line: Column | str) -> Column:
+    """Fewer than two words: there is no second-to-last word."""
+    return second_last_word(line).isNull()
+
+
+def unreadable_date(line: Column | str) -> Column:
+    """Fewer than four fields; a non-empty line of spaces alone has none and
+    is simply skipped."""
+    c = _col(line)
+    spaces_only = (c != "") & (F.rtrim(c) == "")
+    return (F.size(fields(c, 4)) < 4) & ~spaces_only
+
+
+def unreadable_hour(line: Column | str) -> Column:
+    """No date to read an hour from, exactly two date parts, a third part
+    under 7 characters, or hour ``24``, which has no bucket."""
+    parts = date_parts(line)
+    third = F.get(parts, 2)
+    return (unreadable_date(line) | (F.size(parts) == 2)
+            | ((F.size(parts) >= 3) & (F.length(third) < 7))
+            | (F.substring(third, 6, 2) == "24"))
+
+
+def unreadable_record(line: Column | str) -> Column:
+    """Fewer than the seven fields a log document needs."""
+    return ~has_record(line)
+
+
+def guard(malformed: Column, line: Column | str, on_malformed: str) -> Column | None:
+    """Filter condition that stops the job on a malformed line when
+    ``on_malformed`` is ``"fail"``; None when such lines are just dropped."""
+    if on_malformed == "drop":
+        return None
+    if on_malformed != "fail":
+        raise ValueError("on_malformed must be 'drop' or 'fail'")
+    error = F.raise_error(F.concat(F.lit("malformed log line: "), _col(line)))
+    return F.when(malformed, error.cast("boolean")).otherwise(F.lit(True))
+
+
 # ------------------------------------------------------- quoted request
 
 

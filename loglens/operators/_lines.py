@@ -28,13 +28,16 @@ def distinct_lines(df: DataFrame, line_key: Sequence[str] | None) -> DataFrame:
 
 def project_lines(df: DataFrame, line_key: Sequence[str] | None, columns: dict[str, Column],
                   where: Column | None = None, keep_key: bool = False,
-                  line_filter: Column | None = None) -> DataFrame:
+                  line_filter: Column | None = None, guard: Column | None = None) -> DataFrame:
     """Derived ``columns`` of each distinct line that passes both filters.
 
     ``line_filter`` is applied to the input rows, ``where`` to the derived
-    columns, which it refers to by name.
+    columns, which it refers to by name. ``guard`` is checked on every input
+    row first (see ``columns.guard``).
     """
     key = list(line_key or [])
+    if guard is not None:
+        df = df.where(guard)
     if line_filter is not None:
         df = df.where(line_filter)
     out = df.select(*key, *[c.alias(n) for n, c in columns.items()])

@@ -36,13 +36,16 @@ def _image_counts(cls):
 # ------------------------------------------------------------- records
 
 
-def access_log_records(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
+def access_log_records(df: DataFrame, col: str = "line", line_key: Key = None,
+                       on_malformed: str = "drop") -> DataFrame:
     """Parse lines with at least seven fields into ``ip, reqTime, reqMethod, reqURI``.
 
-    Identical lines give identical records, all kept.
+    Identical lines give identical records, all kept. Shorter lines are
+    dropped, or stop the job with ``on_malformed="fail"``.
     """
     rec = C.record_fields(col)
-    return project_lines(df, line_key, rec, line_filter=C.has_record(col))
+    return project_lines(df, line_key, rec, line_filter=C.has_record(col),
+                         guard=C.guard(C.unreadable_record(col), col, on_malformed))
 
 
 def request_method_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
@@ -141,25 +144,38 @@ def subnet_request_count(df: DataFrame, col: str = "line", line_key: Key = None)
 # -------------------------------------------------------------- status
 
 
-def status_code_counts(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
-    """Requests per status word, the status being the second-to-last word."""
+def status_code_counts(df: DataFrame, col: str = "line", line_key: Key = None,
+                       on_malformed: str = "drop") -> DataFrame:
+    """Requests per status word, the status being the second-to-last word.
+
+    Lines with fewer than two words are dropped, or stop the job with
+    ``on_malformed="fail"``.
+    """
     lines = project_lines(df, line_key, {"status": C.second_last_word(col)},
-                          where=F.col("status").isNotNull())
+                          where=F.col("status").isNotNull(),
+                          guard=C.guard(C.unreadable_status(col), col, on_malformed))
     return _count(lines, "status")
 
 
-def status_count(df: DataFrame, code: str = "200", col: str = "line", line_key: Key = None) -> DataFrame:
-    """One row ``status, cnt`` for lines whose status word equals ``code``; none if no line does."""
+def status_count(df: DataFrame, code: str = "200", col: str = "line", line_key: Key = None,
+                 on_malformed: str = "drop") -> DataFrame:
+    """One row ``status, cnt`` for lines whose status word equals ``code``; none if no line does.
+
+    The status is the second-to-last word, so ``... 304 -`` reads as ``1`` and
+    a line ending in a quoted user agent reads a word of the agent.
+    """
     if not code:
         raise ValueError("status code must be a non-empty string")
     lines = project_lines(df, line_key, {"status": C.second_last_word(col)},
-                          where=F.col("status") == F.lit(code))
+                          where=F.col("status") == F.lit(code),
+                          guard=C.guard(C.unreadable_status(col), col, on_malformed))
     return _count(lines, "status")
 
 
-def success_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
+def success_count(df: DataFrame, col: str = "line", line_key: Key = None,
+                  on_malformed: str = "drop") -> DataFrame:
     """:func:`status_count` for ``200``."""
-    return status_count(df, "200", col, line_key)
+    return status_count(df, "200", col, line_key, on_malformed)
 
 
 # -------------------------------------------------------------- images
@@ -175,17 +191,29 @@ def image_request_count(df: DataFrame, col: str = "line", line_key: Key = None)
 # ---------------------------------------------------------- time buckets
 
 
-def monthly_ip_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
-    """Requests per logged month (1-12, years merged) and client field."""
+def monthly_ip_count(df: DataFrame, col: str = "line", line_key: Key = None,
+                     on_malformed: str = "drop") -> DataFrame:
+    """Requests per logged month (1-12, years merged) and client field.
+
+    Lines with fewer than four fields are dropped, or stop the job with
+    ``on_malformed="fail"``; other month texts are skipped either way.
+    """
     lines = project_lines(df, line_key, {"month": C.month_of(col), "ip": C.client_field(col)},
-                          where=F.col("month").isNotNull())
+                          where=F.col("month").isNotNull(),
+                          guard=C.guard(C.unreadable_date(col), col, on_malformed))
     return _count(lines, "month", "ip")
 
 
-def hourly_ip_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
-    """Requests per logged hour (0-23) and client field; the month is not checked."""
+def hourly_ip_count(df: DataFrame, col: str = "line", line_key: Key = None,
+                    on_malformed: str = "drop") -> DataFrame:
+    """Requests per logged hour (0-23) and client field; the month is not checked.
+
+    Lines without a readable hour position, and hour ``24``, are dropped, or
+    stop the job with ``on_malformed="fail"``.
+    """
     lines = project_lines(df, line_key, {"hour": C.hour_of(col), "ip": C.client_field(col)},
-                          where=F.col("hour").isNotNull())
+                          where=F.col("hour").isNotNull(),
+                          guard=C.guard(C.unreadable_hour(col), col, on_malformed))
     return _count(lines, "hour", "ip")
 
 

@@ -31,26 +31,29 @@ def ip_count_job(spark: SparkSession, src: str, dst: str) -> None:
     write_kv_text(logs.ip_count(read_lines(spark, src)), dst, "ip")
 
 
-def status_count_job(spark: SparkSession, src: str, dst: str, code: str = "200") -> None:
+def status_count_job(spark: SparkSession, src: str, dst: str, code: str = "200",
+                     on_malformed: str = "drop") -> None:
     """Lines of a log folder whose status word is ``code``; the code is checked first."""
     if not code:
         raise ValueError("status code must be a non-empty string")
-    write_kv_text(logs.status_count(read_lines(spark, src), code), dst, "status")
+    write_kv_text(logs.status_count(read_lines(spark, src), code, on_malformed=on_malformed), dst, "status")
 
 
-def success_count_job(spark: SparkSession, src: str, dst: str) -> None:
+def success_count_job(spark: SparkSession, src: str, dst: str, on_malformed: str = "drop") -> None:
     """:func:`status_count_job` for ``200``."""
-    status_count_job(spark, src, dst, "200")
+    status_count_job(spark, src, dst, "200", on_malformed)
 
 
-def monthly_ip_count_job(spark: SparkSession, src: str, dst: str) -> None:
+def monthly_ip_count_job(spark: SparkSession, src: str, dst: str, on_malformed: str = "drop") -> None:
     """Requests per logged month and client field, one folder per month."""
-    write_bucketed_counts(logs.monthly_ip_count(read_lines(spark, src)), dst, "month")
+    counts = logs.monthly_ip_count(read_lines(spark, src), on_malformed=on_malformed)
+    write_bucketed_counts(counts, dst, "month")
 
 
-def hourly_ip_count_job(spark: SparkSession, src: str, dst: str) -> None:
+def hourly_ip_count_job(spark: SparkSession, src: str, dst: str, on_malformed: str = "drop") -> None:
     """Requests per logged hour and client field, one folder per hour."""
-    write_bucketed_counts(logs.hourly_ip_count(read_lines(spark, src)), dst, "hour")
+    counts = logs.hourly_ip_count(read_lines(spark, src), on_malformed=on_malformed)
+    write_bucketed_counts(counts, dst, "hour")
 
 
 def image_request_count_job(spark: SparkSession, src: str) -> Row:

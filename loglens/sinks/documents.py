@@ -43,13 +43,14 @@ def write_collection(docs: DataFrame, target: str | None, collection: str, fmt:
 
 def load_log_documents(lines: DataFrame, target: str | None, collection: str = "ACCESS_LOG",
                        fmt: str = "json", mode: str = "append", options: dict[str, str] | None = None,
-                       col: str = "line", line_key: Sequence[str] | None = None) -> DataFrame:
+                       col: str = "line", line_key: Sequence[str] | None = None,
+                       on_malformed: str = "drop") -> DataFrame:
     """Parse every line with seven fields into a document and append it to ``collection``.
 
     All four fields are stored, ``''`` included; identical lines give
     identical documents, all kept. Returns the documents that were written.
     """
-    docs = access_log_records(lines, col, line_key)
+    docs = access_log_records(lines, col, line_key, on_malformed)
     write_collection(docs, target, collection, fmt, mode, options)
     return docs
 

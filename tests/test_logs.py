@@ -82,3 +82,26 @@ def test_response_fields(spark, log):
     assert errors == {"192.0.2.2": (1, 0), "192.0.2.3": (1, 0), "192.0.2.6": (0, 1), "192.0.2.7": (1, 0)}
     served = {r.month: (r.requests, r.bytes) for r in logs.bytes_served_per_month(log, line_key=K).collect()}
     assert served[4] == (2, 576) and served[8] == (1, 0)
+
+
+@pytest.mark.parametrize("op, bad", [
+    ("status_code_counts", [13, 14]),
+    ("monthly_ip_count", [13, 14]),
+    ("hourly_ip_count", [9, 13, 14]),
+    ("access_log_records", [13, 14]),
+])
+def test_fail_on_malformed_lines_only(spark, op, bad):
+    from tests.fixtures import LOG_LINES
+    fn = getattr(logs, op)
+    good = [line for i, line in enumerate(LOG_LINES, 1) if i not in bad]
+    assert fn(log_frame(spark, good), line_key=K, on_malformed="fail").count() > 0
+    for i in bad:
+        one = log_frame(spark, [LOG_LINES[i - 1]])
+        assert fn(one, line_key=K).count() == 0
+        with pytest.raises(Exception, match="malformed log line"):
+            fn(one, line_key=K, on_malformed="fail").collect()
+
+
+def test_line_of_spaces_is_skipped_not_malformed(spark):
+    df = log_frame(spark, ["   "])
+    assert logs.monthly_ip_count(df, line_key=K, on_malformed="fail").count() == 0
