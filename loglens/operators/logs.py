@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
@@ -343,6 +343,41 @@ def client_first_last_seen(df: DataFrame, col: str = "line", line_key: Key = Non
     )
 
 
+def client_visit_count(df: DataFrame, col: str = "line", line_key: Key = None,
+                       gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+    """Per client field: timed requests and visits (``ip, requests, visits``).
+
+    A visit is a run of a client's requests, in UTC instant order, with no
+    gap longer than ``gap_seconds``. Visits are first cut within each
+    ``(client, bucket)`` of ``bucket_seconds``, so even a client that sends a
+    third of all lines is sorted in hour-sized pieces. Then one row per
+    client and bucket (first and last instant, visits started) is ordered per
+    client, and a bucket whose first request follows the previous bucket's
+    last within the gap continues that visit instead of starting one.
+    """
+    lines = project_lines(
+        df, line_key, {"ip": C.client_field(col), "epoch": C.request_epoch_seconds(col)},
+        where=(F.col("ip") != "") & F.col("epoch").isNotNull(),
+    )
+    bucketed = lines.withColumn("bucket", F.floor(F.col("epoch") / bucket_seconds))
+    in_bucket = Window.partitionBy("ip", "bucket").orderBy("epoch")
+    gap = F.col("epoch") - F.lag("epoch").over(in_bucket)
+    starts = bucketed.withColumn("start", F.coalesce(gap > gap_seconds, F.lit(True)))
+    per_bucket = starts.groupBy("ip", "bucket").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if("start").alias("starts"),
+        F.min("epoch").alias("first"),
+        F.max("epoch").alias("last"),
+    )
+    by_client = Window.partitionBy("ip").orderBy("bucket")
+    joined = F.coalesce(F.col("first") - F.lag("last").over(by_client) <= gap_seconds, F.lit(False))
+    visits = per_bucket.withColumn("visits", F.col("starts") - F.when(joined, 1).otherwise(0))
+    return visits.groupBy("ip").agg(
+        F.sum("requests").cast("bigint").alias("requests"),
+        F.sum("visits").cast("bigint").alias("visits"),
+    )
+
+
 # ------------------------------------------------------------ documents
 
 

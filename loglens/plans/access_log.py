@@ -129,6 +129,11 @@ def client_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.client_first_last_seen(_log(spark, tables_dir), line_key=K)
 
 
+def client_visit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client field: timed requests and visits (30-minute inactivity gap)."""
+    return logs.client_visit_count(_log(spark, tables_dir), line_key=K)
+
+
 def error_client_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client field: 4xx and 5xx answers."""
     return logs.error_client_count(_log(spark, tables_dir), line_key=K)

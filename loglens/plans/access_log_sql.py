@@ -270,3 +270,12 @@ SELECT (base // 16777216) || '.' || (base // 65536 % 256) || '.' || (base // 256
        CAST(prefix_len AS INTEGER) AS prefix_len, CAST(residual AS BIGINT) AS residual
 FROM chosen
 """
+
+CLIENT_VISIT_COUNT = ACCESS_LOG_LINES + """
+, t AS (SELECT client, epoch,
+               epoch - lag(epoch) OVER (PARTITION BY client ORDER BY epoch) AS gap
+        FROM d WHERE client <> '' AND epoch IS NOT NULL)
+SELECT client AS ip, count(*) AS requests,
+       count(*) FILTER (WHERE gap IS NULL OR gap > 1800) AS visits
+FROM t GROUP BY 1
+"""

@@ -105,3 +105,14 @@ def test_fail_on_malformed_lines_only(spark, op, bad):
 def test_line_of_spaces_is_skipped_not_malformed(spark):
     df = log_frame(spark, ["   "])
     assert logs.monthly_ip_count(df, line_key=K, on_malformed="fail").count() == 0
+
+
+def test_visits_cross_bucket_edges(spark):
+    # Made-up requests from one client: 23:50 and 00:10 (across an hour and a
+    # day) are one visit; 01:00 starts another; a copy of a line adds nothing.
+    stamps = ["31/Dec/2021:23:50:00 +0000", "01/Jan/2022:00:10:00 +0000", "01/Jan/2022:01:00:00 +0000"]
+    lines = [f'10.0.0.1 - - [{s.split()[0]} {s.split()[1]}] "GET / HTTP/1.1" 200 1' for s in stamps]
+    df = log_frame(spark, lines, copies=(1,))
+    for bucket in (60, 600, 3600, 86400):
+        got = logs.client_visit_count(df, line_key=K, bucket_seconds=bucket).collect()
+        assert [tuple(r) for r in got] == [("10.0.0.1", 3, 2)]
