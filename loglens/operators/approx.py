@@ -75,10 +75,10 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 def approx_response_size_quantiles(df: DataFrame, col: str = "line", line_key: Key = None,
                                    accuracy: int = 10000) -> DataFrame:
     """Per logged month: sized lines and approximate p50, p90 and p99 of the size."""
-    lines = project_lines(df, line_key, {"month": C.month_of(col), "size": C.response_size(col)},
-                          where=F.col("month").isNotNull() & F.col("size").isNotNull())
+    lines = project_lines(df, line_key, {"month": C.month_of(col), "size": C.response_size(col)})
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
-    agg = lines.groupBy("month").agg(F.count(F.lit(1)).alias("sized"), q.alias("q"))
+    agg = lines.groupBy("month").agg(F.count("size").alias("sized"), q.alias("q"))
+    agg = agg.where(F.col("month").isNotNull() & (F.col("sized") > 0))
     return agg.select("month", "sized",
                       *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 

@@ -29,6 +29,25 @@ def _count(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def _present(*keys: str):
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return present
+
+
+def _count_keyed(df: DataFrame, *keys: str) -> DataFrame:
+    """Lines per key, over the lines whose keys are all present.
+
+    Keyless lines are not filtered out before counting: a filter on a key is
+    pushed below the projection that computes it, and the key's regexes would
+    run twice per line. Counting only keyed lines and dropping empty groups
+    afterwards (a filter on an aggregate, which stays put) runs them once;
+    the few keyless lines share one group that is then removed.
+    """
+    return df.groupBy(*keys).agg(F.count_if(_present(*keys)).alias("cnt")).where(F.col("cnt") > 0)
+
+
 def _image_counts(cls):
     return [F.count_if(cls == F.lit(name)).alias(name) for name in ("jpg", "gif", "other")]
 
@@ -73,9 +92,8 @@ def ip_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFram
 
     Lines with fewer than four words are skipped.
     """
-    lines = project_lines(df, line_key, {"ip": C.first_four_words(col)},
-                          where=F.col("ip").isNotNull())
-    return _count(lines, "ip")
+    lines = project_lines(df, line_key, {"ip": C.first_four_words(col)})
+    return _count_keyed(lines, "ip")
 
 
 def ip_count_last_address(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
@@ -129,16 +147,17 @@ def error_client_count(df: DataFrame, col: str = "line", line_key: Key = None) -
 def subnet_request_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
     """Requests and distinct numeric addresses per IPv4 /24 of the client field."""
     octets = C.ipv4_octets(C.client_field(col))
-    lines = project_lines(df, line_key, {"o": octets}, where=F.col("o").isNotNull())
+    lines = project_lines(df, line_key, {"o": octets})
     o = F.col("o")
     addressed = lines.select(
-        F.format_string("%d.%d.%d.0/24", o[0], o[1], o[2]).alias("subnet"),
+        F.when(o.isNotNull(), F.format_string("%d.%d.%d.0/24", o[0], o[1], o[2])).alias("subnet"),
         (o[3]).alias("host"),
     )
-    return addressed.groupBy("subnet").agg(
-        F.count(F.lit(1)).alias("cnt"),
+    counts = addressed.groupBy("subnet").agg(
+        F.count_if(_present("subnet")).alias("cnt"),
         F.count_distinct("host").alias("clients"),
     )
+    return counts.where(F.col("cnt") > 0)
 
 
 # -------------------------------------------------------------- status
@@ -152,9 +171,8 @@ def status_code_counts(df: DataFrame, col: str = "line", line_key: Key = None,
     ``on_malformed="fail"``.
     """
     lines = project_lines(df, line_key, {"status": C.second_last_word(col)},
-                          where=F.col("status").isNotNull(),
                           guard=C.guard(C.unreadable_status(col), col, on_malformed))
-    return _count(lines, "status")
+    return _count_keyed(lines, "status")
 
 
 def status_count(df: DataFrame, code: str = "200", col: str = "line", line_key: Key = None,
@@ -183,8 +201,7 @@ def success_count(df: DataFrame, col: str = "line", line_key: Key = None,
 
 def image_request_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
     """Exactly one row ``jpg, gif, other`` over lines with a request target."""
-    lines = project_lines(df, line_key, {"cls": C.image_class(C.request_target(col))},
-                          where=F.col("cls").isNotNull())
+    lines = project_lines(df, line_key, {"cls": C.image_class(C.request_target(col))})
     return lines.agg(*_image_counts(F.col("cls")))
 
 
@@ -199,9 +216,8 @@ def monthly_ip_count(df: DataFrame, col: str = "line", line_key: Key = None,
     ``on_malformed="fail"``; other month texts are skipped either way.
     """
     lines = project_lines(df, line_key, {"month": C.month_of(col), "ip": C.client_field(col)},
-                          where=F.col("month").isNotNull(),
                           guard=C.guard(C.unreadable_date(col), col, on_malformed))
-    return _count(lines, "month", "ip")
+    return _count_keyed(lines, "month", "ip")
 
 
 def hourly_ip_count(df: DataFrame, col: str = "line", line_key: Key = None,
@@ -212,9 +228,8 @@ def hourly_ip_count(df: DataFrame, col: str = "line", line_key: Key = None,
     stop the job with ``on_malformed="fail"``.
     """
     lines = project_lines(df, line_key, {"hour": C.hour_of(col), "ip": C.client_field(col)},
-                          where=F.col("hour").isNotNull(),
                           guard=C.guard(C.unreadable_hour(col), col, on_malformed))
-    return _count(lines, "hour", "ip")
+    return _count_keyed(lines, "hour", "ip")
 
 
 def month_hour_ip_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
@@ -222,9 +237,8 @@ def month_hour_ip_count(df: DataFrame, col: str = "line", line_key: Key = None)
     lines = project_lines(
         df, line_key,
         {"month": C.month_of(col), "hour": C.hour_of(col), "ip": C.client_field(col)},
-        where=F.col("month").isNotNull() & F.col("hour").isNotNull(),
     )
-    return _count(lines, "month", "hour", "ip")
+    return _count_keyed(lines, "month", "hour", "ip")
 
 
 def year_month_ip_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
@@ -232,45 +246,42 @@ def year_month_ip_count(df: DataFrame, col: str = "line", line_key: Key = None)
     lines = project_lines(
         df, line_key,
         {"year": C.year_of(col), "month": C.month_of(col), "ip": C.client_field(col)},
-        where=F.col("month").isNotNull() & F.col("year").isNotNull(),
     )
-    return _count(lines, "year", "month", "ip")
+    return _count_keyed(lines, "year", "month", "ip")
 
 
 def monthly_request_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
     """Requests per logged month of the year."""
-    lines = project_lines(df, line_key, {"month": C.month_of(col)}, where=F.col("month").isNotNull())
-    return _count(lines, "month")
+    lines = project_lines(df, line_key, {"month": C.month_of(col)})
+    return _count_keyed(lines, "month")
 
 
 def hourly_request_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
     """Requests per logged hour of the day."""
-    lines = project_lines(df, line_key, {"hour": C.hour_of(col)}, where=F.col("hour").isNotNull())
-    return _count(lines, "hour")
+    lines = project_lines(df, line_key, {"hour": C.hour_of(col)})
+    return _count_keyed(lines, "hour")
 
 
 def daily_request_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
     """Requests per logged local calendar date: ``day, cnt``."""
-    lines = project_lines(df, line_key, {"day": C.logged_date(col)}, where=F.col("day").isNotNull())
-    return _count(lines, "day")
+    lines = project_lines(df, line_key, {"day": C.logged_date(col)})
+    return _count_keyed(lines, "day")
 
 
 def monthly_image_request_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
     """Image classes per logged month; months whose lines have no target get zeros."""
     lines = project_lines(
-        df, line_key, {"month": C.month_of(col), "cls": C.image_class(C.request_target(col))},
-        where=F.col("month").isNotNull(),
-    )
-    return lines.groupBy("month").agg(*_image_counts(F.col("cls")))
+        df, line_key, {"month": C.month_of(col), "cls": C.image_class(C.request_target(col))})
+    counts = lines.groupBy("month").agg(F.count_if(_present("month")).alias("_lines"),
+                                        *_image_counts(F.col("cls")))
+    return counts.where(F.col("_lines") > 0).drop("_lines")
 
 
 def monthly_status_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
     """Requests per logged month and status word."""
     lines = project_lines(
-        df, line_key, {"month": C.month_of(col), "status": C.second_last_word(col)},
-        where=F.col("month").isNotNull() & F.col("status").isNotNull(),
-    )
-    return _count(lines, "month", "status")
+        df, line_key, {"month": C.month_of(col), "status": C.second_last_word(col)})
+    return _count_keyed(lines, "month", "status")
 
 
 def distinct_clients_per_month(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
@@ -279,20 +290,20 @@ def distinct_clients_per_month(df: DataFrame, col: str = "line", line_key: Key =
     Copies cannot change a distinct count, so no de-duplication is needed:
     the aggregation runs on ``(month, ip)`` first and then counts per month.
     """
-    lines = project_lines(df, None, {"month": C.month_of(col), "ip": C.client_field(col)},
-                          where=F.col("month").isNotNull())
+    lines = project_lines(df, None, {"month": C.month_of(col), "ip": C.client_field(col)})
     pairs = lines.distinct()
-    return pairs.groupBy("month").agg(F.count(F.lit(1)).alias("clients"))
+    counts = pairs.groupBy("month").agg(F.count_if(_present("month")).alias("clients"))
+    return counts.where(F.col("clients") > 0)
 
 
 def bytes_served_per_month(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
     """Requests and summed response sizes per logged month; ``-`` sizes add 0."""
-    lines = project_lines(df, line_key, {"month": C.month_of(col), "size": C.response_size(col)},
-                          where=F.col("month").isNotNull())
-    return lines.groupBy("month").agg(
-        F.count(F.lit(1)).alias("requests"),
+    lines = project_lines(df, line_key, {"month": C.month_of(col), "size": C.response_size(col)})
+    counts = lines.groupBy("month").agg(
+        F.count_if(_present("month")).alias("requests"),
         F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"),
     )
+    return counts.where(F.col("requests") > 0)
 
 
 def hot_client_share_per_month(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
@@ -315,32 +326,31 @@ def hot_client_share_per_month(df: DataFrame, col: str = "line", line_key: Key =
 
 def utc_hourly_request_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
     """Requests per UTC hour of the day, applying each line's zone offset."""
-    lines = project_lines(df, line_key, {"epoch": C.request_epoch_seconds(col)},
-                          where=F.col("epoch").isNotNull())
+    lines = project_lines(df, line_key, {"epoch": C.request_epoch_seconds(col)})
     hours = lines.select(F.floor(F.pmod(F.col("epoch"), F.lit(86400)) / 3600).cast("int").alias("hour"))
-    return _count(hours, "hour")
+    return _count_keyed(hours, "hour")
 
 
 def utc_hour_request_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
     """Requests per UTC calendar hour: ``hour_start timestamp, cnt``."""
-    lines = project_lines(df, line_key, {"epoch": C.request_epoch_seconds(col)},
-                          where=F.col("epoch").isNotNull())
+    lines = project_lines(df, line_key, {"epoch": C.request_epoch_seconds(col)})
     hours = lines.select(
         F.timestamp_seconds(F.col("epoch") - F.pmod(F.col("epoch"), F.lit(3600))).alias("hour_start"))
-    return _count(hours, "hour_start")
+    return _count_keyed(hours, "hour_start")
 
 
 def client_first_last_seen(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
     """Per client field: earliest and latest request instant and timed requests."""
     lines = project_lines(
         df, line_key, {"ip": C.client_field(col), "epoch": C.request_epoch_seconds(col)},
-        where=(F.col("ip") != "") & F.col("epoch").isNotNull(),
+        where=F.col("ip") != "",
     )
-    return lines.groupBy("ip").agg(
+    seen = lines.groupBy("ip").agg(
         F.timestamp_seconds(F.min("epoch")).alias("first_seen"),
         F.timestamp_seconds(F.max("epoch")).alias("last_seen"),
-        F.count(F.lit(1)).alias("requests"),
+        F.count("epoch").alias("requests"),
     )
+    return seen.where(F.col("requests") > 0)
 
 
 def client_visit_count(df: DataFrame, col: str = "line", line_key: Key = None,
@@ -383,7 +393,6 @@ def client_visit_count(df: DataFrame, col: str = "line", line_key: Key = None,
 
 def monthly_document_counts(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
     """Documents each monthly collection (``LOG_01`` .. ``LOG_12``) receives."""
-    lines = project_lines(df, line_key, {"month": C.month_of(col)},
-                          where=F.col("month").isNotNull(), line_filter=C.has_record(col))
-    counts = _count(lines, "month")
+    lines = project_lines(df, line_key, {"month": C.month_of(col)}, line_filter=C.has_record(col))
+    counts = _count_keyed(lines, "month")
     return counts.select(F.format_string("LOG_%02d", "month").alias("collection"), "cnt")
