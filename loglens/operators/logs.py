@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
@@ -205,6 +205,20 @@ def image_request_count(df: DataFrame, col: str = "line", line_key: Key = None)
     return lines.agg(*_image_counts(F.col("cls")))
 
 
+def observe_image_requests(df: DataFrame, col: str = "line",
+                           name: str = "image_requests") -> tuple[DataFrame, Observation]:
+    """Attach jpg, gif and other counters to ``df`` as it flows through a job.
+
+    Returns the observed DataFrame and an ``Observation`` whose ``get`` holds
+    the three counts once an action on that DataFrame has finished, the way a
+    job's counters would; a load can report them without a second pass. Rows
+    are counted as they pass, so de-duplicate first if the input has copies.
+    """
+    observation = Observation(name)
+    cls = C.image_class(C.request_target(col))
+    return df.observe(observation, *_image_counts(cls)), observation
+
+
 # ---------------------------------------------------------- time buckets
 
 

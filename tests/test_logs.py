@@ -116,3 +116,9 @@ def test_visits_cross_bucket_edges(spark):
     for bucket in (60, 600, 3600, 86400):
         got = logs.client_visit_count(df, line_key=K, bucket_seconds=bucket).collect()
         assert [tuple(r) for r in got] == [("10.0.0.1", 3, 2)]
+
+
+def test_image_counters_ride_along_a_write(spark, tmp_path):
+    observed, counters = logs.observe_image_requests(log_frame(spark))
+    observed.select("line").write.text(str(tmp_path / "copy"))
+    assert counters.get == {"jpg": 2, "gif": 2, "other": 7}
