@@ -21,9 +21,16 @@ def distinct_lines(df: DataFrame, line_key: Sequence[str] | None) -> DataFrame:
     copies are equal in every column and a plain ``distinct`` removes them.
     That plans as a hash aggregation on all columns with no aggregate buffer,
     where dropping duplicates on the key alone would need ``first`` over
-    strings and a sort-based aggregation.
+    strings and a sort-based aggregation. On a stream, where a copy may come
+    at any time, a (file, position) key uses compact interval state instead
+    (``loglens.streaming.dedup``).
     """
-    return df.distinct() if line_key else df
+    if not line_key:
+        return df
+    if df.isStreaming and len(line_key) == 2:
+        from loglens.streaming.dedup import drop_seen_positions
+        return drop_seen_positions(df, *line_key)
+    return df.distinct()
 
 
 def project_lines(df: DataFrame, line_key: Sequence[str] | None, columns: dict[str, Column],
