@@ -256,6 +256,37 @@ def _after_request(line: Column | str) -> Column:
     return F.split(F.trim(rest), " ", 3)
 
 
+# A double-quoted field, in which a backslash escapes the next character.
+# The quantifiers are possessive: Java's regex engine recurses once per
+# repetition of an alternation, and possessive runs keep that depth to the
+# number of escapes instead of the number of characters (targets can be
+# thousands of characters long).
+QUOTED_PATTERN = r'"((?:[^"\\]++|\\.)*+)"'
+
+
+def quoted_fields(line: Column | str) -> Column:
+    """Contents of the line's quoted fields, escapes kept: request, then, in
+    the combined format, referrer and user agent."""
+    return F.regexp_extract_all(_col(line), F.lit(QUOTED_PATTERN), 1)
+
+
+def referrer_host(line: Column | str) -> Column:
+    """Lower-cased host of the referrer URL (second quoted field); NULL when
+    there is no referrer or it is not an absolute URL (``-``)."""
+    referrer = F.get(quoted_fields(line), 1)
+    host = F.regexp_extract(referrer, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)", 1)
+    return F.when(host != "", F.lower(host))
+
+
+def agent_product(line: Column | str) -> Column:
+    """First product token of the user agent (third quoted field), the text
+    before the first ``/`` or space: ``Mozilla/5.0 (...)`` gives ``Mozilla``.
+    NULL when there is no agent or it is ``-``."""
+    agent = F.get(quoted_fields(line), 2)
+    token = F.regexp_extract(agent, r"^([^/ ]+)", 1)
+    return F.when((token != "") & (agent != "-"), token)
+
+
 def response_status(line: Column | str) -> Column:
     """Three-digit status read right after the quoted request, as an int."""
     token = F.get(_after_request(line), 0)

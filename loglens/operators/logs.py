@@ -367,6 +367,34 @@ def client_first_last_seen(df: DataFrame, col: str = "line", line_key: Key = Non
     return seen.where(F.col("requests") > 0)
 
 
+def status_class_per_utc_hour(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
+    """Requests per UTC hour of the day and status class (``2xx`` .. ``5xx``).
+
+    The status is the three-digit field after the quoted request; classes
+    ``1xx`` to ``5xx`` count, and the line needs a valid time and zone.
+    """
+    lines = project_lines(df, line_key, {"epoch": C.request_epoch_seconds(col),
+                                         "status": C.response_status(col)})
+    classed = lines.select(
+        F.floor(F.pmod(F.col("epoch"), F.lit(86400)) / 3600).cast("int").alias("hour"),
+        F.when(F.col("status").between(100, 599),
+               F.concat((F.col("status") / 100).cast("int").cast("string"), F.lit("xx"))).alias("status_class"),
+    )
+    return _count_keyed(classed, "hour", "status_class")
+
+
+def referrer_host_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
+    """Requests per referrer host of combined-format lines: ``referrer_host, cnt``."""
+    lines = project_lines(df, line_key, {"referrer_host": C.referrer_host(col)})
+    return _count_keyed(lines, "referrer_host")
+
+
+def user_agent_product_count(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
+    """Requests per first product token of the user agent: ``product, cnt``."""
+    lines = project_lines(df, line_key, {"product": C.agent_product(col)})
+    return _count_keyed(lines, "product")
+
+
 def client_visit_count(df: DataFrame, col: str = "line", line_key: Key = None,
                        gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
     """Per client field: timed requests and visits (``ip, requests, visits``).

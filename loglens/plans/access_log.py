@@ -129,6 +129,21 @@ def client_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.client_first_last_seen(_log(spark, tables_dir), line_key=K)
 
 
+def status_class_per_utc_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per UTC hour of the day and status class."""
+    return logs.status_class_per_utc_hour(_log(spark, tables_dir), line_key=K)
+
+
+def referrer_host_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per referrer host."""
+    return logs.referrer_host_count(_log(spark, tables_dir), line_key=K)
+
+
+def user_agent_product_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per user-agent product token."""
+    return logs.user_agent_product_count(_log(spark, tables_dir), line_key=K)
+
+
 def client_visit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client field: timed requests and visits (30-minute inactivity gap)."""
     return logs.client_visit_count(_log(spark, tables_dir), line_key=K)

@@ -279,3 +279,21 @@ SELECT client AS ip, count(*) AS requests,
        count(*) FILTER (WHERE gap IS NULL OR gap > 1800) AS visits
 FROM t GROUP BY 1
 """
+
+STATUS_CLASS_PER_UTC_HOUR = ACCESS_LOG_LINES + """
+SELECT CAST((epoch % 86400 + 86400) % 86400 // 3600 AS INTEGER) AS hour,
+       CAST(resp_status // 100 AS VARCHAR) || 'xx' AS status_class, count(*) AS cnt
+FROM d WHERE epoch IS NOT NULL AND resp_status BETWEEN 100 AND 599 GROUP BY 1, 2
+"""
+
+REFERRER_HOST_COUNT = ACCESS_LOG_LINES + r"""
+, r AS (SELECT regexp_extract(regexp_extract_all(line, '"((?:[^"\\]|\\.)*)"', 1)[2],
+                              '^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)', 1) AS host FROM d)
+SELECT lower(host) AS referrer_host, count(*) AS cnt FROM r WHERE host <> '' GROUP BY 1
+"""
+
+USER_AGENT_PRODUCT_COUNT = ACCESS_LOG_LINES + r"""
+, a AS (SELECT regexp_extract_all(line, '"((?:[^"\\]|\\.)*)"', 1)[3] AS agent FROM d)
+SELECT regexp_extract(agent, '^([^/ ]+)', 1) AS product, count(*) AS cnt
+FROM a WHERE agent <> '-' AND regexp_extract(agent, '^([^/ ]+)', 1) <> '' GROUP BY 1
+"""

@@ -51,3 +51,12 @@ def test_ipv4_octets(spark):
     df = spark.createDataFrame([("010.0.5.9",), ("256.1.1.1",), ("1.2.3",), ("a.b.c.d",)], "c string")
     got = [r[0] for r in df.select(C.ipv4_octets(F.col("c"))).collect()]
     assert got == [[10, 0, 5, 9], None, None, None]
+
+
+def test_quoted_fields_on_very_long_lines(spark):
+    # Made-up line with a 200,000-character target and an escaped quote in the agent.
+    line = '10.0.0.1 - - [01/Jan/2021:00:00:00 +0000] "GET /' + "a" * 200_000 + \
+        ' HTTP/1.1" 200 5 "https://Ref.Example.com/x" "agent/2.0 \\"beta\\""'
+    df = spark.createDataFrame([(line,)], "line string")
+    got = df.select(C.referrer_host("line"), C.agent_product("line"), F.size(C.quoted_fields("line"))).first()
+    assert tuple(got) == ("ref.example.com", "agent", 3)
