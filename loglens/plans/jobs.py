@@ -73,5 +73,4 @@ def text_to_snappy_sequence_file_job(spark: SparkSession, src: str, dst: str) ->
 
 def sequence_file_to_text_job(spark: SparkSession, src: str, dst: str) -> DataFrame:
     """SequenceFiles of any codec to ``offset<TAB>line`` text; returns the text read back."""
-    sequence.sequence_file_to_text(spark, src, dst)
-    return sequence.read_offset_text(spark, dst)
+    return sequence.sequence_file_to_text(spark, src, dst)

@@ -35,14 +35,18 @@ def text_to_snappy_sequence_file(spark: SparkSession, src: str | Sequence[str],
     text_to_sequence_file(spark, src, dst, compress=True)
 
 
-def sequence_file_to_text(spark: SparkSession, src: str | Sequence[str], dst: str) -> None:
-    """Write each SequenceFile record as ``offset<TAB>line``, in file order.
+def sequence_file_to_text(spark: SparkSession, src: str | Sequence[str], dst: str | None = None) -> DataFrame:
+    """Records of SequenceFiles as ``byte_offset, line``, written as text when ``dst`` is given.
 
-    The codec of every input file is read from its header. Fails if ``dst``
-    exists.
+    The codec of every input file is read from its header. With ``dst``, each
+    record is written as ``offset<TAB>line`` in file order (the job fails if
+    ``dst`` exists) and the text is read back, split at its first tab.
     """
+    if dst is None:
+        return read_sequence_file(spark, src)
     save_pairs(spark, input_pairs(spark, src, SEQUENCE_INPUT_FORMAT), dst, TEXT_OUTPUT_FORMAT,
                output_settings(False))
+    return read_offset_text(spark, dst)
 
 
 def read_sequence_file(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
