@@ -82,10 +82,13 @@ def load_log_documents_by_month(lines: DataFrame, target: str | None, fmt: str =
         _writer(docs, fmt, mode, options).partitionBy("collection").save(target)
         return docs
     docs = docs.persist()
-    for month in range(1, 13):
-        name = f"{prefix}{month:02d}"
-        write_collection(docs.where(F.col("collection") == name).drop("collection"),
-                         target, name, fmt, mode, options)
+    try:
+        for month in range(1, 13):
+            name = f"{prefix}{month:02d}"
+            write_collection(docs.where(F.col("collection") == name).drop("collection"),
+                             target, name, fmt, mode, options)
+    finally:
+        docs.unpersist()
     return docs
 
 
