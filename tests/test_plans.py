@@ -32,3 +32,17 @@ def test_count_shuffles_twice_with_copies_once_without(spark, tables):
 def test_only_needed_columns_are_read(spark, tables):
     plan = _plan(text.word_count(play_lines(spark, tables)))
     assert "ReadSchema: struct<line:string>" in plan or "struct<line:string>" in plan
+
+
+def test_bucketed_log_table_needs_no_dedup_shuffle(spark, tables, tmp_path):
+    from loglens.sinks.tables import save_log_table
+
+    raw = access_log(spark, tables)
+    save_log_table(raw, "access_log_bucketed", 8, path=str(tmp_path / "bucketed"), mode="overwrite")
+    stored = spark.table("access_log_bucketed")
+    for op in ("ip_count", "monthly_ip_count", "status_code_counts"):
+        fn = getattr(logs, op)
+        df = fn(stored, line_key=K)
+        assert _plan(df).count("Exchange hashpartitioning") == 1
+        assert sorted(df.collect()) == sorted(fn(raw, line_key=K).collect())
+    spark.sql("DROP TABLE access_log_bucketed")
