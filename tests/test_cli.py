@@ -47,3 +47,15 @@ def test_document_loads(spark, log_folder, tmp_path):
     run(["load-monthly-documents", log_folder, str(tmp_path / "monthly")], spark)
     folders = sorted(f for f in os.listdir(tmp_path / "monthly") if f.startswith("collection="))
     assert folders == [f"collection=LOG_{m:02d}" for m in (1, 2, 3, 4, 7, 8)]
+
+
+def test_stream_once(spark, tmp_path):
+    from tests.fixtures import log_frame
+    from loglens.streaming.runner import latest_snapshot
+
+    source = str(tmp_path / "landing")
+    log_frame(spark, copies=(0, 4)).write.parquet(f"{source}/part=0")
+    sink, checkpoint = str(tmp_path / "counts"), str(tmp_path / "ck")
+    run(["stream", "status-codes", source, sink, checkpoint, "--once"], spark)
+    got = dict(latest_snapshot(spark, sink).collect())
+    assert got["200"] == 6 and got["1"] == 1 and sum(got.values()) == 12
