@@ -1,7 +1,7 @@
 """Command-line jobs: ``python -m loglens JOB ARGS`` or ``spark-submit loglens/cli.py JOB ARGS``.
 
 Each job reads a folder (or a catalog table), runs on the session's cluster
-and writes its result, one job per command as with batch drivers:
+and writes its result, one job per command:
 
     word-count IN OUT                 word<TAB>count, ascending by word bytes
     long-word-count IN OUT            lower-cased words longer than 3 characters

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the access-log jobs.
+"""Oracle SQL (DuckDB dialect) for the access-log jobs.
 
 Each constant states, over a view ``access_log`` of the raw table, what the
 job of the same name returns. They are written independently of the Spark

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the text jobs, over views ``play_lines``
+"""Oracle SQL (DuckDB dialect) for the text jobs, over views ``play_lines``
 and ``comedies``. Used as test oracles."""
 
 _WORD = "'[A-Za-z0-9_]+'"

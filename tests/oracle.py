@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB, as multisets."""
+"""Compare a Spark result with oracle SQL run by DuckDB, as multisets."""
 
 import datetime as dt
 import math

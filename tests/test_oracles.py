@@ -1,4 +1,4 @@
-"""Every table job against its reference SQL on the scale-0.01 tables."""
+"""Every table job against its oracle SQL on the scale-0.01 tables."""
 
 import pytest
 
