@@ -320,6 +320,20 @@ def bytes_served_per_month(df: DataFrame, col: str = "line", line_key: Key = Non
     return counts.where(F.col("requests") > 0)
 
 
+def client_bytes_served(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
+    """Per client field: requests and summed response sizes (``ip, requests, bytes``).
+
+    The size is the token after the status that follows the quoted request;
+    ``-``, a missing size or any other non-digit text adds 0.
+    """
+    lines = project_lines(df, line_key, {"ip": C.client_field(col), "size": C.response_size(col)},
+                          where=F.col("ip") != "")
+    return lines.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"),
+    )
+
+
 def hot_client_share_per_month(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
     """Per logged month: requests, the busiest client field (ties to the smallest),
     its count and its share of the month."""

@@ -154,6 +154,11 @@ def error_client_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.error_client_count(_log(spark, tables_dir), line_key=K)
 
 
+def client_bytes_served(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client field: requests and response bytes."""
+    return logs.client_bytes_served(_log(spark, tables_dir), line_key=K)
+
+
 def hot_client_share_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per logged month: the busiest client field and its share."""
     return logs.hot_client_share_per_month(_log(spark, tables_dir), line_key=K)

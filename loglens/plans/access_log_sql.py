@@ -297,3 +297,8 @@ USER_AGENT_PRODUCT_COUNT = ACCESS_LOG_LINES + r"""
 SELECT regexp_extract(agent, '^([^/ ]+)', 1) AS product, count(*) AS cnt
 FROM a WHERE agent <> '-' AND regexp_extract(agent, '^([^/ ]+)', 1) <> '' GROUP BY 1
 """
+
+CLIENT_BYTES_SERVED = ACCESS_LOG_LINES + """
+SELECT client AS ip, count(*) AS requests, CAST(coalesce(sum(resp_size), 0) AS BIGINT) AS bytes
+FROM d WHERE client <> '' GROUP BY 1
+"""

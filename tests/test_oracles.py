@@ -13,7 +13,8 @@ LOG_JOBS = [
     "distinct_clients_per_month", "subnet_request_count", "request_method_count",
     "uri_request_count", "top_uris", "bytes_served_per_month", "utc_hourly_request_count",
     "utc_hour_request_count", "client_first_last_seen", "client_visit_count",
-    "status_class_per_utc_hour", "referrer_host_count", "user_agent_product_count", "error_client_count", "hot_client_share_per_month",
+    "status_class_per_utc_hour", "referrer_host_count", "user_agent_product_count",
+    "client_bytes_served", "error_client_count", "hot_client_share_per_month",
     "monthly_document_counts", "malformed_log_lines", "log_file_quality_summary",
     "ip_key_disagreement", "redelivered_log_rows", "client_subnet_heavy_hitters",
 ]
