@@ -87,3 +87,18 @@ def test_quarantine_appends_once(spark, raw, tmp_path):
         start_append(flagged, sink, ck).awaitTermination()
     got = spark.read.parquet(sink)
     assert rows(got.collect()) == rows(quality.malformed_log_lines(raw).collect())
+
+
+def test_no_snapshot_ever_exceeds_the_final_counts(spark, raw, tmp_path):
+    import os
+
+    src, sink, ck = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    for part in range(3):
+        _deliver(raw, src, part)
+    start_running_counts(logs.ip_count(_stream(spark, src, raw.schema), line_key=K), sink, ck).awaitTermination()
+    snapshots = sorted(f for f in os.listdir(sink) if f.startswith("snapshot-"))
+    assert len(snapshots) == 3
+    final = dict(latest_snapshot(spark, sink).collect())
+    for name in snapshots:
+        for ip, cnt in spark.read.parquet(os.path.join(sink, name)).collect():
+            assert cnt <= final[ip]
