@@ -2,7 +2,8 @@
 
 Each job reads its table as a stream, checkpoints its progress and state
 under the cluster's shared folder, runs until every present row is
-processed, and returns what its sink then holds. Run against the same
+processed, and returns what its sink then holds. New checkpoints get one
+state partition per core of the cluster (``defaultParallelism``). Run against the same
 checkpoint again, a job resumes where it stopped; rows that arrive later,
 including late re-deliveries of a line, are counted exactly once.
 """
@@ -18,7 +19,7 @@ from loglens.scratch import new_folder
 from loglens.sinks.documents import upsert_log_documents
 from loglens.sources.tables import LOG_LINE_KEY
 from loglens.streaming.runner import (latest_snapshot, read_parquet_stream, start_append,
-                                      start_running_counts, use_rocksdb_state_store)
+                                      start_running_counts, state_partitions, use_rocksdb_state_store)
 
 K = LOG_LINE_KEY
 
@@ -27,13 +28,18 @@ def _table_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame
     return read_parquet_stream(spark, tables_dir, f"{table}.parquet")
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def run_counts(spark: SparkSession, stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame],
                label: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Run ``aggregate`` over ``stream`` to completion; return the latest snapshot."""
     use_rocksdb_state_store(spark)
     sink = sink or new_folder(spark, f"{label}-sink")
     checkpoint = checkpoint or new_folder(spark, f"{label}-checkpoint")
-    query = start_running_counts(aggregate(stream), sink, checkpoint)
+    with state_partitions(spark, _cores(spark)):
+        query = start_running_counts(aggregate(stream), sink, checkpoint)
     query.awaitTermination()
     return latest_snapshot(spark, sink)
 
@@ -86,7 +92,9 @@ def streaming_log_document_load(spark: SparkSession, tables_dir: str) -> DataFra
     target = new_folder(spark, "documents")
     checkpoint = new_folder(spark, "documents-checkpoint")
     stream = _table_stream(spark, tables_dir, "access_log")
-    upsert_log_documents(stream, target, checkpoint, fmt="parquet").awaitTermination()
+    with state_partitions(spark, _cores(spark)):
+        query = upsert_log_documents(stream, target, checkpoint, fmt="parquet")
+    query.awaitTermination()
     return spark.read.parquet(f"{target}/ACCESS_LOG")
 
 
@@ -101,7 +109,9 @@ def idempotent_access_log_load(spark: SparkSession, tables_dir: str) -> DataFram
     checkpoint = new_folder(spark, "documents-checkpoint")
     for _ in range(2):
         stream = _table_stream(spark, tables_dir, "access_log")
-        upsert_log_documents(stream, target, checkpoint, fmt="parquet").awaitTermination()
+        with state_partitions(spark, _cores(spark)):
+            query = upsert_log_documents(stream, target, checkpoint, fmt="parquet")
+        query.awaitTermination()
     return spark.read.parquet(f"{target}/ACCESS_LOG")
 
 
@@ -111,5 +121,7 @@ def streaming_malformed_line_quarantine(spark: SparkSession, tables_dir: str) ->
     sink = new_folder(spark, "quarantine")
     checkpoint = new_folder(spark, "quarantine-checkpoint")
     stream = _table_stream(spark, tables_dir, "access_log")
-    start_append(quality.malformed_log_lines(stream, line_key=K), sink, checkpoint).awaitTermination()
+    with state_partitions(spark, _cores(spark)):
+        query = start_append(quality.malformed_log_lines(stream, line_key=K), sink, checkpoint)
+    query.awaitTermination()
     return spark.read.parquet(sink)
