@@ -44,7 +44,7 @@ from loglens.sinks.documents import load_log_documents, load_log_documents_by_mo
 from loglens.sources.tables import LOG_LINE_KEY
 from loglens.sources.text import read_lines
 from loglens.streaming.runner import (read_parquet_stream, start_append, start_running_counts,
-                                      use_rocksdb_state_store)
+                                      state_partitions, use_rocksdb_state_store)
 
 RUNNING_COUNTS = {
     "ip-count": lambda s: logs.ip_count(s, line_key=LOG_LINE_KEY),
@@ -88,21 +88,24 @@ def _parser() -> argparse.ArgumentParser:
     sp.add_argument("--once", action="store_true", help="process the files present, then stop")
     sp.add_argument("--interval", default="1 minute")
     sp.add_argument("--max-files-per-trigger", type=int, default=None)
+    sp.add_argument("--state-partitions", type=int, default=None,
+                    help="state partitions of a new checkpoint (default: one per core)")
     return p
 
 
 def _stream(spark: SparkSession, args) -> None:
     use_rocksdb_state_store(spark)
     source = read_parquet_stream(spark, args.source, max_files_per_trigger=args.max_files_per_trigger)
-    if args.kind in RUNNING_COUNTS:
-        query = start_running_counts(RUNNING_COUNTS[args.kind](source), args.sink, args.checkpoint,
-                                     available_now=args.once, interval=args.interval)
-    elif args.kind == "documents":
-        query = upsert_log_documents(source, args.sink, args.checkpoint, fmt="parquet",
-                                     available_now=args.once)
-    else:
-        query = start_append(quality.malformed_log_lines(source, line_key=LOG_LINE_KEY), args.sink,
-                             args.checkpoint, available_now=args.once, interval=args.interval)
+    with state_partitions(spark, args.state_partitions or spark.sparkContext.defaultParallelism):
+        if args.kind in RUNNING_COUNTS:
+            query = start_running_counts(RUNNING_COUNTS[args.kind](source), args.sink, args.checkpoint,
+                                         available_now=args.once, interval=args.interval)
+        elif args.kind == "documents":
+            query = upsert_log_documents(source, args.sink, args.checkpoint, fmt="parquet",
+                                         available_now=args.once)
+        else:
+            query = start_append(quality.malformed_log_lines(source, line_key=LOG_LINE_KEY), args.sink,
+                                 args.checkpoint, available_now=args.once, interval=args.interval)
     query.awaitTermination()
 
 
