@@ -37,6 +37,7 @@ def test_utc_instant_ignores_session_zone(spark):
 
 
 def test_real_dates_only(spark):
+    # Made-up log lines: an impossible date, a leap day and minute 61.
     lines = ['a - - [30/Feb/2021:10:00:00 +0000] "GET / HTTP/1.1" 200 1',
              'a - - [29/Feb/2020:10:00:00 +0000] "GET / HTTP/1.1" 200 1',
              'a - - [01/Jan/2021:10:61:00 +0000] "GET / HTTP/1.1" 200 1']
