@@ -409,17 +409,15 @@ def user_agent_product_count(df: DataFrame, col: str = "line", line_key: Key = N
     return _count_keyed(lines, "product")
 
 
-def client_visit_count(df: DataFrame, col: str = "line", line_key: Key = None,
-                       gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
-    """Per client field: timed requests and visits (``ip, requests, visits``).
-
-    A visit is a run of a client's requests, in UTC instant order, with no
-    gap longer than ``gap_seconds``. Visits are first cut within each
-    ``(client, bucket)`` of ``bucket_seconds``, so even a client that sends a
-    third of all lines is sorted in hour-sized pieces. Then one row per
-    client and bucket (first and last instant, visits started) is ordered per
-    client, and a bucket whose first request follows the previous bucket's
-    last within the gap continues that visit instead of starting one.
+def _visit_buckets(df: DataFrame, col: str, line_key: Key, gap_seconds: int,
+                   bucket_seconds: int) -> DataFrame:
+    """One row per (client, time bucket): ``ip, bucket, requests, visits``.
+
+    ``visits`` counts the visits that start in the bucket. Within a bucket a
+    request starts a visit when it follows the client's previous request by
+    more than the gap. A bucket whose first request continues the previous
+    bucket's last one (within the gap) hands that visit back to where it
+    began.
     """
     lines = project_lines(
         df, line_key, {"ip": C.client_field(col), "epoch": C.request_epoch_seconds(col)},
@@ -437,13 +435,40 @@ def client_visit_count(df: DataFrame, col: str = "line", line_key: Key = None,
     )
     by_client = Window.partitionBy("ip").orderBy("bucket")
     joined = F.coalesce(F.col("first") - F.lag("last").over(by_client) <= gap_seconds, F.lit(False))
-    visits = per_bucket.withColumn("visits", F.col("starts") - F.when(joined, 1).otherwise(0))
-    return visits.groupBy("ip").agg(
+    return per_bucket.select("ip", "bucket", "requests",
+                             (F.col("starts") - F.when(joined, 1).otherwise(0)).alias("visits"))
+
+
+def client_visit_count(df: DataFrame, col: str = "line", line_key: Key = None,
+                       gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+    """Per client field: timed requests and visits (``ip, requests, visits``).
+
+    A visit is a run of a client's requests, in UTC instant order, with no
+    gap longer than ``gap_seconds``. Visits are first cut within each
+    ``(client, bucket)`` of ``bucket_seconds``, so even a client that sends a
+    third of all lines is sorted in hour-sized pieces. Then one row per
+    client and bucket (first and last instant, visits started) is ordered per
+    client, and a bucket whose first request follows the previous bucket's
+    last within the gap continues that visit instead of starting one.
+    """
+    buckets = _visit_buckets(df, col, line_key, gap_seconds, bucket_seconds)
+    return buckets.groupBy("ip").agg(
         F.sum("requests").cast("bigint").alias("requests"),
         F.sum("visits").cast("bigint").alias("visits"),
     )
 
 
+def hourly_visit_starts(df: DataFrame, col: str = "line", line_key: Key = None,
+                        gap_seconds: int = 1800) -> DataFrame:
+    """Visits started per UTC hour of the day (``hour, visits``), with the
+    visit rule of :func:`client_visit_count`; a visit counts in the hour of
+    its first request."""
+    buckets = _visit_buckets(df, col, line_key, gap_seconds, 3600)
+    hours = buckets.select(F.pmod(F.col("bucket"), F.lit(24)).cast("int").alias("hour"), "visits")
+    counts = hours.groupBy("hour").agg(F.sum("visits").cast("bigint").alias("visits"))
+    return counts.where(F.col("visits") > 0)
+
+
 # ------------------------------------------------------------ documents
 
 

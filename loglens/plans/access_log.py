@@ -129,6 +129,11 @@ def client_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.client_first_last_seen(_log(spark, tables_dir), line_key=K)
 
 
+def hourly_visit_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits started per UTC hour of the day (30-minute inactivity gap)."""
+    return logs.hourly_visit_starts(_log(spark, tables_dir), line_key=K)
+
+
 def status_class_per_utc_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per UTC hour of the day and status class."""
     return logs.status_class_per_utc_hour(_log(spark, tables_dir), line_key=K)

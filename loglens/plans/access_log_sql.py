@@ -302,3 +302,10 @@ CLIENT_BYTES_SERVED = ACCESS_LOG_LINES + """
 SELECT client AS ip, count(*) AS requests, CAST(coalesce(sum(resp_size), 0) AS BIGINT) AS bytes
 FROM d WHERE client <> '' GROUP BY 1
 """
+
+HOURLY_VISIT_STARTS = ACCESS_LOG_LINES + """
+, t AS (SELECT epoch, epoch - lag(epoch) OVER (PARTITION BY client ORDER BY epoch) AS gap
+        FROM d WHERE client <> '' AND epoch IS NOT NULL)
+SELECT CAST((epoch % 86400 + 86400) % 86400 // 3600 AS INTEGER) AS hour, count(*) AS visits
+FROM t WHERE gap IS NULL OR gap > 1800 GROUP BY 1
+"""

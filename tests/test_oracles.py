@@ -12,7 +12,7 @@ LOG_JOBS = [
     "hourly_ip_count", "monthly_image_request_count", "monthly_status_count", "daily_request_count",
     "distinct_clients_per_month", "subnet_request_count", "request_method_count",
     "uri_request_count", "top_uris", "bytes_served_per_month", "utc_hourly_request_count",
-    "utc_hour_request_count", "client_first_last_seen", "client_visit_count",
+    "utc_hour_request_count", "client_first_last_seen", "client_visit_count", "hourly_visit_starts",
     "status_class_per_utc_hour", "referrer_host_count", "user_agent_product_count",
     "client_bytes_served", "error_client_count", "hot_client_share_per_month",
     "monthly_document_counts", "malformed_log_lines", "log_file_quality_summary",
