@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 TEXT_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.TextInputFormat"
+COMBINE_TEXT_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.CombineTextInputFormat"
 SEQUENCE_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
 SEQUENCE_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 TEXT_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.TextOutputFormat"
@@ -46,13 +47,18 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output folder already exists: {path}")
 
 
-def input_pairs(spark: SparkSession, paths: str | Sequence[str], input_format: str):
+def input_pairs(spark: SparkSession, paths: str | Sequence[str], input_format: str,
+                max_split_bytes: int | None = None):
     """JVM pair RDD of ``(LongWritable, Text)`` read with ``input_format``;
-    sub-folders are read too."""
-    conf = hadoop_conf(spark, {
+    sub-folders are read too. ``max_split_bytes`` caps the splits of
+    combining formats."""
+    settings = {
         "mapreduce.input.fileinputformat.inputdir": ",".join(as_paths(paths)),
         "mapreduce.input.fileinputformat.input.dir.recursive": "true",
-    })
+    }
+    if max_split_bytes:
+        settings["mapreduce.input.fileinputformat.split.maxsize"] = str(max_split_bytes)
+    conf = hadoop_conf(spark, settings)
     return spark.sparkContext._jsc.newAPIHadoopRDD(
         conf, jclass(spark, input_format), jclass(spark, LONG_WRITABLE), jclass(spark, TEXT))
 

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.sources.hadoop import TEXT_INPUT_FORMAT, as_paths, input_pairs, pairs_to_frame
+from loglens.sources.hadoop import (COMBINE_TEXT_INPUT_FORMAT, TEXT_INPUT_FORMAT, as_paths, input_pairs,
+                                    pairs_to_frame)
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str],
@@ -30,10 +31,26 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str],
     return df.withColumnRenamed("value", "line")
 
 
-def read_lines_with_offsets(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_lines_with_offsets(spark: SparkSession, paths: str | Sequence[str],
+                            combine_small_files: bool = True) -> DataFrame:
     """One row per line with the number of bytes before it in its own file.
 
     Returns ``byte_offset bigint, line string``. Offsets restart at 0 in each
-    file and count the real terminators (1 byte for LF, 2 for CRLF).
+    file and count the real terminators (1 byte for LF, 2 for CRLF). Small
+    files are packed into splits of up to ``spark.sql.files.maxPartitionBytes``
+    (each line still keyed by its offset in its own file), so a folder of
+    many small logs does not become one task per file.
     """
-    return pairs_to_frame(spark, input_pairs(spark, paths, TEXT_INPUT_FORMAT))
+    if not combine_small_files:
+        return pairs_to_frame(spark, input_pairs(spark, paths, TEXT_INPUT_FORMAT))
+    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    return pairs_to_frame(spark, input_pairs(spark, paths, COMBINE_TEXT_INPUT_FORMAT, split))
+
+
+def _bytes(size: str) -> int:
+    """``128m``, ``134217728b`` or ``134217728`` as a number of bytes."""
+    text = size.strip().lower().removesuffix("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)

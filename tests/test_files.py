@@ -89,3 +89,15 @@ def test_bucketed_counts_folders(spark, tmp_path):
     assert keys == sorted(keys, key=lambda s: s.encode()) and len(keys) == 30
     back = read_kv_text(spark, dst, "ip").select("month", "ip", "cnt")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_offsets_when_small_files_are_combined(spark, tmp_path):
+    folder = tmp_path / "many"
+    folder.mkdir()
+    for i in range(20):
+        (folder / f"f{i:02d}.log").write_bytes(ODD_TEXT)
+    combined = read_lines_with_offsets(spark, str(folder))
+    assert combined.rdd.getNumPartitions() < 20
+    assert sorted(tuple(r) for r in combined.collect()) == sorted(ODD_LINES * 20)
+    per_file = read_lines_with_offsets(spark, str(folder), combine_small_files=False)
+    assert sorted(per_file.collect()) == sorted(combined.collect())
