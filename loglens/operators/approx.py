@@ -73,8 +73,13 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def approx_response_size_quantiles(df: DataFrame, col: str = "line", line_key: Key = None,
-                                   accuracy: int = 10000) -> DataFrame:
-    """Per logged month: sized lines and approximate p50, p90 and p99 of the size."""
+                                   accuracy: int = 1000) -> DataFrame:
+    """Per logged month: sized lines and approximate p50, p90 and p99 of the size.
+
+    ``accuracy=1000`` bounds the rank error by 0.1% of the month's lines. Each
+    task's partial summary stays around a thousand entries per month, which
+    matters because every month's summaries are merged by one task.
+    """
     lines = project_lines(df, line_key, {"month": C.month_of(col), "size": C.response_size(col)})
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     agg = lines.groupBy("month").agg(F.count("size").alias("sized"), q.alias("q"))
