@@ -46,3 +46,11 @@ def test_bucketed_log_table_needs_no_dedup_shuffle(spark, tables, tmp_path):
         assert _plan(df).count("Exchange hashpartitioning") == 1
         assert sorted(df.collect()) == sorted(fn(raw, line_key=K).collect())
     spark.sql("DROP TABLE access_log_bucketed")
+
+
+def test_stream_dedup_keeps_interval_state(spark, tables):
+    from loglens.streaming.runner import read_parquet_stream
+
+    stream = read_parquet_stream(spark, tables, "access_log.parquet")
+    plan = logs.ip_count(stream, line_key=K)._jdf.queryExecution().analyzed().toString()
+    assert "FlatMapGroupsInPandasWithState" in plan and "Deduplicate" not in plan
