@@ -3,9 +3,10 @@
 Each job reads its table as a stream, checkpoints its progress and state
 under the cluster's shared folder, runs until every present row is
 processed, and returns what its sink then holds. New checkpoints get one
-state partition per core of the cluster (``defaultParallelism``). Run against the same
-checkpoint again, a job resumes where it stopped; rows that arrive later,
-including late re-deliveries of a line, are counted exactly once.
+state partition per core of the cluster (``defaultParallelism``). Run
+against the same checkpoint again, a job resumes where it stopped; rows
+that arrive later, including late re-deliveries of a line, are counted
+exactly once.
 """
 
 from __future__ import annotations

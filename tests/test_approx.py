@@ -77,3 +77,40 @@ def test_heavy_hitters_residuals(spark, log):
     assert got and sum(r.residual for r in got) <= log.select(*K).distinct().count()
     assert {r.prefix_len for r in got} <= {32, 24, 16, 8}
     assert "203.0.113.45/32" in {r.prefix for r in got}
+
+
+def _brute_force_hhh(counts, share):
+    """Plain-Python hierarchical heavy hitters over {address int: lines}."""
+    total = sum(counts.values())
+    threshold = share * total
+    chosen, level = [], dict(counts)
+    for length, shorter in ((32, 24), (24, 16), (16, 8), (8, None)):
+        picked = {net: r for net, r in level.items() if r >= threshold}
+        chosen += [(net << (32 - length), length, r) for net, r in picked.items()]
+        if shorter is None:
+            break
+        nxt = {}
+        for net, r in level.items():
+            if net not in picked:
+                nxt[net >> (length - shorter)] = nxt.get(net >> (length - shorter), 0) + r
+        level = nxt
+    return sorted((f"{a >> 24}.{a >> 16 & 255}.{a >> 8 & 255}.{a & 255}/{n}", n, r) for a, n, r in chosen)
+
+
+def test_heavy_hitters_at_every_level(spark):
+    from tests.fixtures import log_frame
+
+    # Made-up clients: one hot address, a busy /24 of many quiet hosts, a busy
+    # /16 spread over many /24s, a busy /8, and background noise.
+    weights = {"10.1.1.1": 300}
+    weights.update({f"10.2.2.{h}": 4 for h in range(1, 101)})
+    weights.update({f"10.3.{n}.{h}": 1 for n in range(1, 61) for h in range(1, 6)})
+    weights.update({f"11.{a}.{b}.1": 1 for a in range(1, 41) for b in range(1, 11)})
+    weights.update({f"{a}.9.9.9": 1 for a in range(100, 300) if a < 256})
+    lines = [f'{ip} - - [01/Jan/2021:00:00:00 +0000] "GET / HTTP/1.1" 200 1'
+             for ip, n in weights.items() for _ in range(n)]
+    got = sorted(tuple(r) for r in approx.client_subnet_heavy_hitters(log_frame(spark, lines), line_key=K).collect())
+    as_int = {sum(int(o) << s for o, s in zip(ip.split("."), (24, 16, 8, 0))): n for ip, n in weights.items()}
+    expected = _brute_force_hhh(as_int, 0.01)
+    assert got == expected
+    assert {n for _, n, _ in got} == {32, 24, 16, 8}
