@@ -52,3 +52,20 @@ def test_word_counts_sum_to_tokens(spark, data_root):
 def test_last_address_counts_every_line(spark, log):
     counted = logs.ip_count_last_address(log, line_key=K).agg(F.sum("cnt")).first()[0]
     assert counted == log.select(*K).distinct().count()
+
+
+def test_clean_lines_agree_per_client(spark, log):
+    from loglens.functions import columns as C
+
+    keys = log.select("*", C.first_four_words("line").alias("w"), C.last_dotted_quad("line").alias("q"),
+                      C.client_field("line").alias("f"), C.month_of("line").alias("m"),
+                      C.hour_of("line").alias("h"))
+    clean = keys.where("w = q AND q = f AND m IS NOT NULL AND h IS NOT NULL").select(*log.columns)
+    by_words = dict(logs.ip_count(clean, line_key=K).collect())
+    by_month = {}
+    for r in logs.monthly_ip_count(clean, line_key=K).collect():
+        by_month[r.ip] = by_month.get(r.ip, 0) + r.cnt
+    by_hour = {}
+    for r in logs.hourly_ip_count(clean, line_key=K).collect():
+        by_hour[r.ip] = by_hour.get(r.ip, 0) + r.cnt
+    assert by_words and by_words == by_month == by_hour
