@@ -54,3 +54,21 @@ def test_stream_dedup_keeps_interval_state(spark, tables):
     stream = read_parquet_stream(spark, tables, "access_log.parquet")
     plan = logs.ip_count(stream, line_key=K)._jdf.queryExecution().analyzed().toString()
     assert "FlatMapGroupsInPandasWithState" in plan and "Deduplicate" not in plan
+
+
+def test_appended_copies_still_collapse_in_their_bucket(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from loglens.sinks.tables import save_log_table
+
+    raw = access_log(spark, f"{data_root}/sf0.001")
+    first = raw.where(F.col("line_no") % 2 == 0)
+    later = raw.where(F.col("line_no") % 2 == 1).unionByName(first.where(F.col("line_no") % 10 == 0))
+    path = str(tmp_path / "appended")
+    save_log_table(first, "access_log_appended", 4, path=path, mode="overwrite")
+    save_log_table(later, "access_log_appended", 4)
+    stored = spark.table("access_log_appended")
+    df = logs.monthly_ip_count(stored, line_key=K)
+    assert _plan(df).count("Exchange hashpartitioning") == 1
+    assert sorted(df.collect()) == sorted(logs.monthly_ip_count(raw, line_key=K).collect())
+    spark.sql("DROP TABLE access_log_appended")
