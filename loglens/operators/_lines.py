@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loglens.streaming.dedup import drop_seen_positions
 
@@ -42,14 +43,24 @@ def project_lines(df: DataFrame, line_key: Sequence[str] | None, columns: dict[s
     ``line_filter`` is applied to the input rows, ``where`` to the derived
     columns, which it refers to by name. ``guard`` is checked on every input
     row first (see ``columns.guard``).
+
+    A filter on derived columns is normally pushed below the projection that
+    computes them, so each regex would run once in the filter and again in
+    the projection. Here the derived values are packed into a struct by one
+    projection and unpacked by ``inline``. A filter on a generator's output
+    stays above it, so every expression runs once per line, and the filter
+    still drops rows before the de-duplication shuffle.
     """
     key = list(line_key or [])
     if guard is not None:
         df = df.where(guard)
     if line_filter is not None:
         df = df.where(line_filter)
-    out = df.select(*key, *[c.alias(n) for n, c in columns.items()])
-    if where is not None:
-        out = out.where(where)
+    derived = [c.alias(n) for n, c in columns.items()]
+    if where is None:
+        out = df.select(*key, *derived)
+    else:
+        packed = df.select(*key, F.struct(*derived).alias("_derived"))
+        out = packed.select(*key, F.inline(F.array("_derived"))).where(where)
     out = distinct_lines(out, line_key)
     return out if keep_key else out.select(*columns.keys())
