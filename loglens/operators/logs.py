@@ -423,12 +423,16 @@ def _visit_buckets(df: DataFrame, col: str, line_key: Key, gap_seconds: int,
         df, line_key, {"ip": C.client_field(col), "epoch": C.request_epoch_seconds(col)},
         where=(F.col("ip") != "") & F.col("epoch").isNotNull(),
     )
-    bucketed = lines.withColumn("bucket", F.floor(F.col("epoch") / bucket_seconds))
+    # Requests at the same instant never start a visit, so each window sees
+    # one row per distinct second: at most bucket_seconds rows per partition,
+    # however many lines a client sends in that bucket.
+    per_second = (lines.withColumn("bucket", F.floor(F.col("epoch") / bucket_seconds))
+                  .groupBy("ip", "bucket", "epoch").agg(F.count(F.lit(1)).alias("n")))
     in_bucket = Window.partitionBy("ip", "bucket").orderBy("epoch")
     gap = F.col("epoch") - F.lag("epoch").over(in_bucket)
-    starts = bucketed.withColumn("start", F.coalesce(gap > gap_seconds, F.lit(True)))
+    starts = per_second.withColumn("start", F.coalesce(gap > gap_seconds, F.lit(True)))
     per_bucket = starts.groupBy("ip", "bucket").agg(
-        F.count(F.lit(1)).alias("requests"),
+        F.sum("n").alias("requests"),
         F.count_if("start").alias("starts"),
         F.min("epoch").alias("first"),
         F.max("epoch").alias("last"),
@@ -444,12 +448,14 @@ def client_visit_count(df: DataFrame, col: str = "line", line_key: Key = None,
     """Per client field: timed requests and visits (``ip, requests, visits``).
 
     A visit is a run of a client's requests, in UTC instant order, with no
-    gap longer than ``gap_seconds``. Visits are first cut within each
-    ``(client, bucket)`` of ``bucket_seconds``, so even a client that sends a
-    third of all lines is sorted in hour-sized pieces. Then one row per
-    client and bucket (first and last instant, visits started) is ordered per
-    client, and a bucket whose first request follows the previous bucket's
-    last within the gap continues that visit instead of starting one.
+    gap longer than ``gap_seconds``. Lines are first counted per client and
+    second (pre-aggregated in every task), and visits are cut within each
+    ``(client, bucket)`` of ``bucket_seconds`` over those per-second rows, so
+    no window sorts more than ``bucket_seconds`` rows even when one client or
+    one hour holds a third of all lines. Then one row per client and bucket
+    (first and last instant, visits started) is ordered per client, and a
+    bucket whose first request follows the previous bucket's last within the
+    gap continues that visit instead of starting one.
     """
     buckets = _visit_buckets(df, col, line_key, gap_seconds, bucket_seconds)
     return buckets.groupBy("ip").agg(

@@ -33,3 +33,18 @@ def test_hot_client_and_many_copies(spark):
     # Each exchange is fed by a partial aggregation.
     assert plan.count("Exchange hashpartitioning") == 2
     assert plan.count("HashAggregate") == 4
+
+
+def test_visits_with_a_hot_client_second(spark):
+    # Made-up burst: 1000 lines in one second from one client, plus two later
+    # requests from it and one other client.
+    burst = ['203.0.113.45 - - [01/Jan/2021:10:00:00 +0000] "GET / HTTP/1.1" 200 1'] * 1000
+    later = ['203.0.113.45 - - [01/Jan/2021:10:20:00 +0000] "GET / HTTP/1.1" 200 1',
+             '203.0.113.45 - - [01/Jan/2021:11:00:01 +0000] "GET / HTTP/1.1" 200 1',
+             '10.0.0.1 - - [01/Jan/2021:10:00:00 +0000] "GET / HTTP/1.1" 200 1']
+    df = log_frame(spark, burst + later)
+    got = {r.ip: (r.requests, r.visits) for r in logs.client_visit_count(df, line_key=K).collect()}
+    assert got == {"203.0.113.45": (1002, 2), "10.0.0.1": (1, 1)}
+    plan = logs.client_visit_count(df, line_key=K)._jdf.queryExecution().executedPlan().toString()
+    # Lines are pre-aggregated per client second before any window.
+    assert plan.index("Window") < plan.rindex("HashAggregate")
