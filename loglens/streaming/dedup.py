@@ -9,7 +9,8 @@ a very large file across many state keys and tasks.
 
 Each micro-batch groups the rows by (file, block). Spark's state store keeps
 the intervals, and the check and merge are vectorised with NumPy inside the
-task. Only rows whose position is new are passed on, once each.
+task, one Arrow batch at a time. Only rows whose position is new are passed
+on, once each.
 """
 
 from __future__ import annotations
@@ -57,12 +58,15 @@ def _new_rows(pos_col: str, columns: list[str]):
             ends = np.asarray(ends, dtype=np.int64)
         else:
             starts = ends = np.empty(0, dtype=np.int64)
-        rows = pd.concat(list(batches), ignore_index=True).drop_duplicates(pos_col)
-        positions = rows[pos_col].to_numpy(dtype=np.int64)
-        fresh = rows[~covered(starts, ends, positions)]
-        starts, ends = merge(starts, ends, fresh[pos_col].to_numpy(dtype=np.int64))
+        # Chunk by chunk: a group holding millions of copies of one line never
+        # has to fit in memory at once.
+        for rows in batches:
+            rows = rows.drop_duplicates(pos_col)
+            fresh = rows[~covered(starts, ends, rows[pos_col].to_numpy(dtype=np.int64))]
+            starts, ends = merge(starts, ends, fresh[pos_col].to_numpy(dtype=np.int64))
+            if len(fresh):
+                yield fresh[columns]
         state.update((starts.tolist(), ends.tolist()))
-        yield fresh[columns]
     return step
 
 

@@ -102,3 +102,19 @@ def test_no_snapshot_ever_exceeds_the_final_counts(spark, raw, tmp_path):
     for name in snapshots:
         for ip, cnt in spark.read.parquet(os.path.join(sink, name)).collect():
             assert cnt <= final[ip]
+
+
+def test_a_line_delivered_many_times_in_one_batch(spark, tmp_path):
+    from tests.fixtures import log_frame
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        src, sink, ck = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ck")
+        # One made-up line re-delivered 2,000 times among the fixture lines.
+        log_frame(spark, copies=[0] * 2000).repartition(3).write.parquet(f"{src}/part=0")
+        schema = spark.read.parquet(src).drop("part").schema
+        start_running_counts(logs.ip_count(_stream(spark, src, schema), line_key=K), sink, ck).awaitTermination()
+        got = dict(latest_snapshot(spark, sink).collect())
+        assert got["192.0.2.1"] == 2 and sum(got.values()) == 12
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
