@@ -40,9 +40,9 @@ def project_lines(df: DataFrame, line_key: Sequence[str] | None, columns: dict[s
                   line_filter: Column | None = None, guard: Column | None = None) -> DataFrame:
     """Derived ``columns`` of each distinct line that passes both filters.
 
-    ``line_filter`` is applied to the input rows, ``where`` to the derived
-    columns, which it refers to by name. ``guard`` is checked on every input
-    row first (see ``columns.guard``).
+    ``line_filter`` is a condition on the input row and ``where`` one on the
+    derived columns, which it refers to by name. ``guard`` is checked on every
+    input row first (see ``columns.guard``).
 
     A filter on derived columns is normally pushed below the projection that
     computes them, so each regex would run once in the filter and again in
@@ -54,13 +54,17 @@ def project_lines(df: DataFrame, line_key: Sequence[str] | None, columns: dict[s
     key = list(line_key or [])
     if guard is not None:
         df = df.where(guard)
-    if line_filter is not None:
-        df = df.where(line_filter)
     derived = [c.alias(n) for n, c in columns.items()]
-    if where is None:
+    keep = None
+    if line_filter is not None:
+        derived.append(line_filter.alias("_keep"))
+        keep = F.col("_keep")
+    if where is not None:
+        keep = where if keep is None else keep & where
+    if keep is None:
         out = df.select(*key, *derived)
     else:
         packed = df.select(*key, F.struct(*derived).alias("_derived"))
-        out = packed.select(*key, F.inline(F.array("_derived"))).where(where)
-    out = distinct_lines(out, line_key)
+        out = packed.select(*key, F.inline(F.array("_derived"))).where(keep)
+    out = distinct_lines(out.select(*key, *columns.keys()), line_key)
     return out if keep_key else out.select(*columns.keys())
