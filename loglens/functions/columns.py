@@ -256,6 +256,20 @@ def _after_request(line: Column | str) -> Column:
     return F.split(F.trim(rest), " ", 3)
 
 
+def response_status(line: Column | str) -> Column:
+    """Three-digit status read right after the quoted request, as an int."""
+    token = F.get(_after_request(line), 0)
+    return F.when(token.rlike("^[0-9]{3}$"), token.cast("int"))
+
+
+def response_size(line: Column | str) -> Column:
+    """Response size after the status, when it is all ASCII digits."""
+    token = F.get(_after_request(line), 1)
+    return F.when(token.rlike("^[0-9]+$"), token.try_cast("bigint"))
+
+
+# ------------------------------------------------ combined-format fields
+
 # A double-quoted field, in which a backslash escapes the next character.
 # The quantifiers are possessive: Java's regex engine recurses once per
 # repetition of an alternation, and possessive runs keep that depth to the
@@ -287,18 +301,6 @@ def agent_product(line: Column | str) -> Column:
     return F.when((token != "") & (agent != "-"), token)
 
 
-def response_status(line: Column | str) -> Column:
-    """Three-digit status read right after the quoted request, as an int."""
-    token = F.get(_after_request(line), 0)
-    return F.when(token.rlike("^[0-9]{3}$"), token.cast("int"))
-
-
-def response_size(line: Column | str) -> Column:
-    """Response size after the status, when it is all ASCII digits."""
-    token = F.get(_after_request(line), 1)
-    return F.when(token.rlike("^[0-9]+$"), token.try_cast("bigint"))
-
-
 # ----------------------------------------------------------------- time
 
 _STAMP = (r"^\[([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):"
