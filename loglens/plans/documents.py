@@ -24,8 +24,10 @@ def load_access_log_documents(spark: SparkSession, tables_dir: str, fmt: str = "
 
 
 def load_monthly_log_documents(spark: SparkSession, tables_dir: str, fmt: str = "json") -> DataFrame:
-    """Route documents to ``LOG_01`` .. ``LOG_12`` by logged month; returns
-    ``collection`` and the four document fields."""
+    """Route documents to ``LOG_01`` .. ``LOG_12`` by logged month.
+
+    Returns ``collection`` and the four document fields of every document.
+    """
     target = new_folder(spark, "collections")
     load_log_documents_by_month(access_log(spark, tables_dir), target, fmt=fmt, line_key=LOG_LINE_KEY)
     docs = spark.read.format(fmt).schema(f"{DOCUMENT_SCHEMA}, collection string").load(target)
