@@ -59,3 +59,10 @@ def test_stream_once(spark, tmp_path):
     run(["stream", "status-codes", source, sink, checkpoint, "--once"], spark)
     got = dict(latest_snapshot(spark, sink).collect())
     assert got["200"] == 6 and got["1"] == 1 and sum(got.values()) == 12
+
+
+def test_line_count_of_a_catalog_table(spark, capsys):
+    rows = [("a b",), ("",), (None,), (" ",)]
+    spark.createDataFrame(rows, "line_data string").createOrReplaceTempView("cli_lines")
+    run(["line-count", "cli_lines"], spark)
+    assert json.loads(capsys.readouterr().out) == {"cnt": 3}
