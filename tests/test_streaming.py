@@ -95,7 +95,9 @@ def test_no_snapshot_ever_exceeds_the_final_counts(spark, raw, tmp_path):
     src, sink, ck = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ck")
     for part in range(3):
         _deliver(raw, src, part)
-    start_running_counts(logs.ip_count(_stream(spark, src, raw.schema), line_key=K), sink, ck).awaitTermination()
+    query = start_running_counts(logs.ip_count(_stream(spark, src, raw.schema), line_key=K), sink, ck,
+                                 keep=None)
+    query.awaitTermination()
     snapshots = sorted(f for f in os.listdir(sink) if f.startswith("snapshot-"))
     assert len(snapshots) == 3
     final = dict(latest_snapshot(spark, sink).collect())
@@ -118,3 +120,17 @@ def test_a_line_delivered_many_times_in_one_batch(spark, tmp_path):
         assert got["192.0.2.1"] == 2 and sum(got.values()) == 12
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_a_query_prunes_only_its_own_old_snapshots(spark, raw, tmp_path):
+    import os
+
+    src, sink, ck = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    os.makedirs(f"{sink}/snapshot-000000000000-earlier")
+    for part in range(3):
+        _deliver(raw, src, part)
+    start_running_counts(logs.ip_count(_stream(spark, src, raw.schema), line_key=K), sink, ck,
+                         keep=1).awaitTermination()
+    names = sorted(f for f in os.listdir(sink) if f.startswith("snapshot-"))
+    assert names[0] == "snapshot-000000000000-earlier" and len(names) == 2
+    assert names[1].startswith("snapshot-000000000002-")
