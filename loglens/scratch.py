@@ -21,15 +21,15 @@ def shared_root(spark: SparkSession) -> str:
     Only a local-mode session without one gets a fresh folder of its own, since
     there every task shares the machine; on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="loglens-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        # Set on the session after start-up: checkpoint() needs it on the context too.
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
