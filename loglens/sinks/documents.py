@@ -92,6 +92,12 @@ def load_log_documents_by_month(lines: DataFrame, target: str | None, fmt: str =
     return docs
 
 
+def _exists(df: DataFrame, path: str) -> bool:
+    jvm = df.sparkSession.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def keyed_documents(lines: DataFrame, col: str = "line",
                     line_key: Sequence[str] = ("log_file", "line_no")) -> DataFrame:
     """One document per distinct line with seven fields, keyed by ``line_key``."""
@@ -110,10 +116,16 @@ def upsert_log_documents(line_stream: DataFrame, target: str, checkpoint: str,
     file sink commits each micro-batch through its metadata log, so replays
     after a failure and reruns over the same checkpoint add nothing twice.
     With ``available_now`` the query processes everything present and stops.
+    A collection that a streamed load already wrote is refused with a new
+    checkpoint, since the new one would not know which lines are stored.
     """
+    path = f"{target.rstrip('/')}/{collection}"
+    if _exists(line_stream, f"{path}/_spark_metadata") and not _exists(line_stream, checkpoint):
+        raise FileExistsError(f"{path} was loaded with another checkpoint; pass that checkpoint "
+                              "so lines already stored are not written again")
     docs = keyed_documents(line_stream, col, line_key)
     w = (docs.writeStream.format(fmt).outputMode("append")
-         .option("path", f"{target.rstrip('/')}/{collection}")
+         .option("path", path)
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()

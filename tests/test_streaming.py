@@ -134,3 +134,12 @@ def test_a_query_prunes_only_its_own_old_snapshots(spark, raw, tmp_path):
     names = sorted(f for f in os.listdir(sink) if f.startswith("snapshot-"))
     assert names[0] == "snapshot-000000000000-earlier" and len(names) == 2
     assert names[1].startswith("snapshot-000000000002-")
+
+
+def test_keyed_load_refuses_a_new_checkpoint_on_a_loaded_collection(spark, raw, tmp_path):
+    src, target = str(tmp_path / "src"), str(tmp_path / "docs")
+    _deliver(raw, src, 0)
+    upsert_log_documents(_stream(spark, src, raw.schema), target, str(tmp_path / "ck"),
+                         fmt="parquet").awaitTermination()
+    with pytest.raises(FileExistsError):
+        upsert_log_documents(_stream(spark, src, raw.schema), target, str(tmp_path / "other-ck"), fmt="parquet")
