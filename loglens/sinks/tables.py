@@ -22,8 +22,10 @@ def save_log_table(rows: DataFrame, table: str, buckets: int, path: str | None =
                    line_key: Sequence[str] = LOG_LINE_KEY, mode: str = "append") -> None:
     """Append raw log rows to a catalog table bucketed by ``line_key``.
 
-    Rows are first hash-partitioned the way the buckets are, so each task
-    writes one file into one bucket. New deliveries can be appended later;
+    A bucketed scan reads each bucket (across all its files) in one task, so
+    choose ``buckets`` to keep a bucket near 1 GB of Parquet (about 100,000
+    for 100 TB, Spark's default maximum). Rows are first hash-partitioned the
+    way the buckets are, so each task writes one file into one bucket. New deliveries can be appended later;
     a copy lands in the bucket of its first delivery. ``path`` makes the
     table external (kept where the cluster's storage is).
     """
