@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 TEXT_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.TextInputFormat"
 COMBINE_TEXT_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.CombineTextInputFormat"
 SEQUENCE_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
+COMBINE_SEQUENCE_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.CombineSequenceFileInputFormat"
 SEQUENCE_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 TEXT_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.TextOutputFormat"
 LONG_WRITABLE = "org.apache.hadoop.io.LongWritable"
@@ -63,6 +64,15 @@ def input_pairs(spark: SparkSession, paths: str | Sequence[str], input_format: s
         conf, jclass(spark, input_format), jclass(spark, LONG_WRITABLE), jclass(spark, TEXT))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """``spark.sql.files.maxPartitionBytes`` as a number of bytes (``128m``, ``134217728b``, ...)."""
+    text = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower().removesuffix("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
 def output_settings(compress: bool) -> dict[str, str]:
     """Output keys for no compression, or Snappy block compression."""
     if not compress:

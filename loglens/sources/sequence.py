@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.sources.hadoop import (SEQUENCE_INPUT_FORMAT, SEQUENCE_OUTPUT_FORMAT, TEXT_INPUT_FORMAT,
-                                    TEXT_OUTPUT_FORMAT, as_paths, frame_to_pairs, input_pairs,
-                                    output_settings, pairs_to_frame, save_pairs)
+from loglens.sources.hadoop import (COMBINE_SEQUENCE_INPUT_FORMAT, SEQUENCE_INPUT_FORMAT,
+                                    SEQUENCE_OUTPUT_FORMAT, TEXT_INPUT_FORMAT, TEXT_OUTPUT_FORMAT, as_paths,
+                                    frame_to_pairs, input_pairs, output_settings, pairs_to_frame,
+                                    save_pairs, split_bytes)
 
 
 def text_to_sequence_file(spark: SparkSession, src: str | Sequence[str], dst: str,
@@ -50,8 +51,13 @@ def sequence_file_to_text(spark: SparkSession, src: str | Sequence[str], dst: st
 
 
 def read_sequence_file(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Records of ``(LongWritable, Text)`` SequenceFiles: ``byte_offset, line``."""
-    return pairs_to_frame(spark, input_pairs(spark, paths, SEQUENCE_INPUT_FORMAT))
+    """Records of ``(LongWritable, Text)`` SequenceFiles: ``byte_offset, line``.
+
+    Small files are packed into splits of up to
+    ``spark.sql.files.maxPartitionBytes``; keys are stored in the records, so
+    packing changes nothing read.
+    """
+    return pairs_to_frame(spark, input_pairs(spark, paths, COMBINE_SEQUENCE_INPUT_FORMAT, split_bytes(spark)))
 
 
 def write_sequence_file(df: DataFrame, dst: str, compress: bool = False) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.sources.hadoop import (COMBINE_TEXT_INPUT_FORMAT, TEXT_INPUT_FORMAT, as_paths, input_pairs,
-                                    pairs_to_frame)
+                                    pairs_to_frame, split_bytes)
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str],
@@ -43,14 +43,4 @@ def read_lines_with_offsets(spark: SparkSession, paths: str | Sequence[str],
     """
     if not combine_small_files:
         return pairs_to_frame(spark, input_pairs(spark, paths, TEXT_INPUT_FORMAT))
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
-    return pairs_to_frame(spark, input_pairs(spark, paths, COMBINE_TEXT_INPUT_FORMAT, split))
-
-
-def _bytes(size: str) -> int:
-    """``128m``, ``134217728b`` or ``134217728`` as a number of bytes."""
-    text = size.strip().lower().removesuffix("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
+    return pairs_to_frame(spark, input_pairs(spark, paths, COMBINE_TEXT_INPUT_FORMAT, split_bytes(spark)))
