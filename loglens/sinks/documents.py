@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.functions import columns as C
 from loglens.operators._lines import project_lines
 from loglens.operators.logs import access_log_records
+from loglens.sources.hadoop import path_exists
 
 FILE_FORMATS = ("json", "parquet", "orc")
 MONTHLY_PREFIX = "LOG_"
@@ -92,12 +93,6 @@ def load_log_documents_by_month(lines: DataFrame, target: str | None, fmt: str =
     return docs
 
 
-def _exists(df: DataFrame, path: str) -> bool:
-    jvm = df.sparkSession.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def keyed_documents(lines: DataFrame, col: str = "line",
                     line_key: Sequence[str] = ("log_file", "line_no")) -> DataFrame:
     """One document per distinct line with seven fields, keyed by ``line_key``."""
@@ -120,7 +115,8 @@ def upsert_log_documents(line_stream: DataFrame, target: str, checkpoint: str,
     checkpoint, since the new one would not know which lines are stored.
     """
     path = f"{target.rstrip('/')}/{collection}"
-    if _exists(line_stream, f"{path}/_spark_metadata") and not _exists(line_stream, checkpoint):
+    spark = line_stream.sparkSession
+    if path_exists(spark, f"{path}/_spark_metadata") and not path_exists(spark, checkpoint):
         raise FileExistsError(f"{path} was loaded with another checkpoint; pass that checkpoint "
                               "so lines already stored are not written again")
     docs = keyed_documents(line_stream, col, line_key)

@@ -39,12 +39,16 @@ def jclass(spark: SparkSession, name: str):
     return spark.sparkContext._jvm.java.lang.Class.forName(name)
 
 
-def refuse_existing(spark: SparkSession, path: str) -> None:
-    """Raise ``FileExistsError`` when ``path`` exists, as Hadoop output jobs do."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` when ``path`` exists, as Hadoop output jobs do."""
+    if path_exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")
 
 
