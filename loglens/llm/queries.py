@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, decontaminate, embedding_dup, html_text, language_id, near_dup, quality
+from loglens.llm import bpe, decontaminate, embedding_dup, html_text, language_id, lm_score, near_dup, quality
 from loglens.llm.common import in_fold
 from loglens.sources.tables import table_path
 
@@ -70,3 +70,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = html_text.extract_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_cross_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document reads like the documents labelled as good; one fold in five is held out from the target."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    good = _table(spark, tables_dir, "labels").where((F.col("quality") == 1) & ~in_fold("doc_id", 5, 0))
+    marked = docs.join(good.select("doc_id", F.lit(True).alias("good")).distinct(), "doc_id", "left")
+    return lm_score.score(marked, lm_score.count_grams(marked, "good"), "good")
