@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -47,7 +48,8 @@ def latin_pattern(pattern: str) -> re.Pattern:
 
 
 LEAF_BYTES = 16
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
+_ROWS = 250  # texts turned into token lists at once
 
 
 def read_ranks(spark, path: str) -> dict[bytes, int]:
@@ -66,6 +68,7 @@ class TreeEncoder:
         self.latin_split = latin_pattern(pattern).findall
         self.known: dict[str, list[int]] = {}
         self.fitting: dict[tuple[int, int], bool] = {}
+        self.table: pa.Array | None = None  # the tokens by id, for decoding
 
     def split(self, text: str) -> list[str]:
         try:
@@ -141,12 +144,15 @@ class TreeEncoder:
                         known[match] = found[i]
         return list(chain.from_iterable(found))
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes of a token list: halves are decoded and concatenated."""
-        if len(ids) <= 1 << 16:
-            return b"".join(map(self.tokens.__getitem__, ids))
-        half = len(ids) // 2
-        return self.decode(ids[:half]) + self.decode(ids[half:])
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each token list: every token's bytes, concatenated."""
+        if self.table is None:
+            self.table = pa.array([self.tokens.get(i, b"") for i in range(max(self.tokens) + 1)], pa.large_binary())
+        ids = ids.fill_null([])
+        joined = self.table.take(ids.flatten())
+        ends = np.frombuffer(joined.buffers()[1], np.int64, len(joined) + 1, joined.offset * 8) if len(joined) else np.zeros(1, np.int64)
+        starts = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends[starts].tobytes()), joined.buffers()[2]]).cast(pa.binary())
 
 
 _encoders: dict[int, TreeEncoder] = {}
@@ -181,7 +187,7 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
         for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+            for part in (batch.slice(i, _ROWS) for i in range(0, batch.num_rows, _ROWS)):
                 found = [pa.array(encoder.encode(t.decode()), pa.int32()) for t in text_bytes(part, text)]
                 lists = pa.ListArray.from_arrays(
                     pa.array([0, *_running(map(len, found))], pa.int32()), pa.concat_arrays(found))
@@ -206,8 +212,7 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
         for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                found = [encoder.decode(v or []) for v in part.column(ids).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(found, pa.binary())], [*kept, data])
+            for part in (batch.slice(i, _ROWS) for i in range(0, batch.num_rows, _ROWS)):
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), encoder.decode(part.column(ids))], [*kept, data])
 
     return df.select(*(F.col(f"`{c}`") for c in kept)).mapInArrow(run, out)
