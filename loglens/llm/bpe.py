@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import text_bytes
+from loglens.llm.common import small_batches, text_bytes
 
 #: How texts are split before encoding with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,7 +49,6 @@ def latin_pattern(pattern: str) -> re.Pattern:
 
 LEAF_BYTES = 16
 CACHED_PIECES = 200_000
-_ROWS = 250  # texts turned into token lists at once
 
 
 def read_ranks(spark, path: str) -> dict[bytes, int]:
@@ -180,6 +179,7 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids
     Null and empty texts give an empty array. Rows are independent, so repeated
     rows and very long texts need nothing special.
     """
+    small_batches(df)
     shared = _shared(df.sparkSession, ranks, pattern)
     kept = [c for c in df.columns if c not in (text, ids)]
     out = df.select(*(F.col(f"`{c}`") for c in kept), F.lit(None).cast("array<int>").alias(ids)).schema
@@ -187,24 +187,17 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
         for batch in batches:
-            for part in (batch.slice(i, _ROWS) for i in range(0, batch.num_rows, _ROWS)):
-                found = [pa.array(encoder.encode(t.decode()), pa.int32()) for t in text_bytes(part, text)]
-                lists = pa.ListArray.from_arrays(
-                    pa.array([0, *_running(map(len, found))], pa.int32()), pa.concat_arrays(found))
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), lists], [*kept, ids])
+            found = [pa.array(encoder.encode(t.decode()), pa.int32()) for t in text_bytes(batch, text)]
+            lists = pa.ListArray.from_arrays(
+                pa.array([0, *accumulate(map(len, found))], pa.int32()), pa.concat_arrays(found) if found else pa.array([], pa.int32()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists], [*kept, ids])
 
     return df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`")).mapInArrow(run, out)
 
 
-def _running(lengths) -> Iterator[int]:
-    total = 0
-    for n in lengths:
-        total += n
-        yield total
-
-
 def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", data: str = "decoded") -> DataFrame:
     """``df`` with a binary column ``data``: the bytes its token ids stand for (null: empty)."""
+    small_batches(df)
     shared = _shared(df.sparkSession, ranks, SPLIT_PATTERN)
     kept = [c for c in df.columns if c != data]
     out = df.select(*(F.col(f"`{c}`") for c in kept), F.lit(None).cast("binary").alias(data)).schema
@@ -212,7 +205,6 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
         for batch in batches:
-            for part in (batch.slice(i, _ROWS) for i in range(0, batch.num_rows, _ROWS)):
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), encoder.decode(part.column(ids))], [*kept, data])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), encoder.decode(batch.column(ids))], [*kept, data])
 
     return df.select(*(F.col(f"`{c}`") for c in kept)).mapInArrow(run, out)

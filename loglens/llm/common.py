@@ -23,6 +23,17 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(df: DataFrame, rows: int = 500) -> None:
+    """Hand Python workers at most ``rows`` rows at once in this session.
+
+    Spark's default of 10,000 suits narrow rows. With whole texts it takes
+    hundreds of MB in each worker, and as much again in the executor.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= rows:
+        conf.set(name, rows)
+
+
 def in_fold(doc_id: str, folds: int, fold: int) -> F.Column:
     """Whether a row belongs to ``fold`` of ``folds``, by the CRC of its id's text."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm.common import small_batches
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(script|style|template|noscript|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.IGNORECASE | re.DOTALL)
@@ -148,6 +150,7 @@ def main_text(source: str) -> str:
 
 def extract_text(pages: DataFrame, source: str = "html", text: str = "text") -> DataFrame:
     """``pages`` with a column ``text`` in place of its HTML; a null, empty or textless page gives an empty text."""
+    small_batches(pages)
     kept = [c for c in pages.columns if c not in (source, text)]
     columns = [F.col(f"`{c}`") for c in kept]
 

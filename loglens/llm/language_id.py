@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import text_bytes
+from loglens.llm.common import small_batches, text_bytes
 
 BUCKETS = 1 << 16
 #: Neighbouring trigrams overlap; dividing their summed evidence by this makes it about independent.
@@ -78,6 +78,7 @@ class LanguageModel:
 
 def train(df: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn from every row with a language. Each task sends one count for each trigram bucket and language."""
+    small_batches(df)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
@@ -110,6 +111,7 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFra
     learned no language give ``und`` with score 0. A text is ambiguous if the
     best language is less than three times as likely as the next.
     """
+    small_batches(df)
     shared = df.sparkSession.sparkContext.broadcast(model)
     added = {"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()}
     kept = [c for c in df.columns if c not in added]

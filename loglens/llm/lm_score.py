@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import WHITE_SPACE, text_bytes, word_hashes
+from loglens.llm.common import WHITE_SPACE, small_batches, text_bytes, word_hashes
 
 #: Buckets of the shared vocabulary: for words, and as many again for pairs of words.
 BUCKETS = 1 << 18
@@ -38,6 +38,7 @@ def count_grams(docs: DataFrame, target: str, text: str = "text") -> np.ndarray:
     Each task sends one sum for each bucket it has seen. ``target`` names a
     boolean column; null counts as false.
     """
+    small_batches(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 2 * BUCKETS), np.int64)
@@ -98,6 +99,7 @@ def score(docs: DataFrame, counts: np.ndarray, target: str, text: str = "text")
     its own words in a model. Null texts and texts without words have no losses
     (null) and 0 words.
     """
+    small_batches(docs)
     size = max(1.0, float(counts[1, 0].sum()))
     shared = docs.sparkSession.sparkContext.broadcast((NgramModel(*counts[1], size), NgramModel(*counts[0], size)))
     added = {"n_words": pa.int64(), "target_loss": pa.float64(), "background_loss": pa.float64(), "difference": pa.float64()}

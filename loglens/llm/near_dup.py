@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import WHITE_SPACE, mix, saved, text_bytes, word_hashes
+from loglens.llm.common import WHITE_SPACE, mix, saved, small_batches, text_bytes, word_hashes
 from loglens.llm.components import connected_components
 
 PERMUTATIONS = 64
@@ -109,6 +109,7 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     Repeated rows count as copies. Rows with a null id are judged by their text
     and never stand for a group.
     """
+    small_batches(df)
     docs = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     signed = saved(_signed(docs), "signatures")
     same_set = ["set_a", "set_b", "n_shingles"]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import WHITE_SPACE, in_fold, text_bytes, word_hashes
+from loglens.llm.common import WHITE_SPACE, in_fold, small_batches, text_bytes, word_hashes
 
 FEATURES = (
     "log_bytes", "letters", "capitals", "digits", "spaces", "full_stops", "commas", "other_symbols", "top_symbol",
@@ -153,6 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: st
     Rows of the fold ``held_out`` (folds, fold) and rows without a label are
     never learned from. A null text counts as empty.
     """
+    small_batches(docs)
     chosen = (labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull() & ~in_fold(doc_id, *held_out))
               .select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label"))
               .orderBy(F.xxhash64("id"), "id", "label").limit(most_rows))
@@ -170,6 +171,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: st
 
 def score(docs: DataFrame, model: AdditiveModel, text: str = "text") -> DataFrame:
     """``docs`` with a column ``score``: the chance of label 1, also for null and empty texts."""
+    small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c != "score"]
 
