@@ -48,7 +48,7 @@ def latin_pattern(pattern: str) -> re.Pattern:
 
 
 LEAF_BYTES = 16
-CACHED_PIECES = 200_000
+CACHED_PIECES = 100_000
 
 
 def read_ranks(spark, path: str) -> dict[bytes, int]:

@@ -1,9 +1,10 @@
 """Near-duplicate documents by min-max hashing of word shingles.
 
 Every hash function yields two signature values, the smallest and the largest
-hash of a document's shingles, so a signature of 128 values costs 64 hash
-evaluations a shingle. Documents that agree on a band of five values are
-candidates. Candidates are confirmed on their full shingle sets.
+hash of a document's shingles, so a signature of 256 values costs 128 hash
+evaluations a shingle. Documents that agree on a band of eight values are
+candidates if their numbers of shingles allow enough overlap. Candidates are
+confirmed on their full shingle sets.
 
 A bucket of candidates is never expanded into all its pairs. Each member is
 compared with the bucket's hub first. Where these links leave a bucket in
@@ -18,15 +19,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.common import WHITE_SPACE, mix, saved, small_batches, text_bytes, word_hashes
 from loglens.llm.components import connected_components
 
-PERMUTATIONS = 64
-#: Signature values in a band. At a similarity of 0.85, all 25 bands of a pair differ once in 2.4 million pairs.
-BAND_ROWS = 5
+PERMUTATIONS = 128
+#: Signature values in a band. At a similarity of 0.85, all 32 bands of a pair differ once in 26,000 pairs.
+BAND_ROWS = 8
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 1 << 63, (PERMUTATIONS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -56,29 +57,51 @@ def signature(found: np.ndarray) -> np.ndarray:
     return np.stack([low, high], 1).ravel()
 
 
-def band_keys(found: np.ndarray) -> np.ndarray:
-    """One key for each band of the signature; equal keys mean equal bands."""
-    bands = 2 * PERMUTATIONS // BAND_ROWS
-    values = signature(found)[:bands * BAND_ROWS].reshape(bands, BAND_ROWS)
-    keys = np.arange(bands, dtype=np.uint64)
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """One key for each band of a signature; equal keys mean equal bands."""
+    bands = values.reshape(-1, BAND_ROWS)
+    keys = np.arange(len(bands), dtype=np.uint64)
     for k in range(BAND_ROWS):
-        keys = mix(keys * _STEP + values[:, k])
+        keys = mix(keys * _STEP + bands[:, k])
     return keys.view(np.int64)
 
 
 def _signed(df: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_a, set_b, bands``; the two set columns name a shingle set."""
+    """``doc_id, n_shingles, set_a, set_b, bands, sketch``.
+
+    The two set columns name a shingle set; a sketch is a byte of each signature value.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t) for t in text_bytes(batch, "text")]
+            signatures = [signature(s) if len(s) else s for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
                 *(pa.array([int(mix(s ^ np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()) for salt in (1, 2)),
-                pa.array([band_keys(s) if len(s) else [] for s in sets], pa.list_(pa.int64())),
-            ], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                pa.array([band_keys(s) for s in signatures], pa.list_(pa.int64())),
+                pa.array([mix(s).astype(np.uint8).tobytes() for s in signatures], pa.binary()),
+            ], ["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
+
+    return df.mapInArrow(run, f"doc_id {df.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary")
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sketches leave a chance that they are linked.
+
+    A linked pair agrees on ``percent`` of its signature on average. One in a
+    million falls five standard deviations below that and is left out.
+    """
+    share = percent / 100
+    least = share - 5 * (share * (1 - share) / (2 * PERMUTATIONS)) ** 0.5
+    both = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 2 * PERMUTATIONS) for c in ("sketch_a", "sketch_b"))
+            yield batch.select(["a", "b"]).filter(pa.array((x == y).mean(1) >= least))
 
-    return df.mapInArrow(run, f"doc_id {df.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_a long, set_b long, bands array<long>")
+    return both.select("a", "b", "sketch_a", "sketch_b").mapInArrow(run, pairs.schema)
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -115,24 +138,31 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     same_set = ["set_a", "set_b", "n_shingles"]
     classes = saved(signed.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("node")), "classes")
     nodes = signed.join(classes.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
-    members = nodes.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket")).distinct()
-    hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket")).distinct()
+    hubs = (members.groupBy("bucket").agg(F.min(F.struct("node", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1")
+            .select("bucket", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size")))
+
+    def may_link(a: str, b: str) -> Column:
+        """Two sets can only share enough of their union if their sizes are near."""
+        return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
     members = saved(members.join(hubs, "bucket"), "buckets")
 
-    near_hub = saved(members.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
+    near_hub = saved(members.where(F.expr("node != hub") & may_link("size", "hub_size")).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
     links = saved(_confirmed(near_hub, docs, percent), "links")
     found = saved(connected_components(links), "components")
 
-    placed = saved(members.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("part")), "placed")
+    placed = saved(members.join(found, "node", "left").select("bucket", "node", "size", F.coalesce("component", "node").alias("part")), "placed")
     largest = (placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
                .groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"))
                .where("parts > 1").select("bucket", F.col("top.part").alias("main")))
     open_ = placed.join(largest, "bucket")
-    apart = (open_.where("part != main").select("bucket", F.col("node").alias("x"), F.col("part").alias("part_x"))
-             .join(open_, "bucket").where("part != part_x")
+    apart = (open_.where("part != main").select("bucket", F.col("node").alias("x"), F.col("part").alias("part_x"), F.col("size").alias("size_x"))
+             .join(open_, "bucket").where(F.expr("part != part_x") & may_link("size", "size_x"))
              .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
              .join(near_hub, ["a", "b"], "left_anti"))
-    links = links.union(saved(_confirmed(saved(apart, "pairs"), docs, percent), "links"))
+    apart = saved(_likely(saved(apart, "pairs"), nodes.select("doc_id", "sketch"), percent), "pairs")
+    links = links.union(saved(_confirmed(apart, docs, percent), "links"))
     found = connected_components(links)
 
     return (signed.join(classes, same_set, "left").join(found, "node", "left")
