@@ -7,7 +7,7 @@ candidates if their numbers of shingles allow enough overlap. Candidates are
 confirmed on their full shingle sets.
 
 A bucket of candidates is never expanded into all its pairs. Each member is
-compared with the bucket's hub first. Where these links leave a bucket in
+compared with the bucket's hub, a member drawn by hash, first. Where these links leave a bucket in
 several components, the members outside its largest component are compared
 with all members that they are not yet connected to.
 """
@@ -139,7 +139,9 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     classes = saved(signed.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("node")), "classes")
     nodes = signed.join(classes.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
     members = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket")).distinct()
-    hubs = (members.groupBy("bucket").agg(F.min(F.struct("node", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1")
+    # Buckets of one group draw up to eight different hubs, so that most of its members meet one they are linked to.
+    draw = F.xxhash64("node", F.pmod("bucket", F.lit(8)))
+    hubs = (members.groupBy("bucket").agg(F.min(F.struct(draw, "node", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1")
             .select("bucket", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size")))
 
     def may_link(a: str, b: str) -> Column:
@@ -148,8 +150,9 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", p
 
     members = saved(members.join(hubs, "bucket"), "buckets")
 
-    near_hub = saved(members.where(F.expr("node != hub") & may_link("size", "hub_size")).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-    links = saved(_confirmed(near_hub, docs, percent), "links")
+    near_hub = saved(members.where(F.expr("node != hub") & may_link("size", "hub_size")).select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct(), "pairs")
+    sketches = nodes.select("doc_id", "sketch")
+    links = saved(_confirmed(saved(_likely(near_hub, sketches, percent), "pairs"), docs, percent), "links")
     found = saved(connected_components(links), "components")
 
     placed = saved(members.join(found, "node", "left").select("bucket", "node", "size", F.coalesce("component", "node").alias("part")), "placed")
@@ -161,7 +164,7 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", p
              .join(open_, "bucket").where(F.expr("part != part_x") & may_link("size", "size_x"))
              .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
              .join(near_hub, ["a", "b"], "left_anti"))
-    apart = saved(_likely(saved(apart, "pairs"), nodes.select("doc_id", "sketch"), percent), "pairs")
+    apart = saved(_likely(saved(apart, "pairs"), sketches, percent), "pairs")
     links = links.union(saved(_confirmed(apart, docs, percent), "links"))
     found = connected_components(links)
 
