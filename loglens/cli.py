@@ -77,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     job("status-count", "src", "dst", "code", malformed=True)
     job("image-count", "src")
     for name in ("load-documents", "load-monthly-documents"):
-        sp = job(name, "src", "target", malformed=name == "load-documents")
+        sp = job(name, "src", "target", malformed=True)
         sp.add_argument("--format", default="json")
     sp = job("line-count", "table")
     sp.add_argument("--column", default="line_data")
@@ -138,7 +138,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
         load_log_documents(read_lines(spark, args.src), args.target, fmt=args.format,
                            on_malformed=on_malformed)
     elif args.job == "load-monthly-documents":
-        load_log_documents_by_month(read_lines(spark, args.src), args.target, fmt=args.format)
+        load_log_documents_by_month(read_lines(spark, args.src), args.target, fmt=args.format, on_malformed=on_malformed)
     elif args.job == "line-count":
         print(json.dumps(texts.table_line_count(spark, args.table, args.column).first().asDict()))
     elif args.job == "stream":

@@ -288,7 +288,7 @@ def referrer_host(line: Column | str) -> Column:
     """Lower-cased host of the referrer URL (second quoted field); NULL when
     there is no referrer or it is not an absolute URL (``-``)."""
     referrer = F.get(quoted_fields(line), 1)
-    host = F.regexp_extract(referrer, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)", 1)
+    host = F.regexp_extract(referrer, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/:?#]+)", 1)
     return F.when(host != "", F.lower(host))
 
 

@@ -25,24 +25,25 @@ from loglens.scratch import shared_root
 Key = Sequence[str] | None
 
 
-def approx_distinct_clients_per_month(df: DataFrame, col: str = "line", rsd: float = 0.01) -> DataFrame:
+def approx_distinct_clients_per_month(df: DataFrame, col: str = "line", lg_k: int = 16) -> DataFrame:
     """Estimated distinct client fields per logged month: ``month, clients_estimate``.
 
     Copies cannot change a distinct count, so no de-duplication shuffle runs.
     """
     lines = df.select(C.month_of(col).alias("month"), C.client_field(col).alias("ip"))
-    return (lines.where(F.col("month").isNotNull()).groupBy("month")
-            .agg(F.approx_count_distinct("ip", rsd).cast("double").alias("clients_estimate")))
+    # Lines without a month form one group, dropped afterwards, so the month is parsed once a line.
+    return (lines.groupBy("month").agg(F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k)).cast("double").alias("clients_estimate"), F.count("month").alias("n"))
+            .where(F.col("n") > 0).drop("n"))
 
 
-def approx_distinct_words(df: DataFrame, col: str = "line", rsd: float = 0.01) -> DataFrame:
+def approx_distinct_words(df: DataFrame, col: str = "line", lg_k: int = 16) -> DataFrame:
     """Estimated number of distinct case-sensitive words: one row ``words_estimate``.
 
-    With ``rsd=0.01`` each task keeps 16K registers whatever the vocabulary,
-    and the estimate's standard error is about 0.8%.
+    With ``lg_k=16`` each task keeps 65,536 registers whatever the vocabulary,
+    and the estimate's standard error is about 0.4%.
     """
     words = explode_words(df, col)
-    return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("words_estimate"))
+    return words.agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)), F.lit(0)).cast("double").alias("words_estimate"))
 
 
 def approx_top_clients(df: DataFrame, col: str = "line", line_key: Key = None,

@@ -84,6 +84,16 @@ def top_uris(df: DataFrame, col: str = "line", line_key: Key = None, k: int = 20
     return top_k(uri_request_count(df, col, line_key), k, by_count_then_key("cnt", "reqURI"))
 
 
+def not_found_targets(df: DataFrame, col: str = "line", line_key: Key = None, k: int = 20) -> DataFrame:
+    """The ``k`` targets most often answered with 404: ``rank, target, cnt``.
+
+    The status is read right after the quoted request.
+    """
+    lines = project_lines(df, line_key, {"target": C.request_target(col), "status": C.response_status(col)},
+                          where=F.col("target").isNotNull() & (F.col("status") == 404))
+    return top_k(_count(lines.select("target"), "target"), k, by_count_then_key("cnt", "target"))
+
+
 # ------------------------------------------------------------- clients
 
 
@@ -337,11 +347,22 @@ def client_bytes_served(df: DataFrame, col: str = "line", line_key: Key = None)
 def hot_client_share_per_month(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
     """Per logged month: requests, the busiest client field (ties to the smallest),
     its count and its share of the month."""
-    per_client = monthly_ip_count(df, col, line_key)
+    return _busiest(monthly_ip_count(df, col, line_key), "month")
+
+
+def daily_top_client_share(df: DataFrame, col: str = "line", line_key: Key = None) -> DataFrame:
+    """Per logged local date: requests, the busiest client field (ties to the smallest),
+    its count and its share of the day."""
+    lines = project_lines(df, line_key, {"day": C.logged_date(col), "ip": C.client_field(col)})
+    counts = lines.groupBy("day", "ip").agg(F.count_if(F.col("day").isNotNull()).alias("cnt"))
+    return _busiest(counts.where(F.col("cnt") > 0), "day")
+
+
+def _busiest(per_client: DataFrame, period: str) -> DataFrame:
     best = F.min(F.struct((-F.col("cnt")).alias("neg"), F.col("ip").alias("ip")))
-    agg = per_client.groupBy("month").agg(F.sum("cnt").alias("requests"), best.alias("best"))
+    agg = per_client.groupBy(period).agg(F.sum("cnt").alias("requests"), best.alias("best"))
     return agg.select(
-        "month",
+        period,
         F.col("requests").cast("bigint").alias("requests"),
         F.col("best.ip").alias("top_ip"),
         (-F.col("best.neg")).alias("top_cnt"),

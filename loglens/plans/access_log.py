@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import approx, logs, quality
+from loglens.scratch import new_folder
 from loglens.sources.tables import LOG_LINE_KEY, access_log
 
 K = LOG_LINE_KEY
@@ -109,6 +110,11 @@ def top_uris(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.top_uris(_log(spark, tables_dir), line_key=K)
 
 
+def not_found_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty targets most often answered with 404, ranked."""
+    return logs.not_found_targets(_log(spark, tables_dir), line_key=K)
+
+
 def bytes_served_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and response bytes per logged month."""
     return logs.bytes_served_per_month(_log(spark, tables_dir), line_key=K)
@@ -169,14 +175,21 @@ def hot_client_share_per_month(spark: SparkSession, tables_dir: str) -> DataFram
     return logs.hot_client_share_per_month(_log(spark, tables_dir), line_key=K)
 
 
+def daily_top_client_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per logged local date: the busiest client field and its share."""
+    return logs.daily_top_client_share(_log(spark, tables_dir), line_key=K)
+
+
 def monthly_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents each monthly collection receives from one monthly load."""
     return logs.monthly_document_counts(_log(spark, tables_dir), line_key=K)
 
 
 def malformed_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines some log job must drop, with a flag per reason."""
-    return quality.malformed_log_lines(_log(spark, tables_dir), line_key=K)
+    """Set the lines that some log job must drop aside in their own table, with a flag per reason."""
+    table = new_folder(spark, "malformed-lines")
+    quality.malformed_log_lines(_log(spark, tables_dir), line_key=K).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def log_file_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -288,7 +288,7 @@ FROM d WHERE epoch IS NOT NULL AND resp_status BETWEEN 100 AND 599 GROUP BY 1, 2
 
 REFERRER_HOST_COUNT = ACCESS_LOG_LINES + r"""
 , r AS (SELECT regexp_extract(regexp_extract_all(line, '"((?:[^"\\]|\\.)*)"', 1)[2],
-                              '^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)', 1) AS host FROM d)
+                              '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/:?#]+)', 1) AS host FROM d)
 SELECT lower(host) AS referrer_host, count(*) AS cnt FROM r WHERE host <> '' GROUP BY 1
 """
 
@@ -309,3 +309,17 @@ HOURLY_VISIT_STARTS = ACCESS_LOG_LINES + """
 SELECT CAST((epoch % 86400 + 86400) % 86400 // 3600 AS INTEGER) AS hour, count(*) AS visits
 FROM t WHERE gap IS NULL OR gap > 1800 GROUP BY 1
 """
+
+NOT_FOUND_TARGETS = ACCESS_LOG_LINES + """
+, t AS (SELECT string_split(rtrim(string_split(line, '"')[2], ' '), ' ')[2] AS target FROM d WHERE resp_status = 404),
+c AS (SELECT target, count(*) AS cnt FROM t WHERE target IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, target) AS INTEGER) AS rank, target, cnt
+FROM c ORDER BY cnt DESC, target LIMIT 20
+"""
+
+DAILY_TOP_CLIENT_SHARE = ACCESS_LOG_LINES + """
+, c AS (SELECT logged_day AS day, client AS ip, count(*) AS cnt FROM d WHERE logged_day IS NOT NULL GROUP BY 1, 2)
+SELECT day, CAST(sum(cnt) AS BIGINT) AS requests, arg_min(ip, (-cnt, ip)) AS top_ip, max(cnt) AS top_cnt,
+       CAST(max(cnt) AS DOUBLE) / sum(cnt) AS top_share
+FROM c GROUP BY 1
+"""

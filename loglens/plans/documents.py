@@ -9,18 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.scratch import new_folder
-from loglens.sinks.documents import load_log_documents, load_log_documents_by_month
+from loglens.sinks.documents import DOCUMENT_SCHEMA, load_log_documents, load_log_documents_by_month, read_collection
 from loglens.sources.tables import LOG_LINE_KEY, access_log
 
-DOCUMENT_SCHEMA = "ip string, reqTime string, reqMethod string, reqURI string"
-
 
 def load_access_log_documents(spark: SparkSession, tables_dir: str, fmt: str = "json") -> DataFrame:
     """Append one document per distinct line with seven fields to ``ACCESS_LOG``."""
     target = new_folder(spark, "collections")
     load_log_documents(access_log(spark, tables_dir), target, "ACCESS_LOG", fmt=fmt,
                        line_key=LOG_LINE_KEY)
-    return spark.read.format(fmt).schema(DOCUMENT_SCHEMA).load(f"{target}/ACCESS_LOG")
+    return read_collection(spark, target, "ACCESS_LOG", fmt=fmt)
 
 
 def load_monthly_log_documents(spark: SparkSession, tables_dir: str, fmt: str = "json") -> DataFrame:

@@ -7,7 +7,6 @@ cluster names in ``spark.checkpoint.dir``, which every executor can reach.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -35,7 +34,4 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, unique to this call, under the shared root."""
-    path = f"{shared_root(spark)}/loglens/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(os.path.dirname(path.removeprefix("file:")), exist_ok=True)
-    return path
+    return f"{shared_root(spark)}/loglens/{label}-{uuid.uuid4().hex[:12]}"

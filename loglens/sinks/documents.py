@@ -1,7 +1,8 @@
 """Loading parsed log lines into document collections.
 
 A sink is a data source format plus options. File formats (``json``,
-``parquet``, ``orc``) keep each collection as a folder under ``target``;
+``parquet``, ``orc``) keep each collection as a folder under ``target``, with a
+``load=NAME`` folder for each load, so that no load can hide another's files;
 other formats, such as the MongoDB connector, receive the collection name as
 the ``collection`` option and ``target`` is ignored.
 
@@ -13,9 +14,12 @@ written, so a rerun or a restart after a stop never writes a line twice.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +28,8 @@ from loglens.operators._lines import project_lines
 from loglens.operators.logs import access_log_records
 from loglens.sources.hadoop import path_exists
 
+DOCUMENT_SCHEMA = "ip string, reqTime string, reqMethod string, reqURI string"
+KEYED_DOCUMENT_SCHEMA = f"log_file string, line_no bigint, {DOCUMENT_SCHEMA}"
 FILE_FORMATS = ("json", "parquet", "orc")
 MONTHLY_PREFIX = "LOG_"
 
@@ -37,11 +43,28 @@ def write_collection(docs: DataFrame, target: str | None, collection: str, fmt:
     """Write ``docs`` to one collection, creating it if absent."""
     w = _writer(docs, fmt, mode, options)
     if fmt in FILE_FORMATS:
-        w.save(f"{target.rstrip('/')}/{collection}")
+        w.save(f"{target.rstrip('/')}/{collection}/load={uuid.uuid4().hex}")
     else:
         w.option("collection", collection).save()
 
 
+def _loads(spark: SparkSession, collection: str) -> list[str]:
+    """The load folders of a file collection."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{collection}/load=*")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(f.getPath()) for f in found or [])
+
+
+def read_collection(spark: SparkSession, target: str, collection: str, schema: str = DOCUMENT_SCHEMA, fmt: str = "json") -> DataFrame:
+    """Every document that plain and streamed loads have stored in a file collection."""
+    loads = _loads(spark, f"{target.rstrip('/')}/{collection}")
+    streamed = [p for p in loads if path_exists(spark, f"{p}/_spark_metadata")]
+    plain = [p for p in loads if p not in streamed]
+    # A streamed load's own log says which of its files count, so each is read by itself.
+    reads = [spark.read.format(fmt).schema(schema).load(p) for p in ([plain] if plain else []) + streamed]
+    return reduce(DataFrame.unionByName, reads, spark.createDataFrame([], schema))
+
+
 def load_log_documents(lines: DataFrame, target: str | None, collection: str = "ACCESS_LOG",
                        fmt: str = "json", mode: str = "append", options: dict[str, str] | None = None,
                        col: str = "line", line_key: Sequence[str] | None = None,
@@ -57,28 +80,29 @@ def load_log_documents(lines: DataFrame, target: str | None, collection: str = "
 
 
 def monthly_documents(lines: DataFrame, col: str = "line", line_key: Sequence[str] | None = None,
-                      prefix: str = MONTHLY_PREFIX) -> DataFrame:
+                      prefix: str = MONTHLY_PREFIX, on_malformed: str = "drop") -> DataFrame:
     """Documents with the collection of their logged month: ``collection, ip, reqTime,
     reqMethod, reqURI``. Lines without an exact month name are dropped; years merge."""
     rec = C.record_fields(col)
     month = C.month_of(col)
     columns = {"collection": F.when(month.isNotNull(), F.format_string(f"{prefix}%02d", month)), **rec}
     return project_lines(lines, line_key, columns, where=F.col("collection").isNotNull(),
-                         line_filter=C.has_record(col))
+                         line_filter=C.has_record(col), guard=C.guard(C.unreadable_record(col), col, on_malformed))
 
 
 def load_log_documents_by_month(lines: DataFrame, target: str | None, fmt: str = "json",
                                 mode: str = "append", options: dict[str, str] | None = None,
                                 col: str = "line", line_key: Sequence[str] | None = None,
-                                prefix: str = MONTHLY_PREFIX) -> DataFrame:
+                                prefix: str = MONTHLY_PREFIX, on_malformed: str = "drop") -> DataFrame:
     """Route each document to the collection of its month, ``LOG_01`` to ``LOG_12``.
 
     File formats write every month in one pass, as ``collection=LOG_NN``
     folders under ``target``; no shuffle is needed, each task writes the months
     it holds. Other formats get one append per month over a persisted input.
-    Returns the documents with their collection.
+    A line with fewer than seven fields is dropped, or stops the load with
+    ``on_malformed="fail"``. Returns the documents with their collection.
     """
-    docs = monthly_documents(lines, col, line_key, prefix)
+    docs = monthly_documents(lines, col, line_key, prefix, on_malformed)
     if fmt in FILE_FORMATS:
         _writer(docs, fmt, mode, options).partitionBy("collection").save(target)
         return docs
@@ -114,10 +138,12 @@ def upsert_log_documents(line_stream: DataFrame, target: str, checkpoint: str,
     A collection that a streamed load already wrote is refused with a new
     checkpoint, since the new one would not know which lines are stored.
     """
-    path = f"{target.rstrip('/')}/{collection}"
+    folder = f"{target.rstrip('/')}/{collection}"
+    path = f"{folder}/load={hashlib.sha256(checkpoint.encode()).hexdigest()[:32]}"
     spark = line_stream.sparkSession
-    if path_exists(spark, f"{path}/_spark_metadata") and not path_exists(spark, checkpoint):
-        raise FileExistsError(f"{path} was loaded with another checkpoint; pass that checkpoint "
+    streamed = any(path_exists(spark, f"{p}/_spark_metadata") for p in _loads(spark, folder))
+    if streamed and not path_exists(spark, checkpoint):
+        raise FileExistsError(f"{folder} was loaded with another checkpoint; pass that checkpoint "
                               "so lines already stored are not written again")
     docs = keyed_documents(line_stream, col, line_key)
     w = (docs.writeStream.format(fmt).outputMode("append")

@@ -48,10 +48,10 @@ def write_bucketed_counts(df: DataFrame, path: str, bucket: str, key: str = "ip"
 def read_kv_text(spark: SparkSession, path: str, key: str, value: str = "cnt") -> DataFrame:
     """Read ``key<TAB>value`` lines back; the value is the text after the last tab,
     so keys that contain tabs survive. Bucket folders become columns."""
-    raw = spark.read.text(path)
+    raw = spark.read.option("lineSep", "\n").text(path)
     parts = [c for c in raw.columns if c != "value"]
     return raw.select(
         *parts,
-        F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 1).alias(key),
-        F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 2).cast("bigint").alias(value),
+        F.regexp_extract("value", r"(?s)^(.*)\t([^\t]*)\z", 1).alias(key),
+        F.regexp_extract("value", r"(?s)^(.*)\t([^\t]*)\z", 2).cast("bigint").alias(value),
     )

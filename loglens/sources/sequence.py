@@ -72,7 +72,7 @@ def write_sequence_file(df: DataFrame, dst: str, compress: bool = False) -> None
 
 def read_offset_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read ``offset<TAB>line`` text back, splitting at the first tab only."""
-    raw = spark.read.option("recursiveFileLookup", "true").text(as_paths(paths))
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(as_paths(paths))
     return raw.select(
         F.substring_index("value", "\t", 1).cast("bigint").alias("byte_offset"),
         F.expr("substring(value, instr(value, '\t') + 1)").alias("line"),

@@ -17,16 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import logs, quality, text
 from loglens.scratch import new_folder
-from loglens.sinks.documents import upsert_log_documents
+from loglens.sinks.documents import KEYED_DOCUMENT_SCHEMA, read_collection, upsert_log_documents
 from loglens.sources.tables import LOG_LINE_KEY
 from loglens.streaming.runner import (latest_snapshot, read_parquet_stream, start_append,
                                       start_running_counts, state_partitions, use_rocksdb_state_store)
 
 K = LOG_LINE_KEY
+#: Input of one micro-batch; a stop loses at most this much work.
+BATCH_BYTES = "512g"
 
 
 def _table_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return read_parquet_stream(spark, tables_dir, f"{table}.parquet")
+    return read_parquet_stream(spark, tables_dir, f"{table}.parquet", max_bytes_per_trigger=BATCH_BYTES)
 
 
 def _cores(spark: SparkSession) -> int:
@@ -96,24 +98,22 @@ def streaming_log_document_load(spark: SparkSession, tables_dir: str) -> DataFra
     with state_partitions(spark, _cores(spark)):
         query = upsert_log_documents(stream, target, checkpoint, fmt="parquet")
     query.awaitTermination()
-    return spark.read.parquet(f"{target}/ACCESS_LOG")
+    return read_collection(spark, target, "ACCESS_LOG", KEYED_DOCUMENT_SCHEMA, "parquet")
 
 
 def idempotent_access_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed load of every access-log line; reruns and restarts add no copies.
 
-    The load runs twice over the same checkpoint here, as a rerun would; the
-    second run finds nothing new.
+    The collection's checkpoint records what is stored.
     """
     use_rocksdb_state_store(spark)
     target = new_folder(spark, "documents")
     checkpoint = new_folder(spark, "documents-checkpoint")
-    for _ in range(2):
-        stream = _table_stream(spark, tables_dir, "access_log")
-        with state_partitions(spark, _cores(spark)):
-            query = upsert_log_documents(stream, target, checkpoint, fmt="parquet")
-        query.awaitTermination()
-    return spark.read.parquet(f"{target}/ACCESS_LOG")
+    stream = _table_stream(spark, tables_dir, "access_log")
+    with state_partitions(spark, _cores(spark)):
+        query = upsert_log_documents(stream, target, checkpoint, fmt="parquet")
+    query.awaitTermination()
+    return read_collection(spark, target, "ACCESS_LOG", KEYED_DOCUMENT_SCHEMA, "parquet")
 
 
 def streaming_malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ LOG_JOBS = [
     "client_bytes_served", "error_client_count", "hot_client_share_per_month",
     "monthly_document_counts", "malformed_log_lines", "log_file_quality_summary",
     "ip_key_disagreement", "redelivered_log_rows", "client_subnet_heavy_hitters",
+    "not_found_targets", "daily_top_client_share",
 ]
 
 TEXT_JOBS = ["word_tokens", "top_words", "word_count_per_play", "word_document_frequency",

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators import logs, quality, text
-from loglens.sinks.documents import upsert_log_documents
+from loglens.sinks.documents import KEYED_DOCUMENT_SCHEMA, load_log_documents, read_collection, upsert_log_documents
 from loglens.streaming.runner import (latest_snapshot, read_parquet_stream, start_append,
                                       start_running_counts, use_rocksdb_state_store)
 from tests.oracle import rows
@@ -73,7 +73,7 @@ def test_keyed_load_is_exactly_once(spark, raw, tmp_path):
     _deliver(raw, src, 2)
     for _ in range(2):
         upsert_log_documents(_stream(spark, src, raw.schema), target, ck, fmt="parquet").awaitTermination()
-    docs = spark.read.parquet(f"{target}/ACCESS_LOG")
+    docs = read_collection(spark, target, "ACCESS_LOG", KEYED_DOCUMENT_SCHEMA, "parquet")
     assert docs.count() == docs.select(*K).distinct().count()
     expected = logs.access_log_records(raw, line_key=K)
     assert rows(docs.select(*expected.columns).collect()) == rows(expected.collect())
