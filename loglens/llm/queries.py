@@ -76,5 +76,6 @@ def document_cross_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much every document reads like the documents labelled as good; one fold in five is held out from the target."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     good = _table(spark, tables_dir, "labels").where((F.col("quality") == 1) & ~in_fold("doc_id", 5, 0))
-    marked = docs.join(good.select("doc_id", F.lit(True).alias("good")).distinct(), "doc_id", "left")
+    # Labels grow with the documents: the same join at every size, never a broadcast.
+    marked = docs.join(good.select("doc_id", F.lit(True).alias("good")).distinct().hint("merge"), "doc_id", "left")
     return lm_score.score(marked, lm_score.count_grams(marked, "good"), "good")
