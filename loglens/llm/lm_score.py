@@ -71,21 +71,21 @@ def _own(bucket: np.ndarray) -> np.ndarray:
 class NgramModel:
     """A word-pair model that falls back on single words, over bucket counts.
 
-    Counts are scaled to ``size`` words, so that two models of corpora of
-    different sizes find an unseen word equally surprising.
+    The counts are thinned to about ``size`` words, each occurrence alike. So
+    two models of corpora of different sizes cover rare words equally well.
     """
 
     def __init__(self, words: np.ndarray, pairs: np.ndarray, size: float):
-        self.scale = size / max(1.0, float(words.sum()))
-        self.words, self.pairs = words.astype(np.float32), pairs.astype(np.float32)
+        share = min(1.0, size / max(1.0, float(words.sum())))
+        rng = np.random.default_rng(5)
+        self.counts = [np.maximum(c, 1).astype(np.float32) for c in (words, pairs)]
+        self.thinned = [rng.binomial(c.astype(np.int64), share).astype(np.float32) for c in (words, pairs)]
         self.size = size
 
     def loss(self, word: np.ndarray, pair: np.ndarray, counted: bool) -> float:
         """Mean negative log-probability of a text's words, in nats; a text that was counted is taken out again first."""
-        words, pairs = self.words[word], self.pairs[pair]
-        if counted:
-            words, pairs = words - _own(word), pairs - _own(pair)
-        words, pairs = words * self.scale, pairs * self.scale
+        words, pairs = (t[g] * np.maximum(0, 1 - _own(g) / n[g]) if counted else t[g]
+                        for t, n, g in zip(self.thinned, self.counts, (word, pair)))
         alone = (words + 1) / (self.size + BUCKETS)
         first = np.maximum(np.concatenate([np.zeros(1, np.float32), words[:-1]]), pairs)
         after = (pairs + PRIOR * alone) / (first + PRIOR)
