@@ -23,15 +23,17 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_batches(df: DataFrame, rows: int = 500) -> None:
-    """Hand Python workers at most ``rows`` rows at once in this session.
+def small_batches(df: DataFrame, rows: int = 500, size: int = 32 << 20) -> None:
+    """Hand Python workers at most ``rows`` rows, or about ``size`` bytes, at once in this session.
 
     Spark's default of 10,000 suits narrow rows. With whole texts it takes
     hundreds of MB in each worker, and as much again in the executor.
     """
-    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(conf.get(name)) <= rows:
-        conf.set(name, rows)
+    conf = df.sparkSession.conf
+    for name, most in (("maxRecordsPerBatch", rows), ("maxBytesPerBatch", size)):
+        name = f"spark.sql.execution.arrow.{name}"
+        if not conf.get(name).isdigit() or not 0 < int(conf.get(name)) <= most:
+            conf.set(name, most)
 
 
 def in_fold(doc_id: str, folds: int, fold: int) -> F.Column:
