@@ -136,6 +136,18 @@ def test_a_query_prunes_only_its_own_old_snapshots(spark, raw, tmp_path):
     assert names[1].startswith("snapshot-000000000002-")
 
 
+def test_running_counts_refuse_the_sink_of_another_checkpoint(spark, raw, tmp_path):
+    src, sink = str(tmp_path / "src"), str(tmp_path / "sink")
+    _deliver(raw, src, 0)
+    counts = text.word_count(_stream(spark, src, raw.schema))
+    start_running_counts(counts, sink, str(tmp_path / "ck")).awaitTermination()
+    start_running_counts(counts, str(tmp_path / "other-sink"), str(tmp_path / "other-ck")).awaitTermination()
+    for checkpoint in ("new-ck", "other-ck"):
+        with pytest.raises(FileExistsError):
+            start_running_counts(counts, sink, str(tmp_path / checkpoint))
+    start_running_counts(counts, sink, str(tmp_path / "ck")).awaitTermination()
+
+
 def test_keyed_load_refuses_a_new_checkpoint_on_a_loaded_collection(spark, raw, tmp_path):
     src, target = str(tmp_path / "src"), str(tmp_path / "docs")
     _deliver(raw, src, 0)
