@@ -1,9 +1,13 @@
 """Cross-entropy difference of documents under two n-gram language models.
 
-A target model is counted over the documents of the wanted kind, a background
-model over all documents. Both use one vocabulary: hash buckets for words and
-for word pairs. A document's score is its mean loss a word under the target
+A background model is counted over all documents, a target model over those of
+the wanted kind. A document's score is its mean loss a word under the target
 model minus that under the background model, so low scores look like the target.
+
+Both models keep the full count of every word and word pair. No machine holds
+all of them: documents are packed into blocks, and each block sends its counts
+to the tasks that sum one range of n-gram hashes each. These send the totals
+back to the blocks that asked, in the order asked.
 """
 
 from __future__ import annotations
@@ -12,111 +16,158 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import WHITE_SPACE, small_batches, text_bytes, word_hashes
+from loglens.llm.common import WHITE_SPACE, mix, saved, small_batches, text_bytes, word_hashes
 
-#: Buckets of the shared vocabulary: for words, and as many again for pairs of words.
-BUCKETS = 1 << 18
-PAIR_WEIGHT = 0.6  # of the pair model; the rest goes to the word model
-PRIOR = 20.0       # word-model draws added to each first word's pair counts
+BLOCK_BYTES = 16 << 20  # of text in a block
+RANGE_BYTES = 8 << 20   # of text for each range of hashes
+PAIR_WEIGHT = 0.6       # of the pair model; the rest goes to the word model
+PRIOR = 20.0            # word-model draws added to the pair counts after each word
+UNSEEN = 0.1            # added to each word's count
 
 
 def grams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each word of a text, and of each word with the one before it (0 before the first)."""
-    w = word_hashes(text, WHITE_SPACE)
-    before = np.concatenate([np.zeros(1, np.uint64), w[:-1]]) if len(w) else w
-    shift = np.uint64(64 - BUCKETS.bit_length() + 1)
-    pair = (before * np.uint64(0xD6E8FEB86659FD93) + w) * np.uint64(0x9E3779B97F4A7C15)
-    return (w >> shift).astype(np.int64), (pair >> shift).astype(np.int64)
+    """Hashes of a text's words after a start mark (0), and of each word with the one before it."""
+    w = np.concatenate([np.zeros(1, np.uint64), word_hashes(text, WHITE_SPACE)])
+    return w, mix(w[:-1] * np.uint64(0xD6E8FEB86659FD93) + w[1:])
 
 
-def count_grams(docs: DataFrame, target: str, text: str = "text") -> np.ndarray:
-    """Counts over all rows: [background, target] x [words, pairs] x bucket.
+def _count(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(np.concatenate(found) if found else np.empty(0, np.uint64), return_counts=True)
+
+
+def _pack(*columns: np.ndarray) -> bytes:
+    """Equally long columns of 64-bit numbers, compressed by byte position."""
+    planes = np.stack([c.astype(np.uint64) for c in columns]).view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
-    Each task sends one sum for each bucket it has seen. ``target`` names a
-    boolean column; null counts as false.
-    """
-    small_batches(docs)
+
+def _unpack(data: bytes, columns: int, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, columns * n * 8, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(columns, 8, n).transpose(0, 2, 1)).view(np.uint64)[:, :, 0]
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
+    """``docs`` (with columns ``text`` and ``target``) as rows of many documents, with their sizes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 2 * BUCKETS), np.int64)
+        held, size, block = [], 0, TaskContext.get().partitionId() << 32
+
+        def packed() -> pa.RecordBatch:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                for batch in held:
+                    out.write_batch(batch)
+            words = np.zeros(2, np.int64)
+            for batch in held:
+                for t, is_target in zip(text_bytes(batch, "text"), batch.column("target").to_pylist()):
+                    gap = np.concatenate([[True], WHITE_SPACE[np.frombuffer(t, np.uint8)]])
+                    words += np.count_nonzero(gap[:-1] & ~gap[1:]) * np.array([1, is_target])
+            return pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "size": pa.array([size], pa.int64()), "n": words[:1], "n_target": words[1:],
+                                               "docs": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
         for batch in batches:
-            texts, wanted = text_bytes(batch, "text"), batch.column("target").to_pylist()
-            for start in range(0, len(texts), 500):
-                for kind in (0, 1):
-                    found = [grams(t) for t, is_target in zip(texts[start:start + 500], wanted[start:start + 500]) if is_target or not kind]
-                    for k in (0, 1):
-                        if found:
-                            total[kind, k * BUCKETS:(k + 1) * BUCKETS] += np.bincount(np.concatenate([f[k] for f in found]), minlength=BUCKETS)
-        used = np.flatnonzero(total[0])
-        for part in np.array_split(used, len(used) // 50_000 + 1):
-            yield pa.RecordBatch.from_pydict({"bucket": pa.array(part, pa.int32()), "n": total[0][part], "n_target": total[1][part]})
-
-    rows = (docs.select(F.col(text).alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
-            .mapInArrow(run, "bucket int, n long, n_target long")
-            .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow())
-    counts = np.zeros((2, 2 * BUCKETS))
-    counts[:, rows["bucket"].to_numpy()] = rows["n"].to_numpy(), rows["n_target"].to_numpy()
-    return counts.reshape(2, 2, BUCKETS)
-
-
-def _own(bucket: np.ndarray) -> np.ndarray:
-    """How often each of a text's buckets occurs in the text."""
-    _, at, n = np.unique(bucket, return_inverse=True, return_counts=True)
-    return n[at].astype(np.float32)
-
-
-class NgramModel:
-    """A word-pair model that falls back on single words, over bucket counts.
-
-    The counts are thinned to about ``size`` words, each occurrence alike. So
-    two models of corpora of different sizes cover rare words equally well.
-    """
+            held.append(batch)
+            size += batch.nbytes
+            if size >= BLOCK_BYTES:
+                yield packed()
+                held, size, block = [], 0, block + 1
+        if held:
+            yield packed()
 
-    def __init__(self, words: np.ndarray, pairs: np.ndarray, size: float):
-        share = min(1.0, size / max(1.0, float(words.sum())))
-        rng = np.random.default_rng(5)
-        self.counts = [np.maximum(c, 1).astype(np.float32) for c in (words, pairs)]
-        self.thinned = [rng.binomial(c.astype(np.int64), share).astype(np.float32) for c in (words, pairs)]
-        self.size = size
+    return docs.mapInArrow(run, "block long, size long, n long, n_target long, docs binary")
 
-    def loss(self, word: np.ndarray, pair: np.ndarray, counted: bool) -> float:
-        """Mean negative log-probability of a text's words, in nats; a text that was counted is taken out again first."""
-        words, pairs = (t[g] * np.maximum(0, 1 - _own(g) / n[g]) if counted else t[g]
-                        for t, n, g in zip(self.thinned, self.counts, (word, pair)))
-        alone = (words + 1) / (self.size + BUCKETS)
-        first = np.maximum(np.concatenate([np.zeros(1, np.float32), words[:-1]]), pairs)
-        after = (pairs + PRIOR * alone) / (first + PRIOR)
-        return float(-np.log(PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone).mean())
 
+def _documents(packed: pa.Scalar) -> tuple[pa.Table, list[tuple[np.ndarray, np.ndarray]], list[bool]]:
+    docs = pa.ipc.open_stream(packed.as_buffer()).read_all()
+    return docs, [grams(t) for batch in docs.to_batches() for t in text_bytes(batch, "text")], docs["target"].to_pylist()
 
-def score(docs: DataFrame, counts: np.ndarray, target: str, text: str = "text") -> DataFrame:
+
+def _totals(blocks: DataFrame, ranges: int) -> DataFrame:
+    """``block, part, size, counts``: for each block and range of hashes, the totals over all blocks of the block's n-grams."""
+    bounds = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, packed in zip(batch.column("block"), batch.column("docs")):
+                _, found, wanted = _documents(packed)
+                gram, n = _count([g for f in found for g in f])
+                gram_target, some = _count([g for f, is_target in zip(found, wanted) if is_target for g in f])
+                n_target = np.zeros_like(n)
+                n_target[np.searchsorted(gram, gram_target)] = some
+                cuts = [0, *np.searchsorted(gram, bounds), len(gram)]
+                for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+                    if a < b:
+                        steps = np.diff(gram[a:b], prepend=np.uint64(0))
+                        yield pa.RecordBatch.from_pydict({
+                            "block": pa.array([block.as_py()], pa.int64()), "part": pa.array([part], pa.int64()), "size": pa.array([b - a], pa.int64()),
+                            "counts": pa.array([_pack(steps, n[a:b], n_target[a:b])], pa.binary())})
+
+    def add_up(group: pa.Table) -> pa.Table:
+        sizes = group["size"].to_pylist()
+        asked = [_unpack(c, 3, n) for c, n in zip(group["counts"].to_pylist(), sizes)]
+        _, at = np.unique(np.concatenate([np.cumsum(a[0], dtype=np.uint64) for a in asked]), return_inverse=True)
+        sums = [np.bincount(at, np.concatenate([a[k] for a in asked]))[at] for k in (1, 2)]
+        cuts = np.cumsum(sizes)[:-1]
+        answers = [_pack(n, n_target) for n, n_target in zip(*(np.split(s, cuts) for s in sums))]
+        return group.set_column(group.column_names.index("counts"), "counts", pa.array(answers, pa.binary()))
+
+    schema = "block long, part long, size long, counts binary"
+    return blocks.select("block", "docs").mapInArrow(ask, schema).groupBy("part").applyInArrow(add_up, schema)
+
+
+def _own(gram: np.ndarray) -> np.ndarray:
+    """How often each of a text's n-grams occurs in the text."""
+    _, at, n = np.unique(gram, return_inverse=True, return_counts=True)
+    return n[at]
+
+
+def losses(words: np.ndarray, pairs: np.ndarray, size: np.ndarray) -> tuple[float, float]:
+    """Mean negative log-probability of a text's words, in nats, under the target and the background model.
+
+    ``words`` and ``pairs`` hold the counts of each n-gram of the text over all
+    documents (first row) and over the target's (second row), ``size`` the
+    number of words of both.
+    """
+    out = []
+    for word, pair, n in zip(words, pairs, size):
+        alone = (word[1:] + UNSEEN) / (max(1, n) * (1 + UNSEEN))  # there are at most as many different words as words
+        after = (pair + PRIOR * alone) / (word[:-1] + PRIOR)
+        out.append(float(-np.log(PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone).mean()))
+    return out[1], out[0]
+
+
+def score(docs: DataFrame, target: str, text: str = "text") -> DataFrame:
     """``docs`` with ``n_words, target_loss, background_loss, difference`` in place of ``text`` and ``target``.
 
-    ``docs`` and ``target`` are those that were counted; no text is scored with
-    its own words in a model. Null texts and texts without words have no losses
-    (null) and 0 words.
+    ``target`` names a boolean column that marks the documents of the wanted
+    kind; null counts as false. No text is scored with its own words in a model.
+    Null texts and texts without words have no losses (null) and 0 words.
     """
     small_batches(docs)
-    size = max(1.0, float(counts[1, 0].sum()))
-    shared = docs.sparkSession.sparkContext.broadcast((NgramModel(*counts[1], size), NgramModel(*counts[0], size)))
     added = {"n_words": pa.int64(), "target_loss": pa.float64(), "background_loss": pa.float64(), "difference": pa.float64()}
     kept = [c for c in docs.columns if c not in (text, target, *added)]
-    columns = [F.col(f"`{c}`") for c in kept]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, background = shared.value
-        for batch in batches:
-            rows = []
-            for t, is_target in zip(text_bytes(batch, text), batch.column(target).to_pylist()):
-                word, pair = grams(t)
-                a, b = (wanted.loss(word, pair, bool(is_target)), background.loss(word, pair, True)) if len(word) else (None, None)
-                rows.append((len(word), a, b, a - b if len(word) else None))
-            found = zip(*rows) if rows else ((),) * 4
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), *(pa.array(v, kind) for v, kind in zip(found, added.values()))], [*kept, *added])
-
-    schema = docs.select(*columns, F.lit(0).cast("long").alias("n_words"), *(F.lit(None).cast("double").alias(c) for c in list(added)[1:])).schema
-    return docs.select(*columns, F.col(f"`{text}`"), F.col(f"`{target}`")).mapInArrow(run, schema)
+    columns = [F.col(f"`{c}`").alias(f"kept_{k}") for k, c in enumerate(kept)]
+    blocks = saved(_blocks(docs.select(*columns, F.col(f"`{text}`").alias("text"), F.coalesce(F.col(f"`{target}`"), F.lit(False)).alias("target"))), "text-blocks")
+    size, *n_words = blocks.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("size", "n", "n_target"))).first()
+    n_words = np.array(n_words)
+
+    def run(block: pa.Table, totals: pa.Table) -> pa.Table:
+        held, found, wanted = _documents(block["docs"][0])
+        totals = totals.sort_by("part")
+        counts = np.concatenate([_unpack(c, 2, n) for c, n in zip(totals["counts"].to_pylist(), totals["size"].to_pylist())], 1).astype(np.float64)
+        gram, _ = _count([g for f in found for g in f])
+        rows = []
+        for f, is_target in zip(found, wanted):
+            counted, n = np.array([1, is_target]), len(f[1])
+            others = (counts[:, np.searchsorted(gram, g)] - counted[:, None] * _own(g) for g in f)
+            a, b = losses(*others, n_words - counted * n) if n else (None, None)
+            rows.append((n, a, b, a - b if n else None))
+        return pa.table([*(held[f"kept_{k}"] for k in range(len(kept))), *(pa.array(v, kind) for v, kind in zip(zip(*rows), added.values()))], [*kept, *added])
+
+    schema = docs.select(*(F.col(f"`{c}`") for c in kept), F.lit(0).cast("long").alias("n_words"), *(F.lit(None).cast("double").alias(c) for c in list(added)[1:])).schema
+    totals = _totals(blocks, size // RANGE_BYTES + 1)
+    return blocks.select("block", "docs").groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(run, schema)

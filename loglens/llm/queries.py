@@ -78,4 +78,4 @@ def document_cross_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = _table(spark, tables_dir, "labels").where((F.col("quality") == 1) & ~in_fold("doc_id", 5, 0))
     # Labels grow with the documents: the same join at every size, never a broadcast.
     marked = docs.join(good.select("doc_id", F.lit(True).alias("good")).distinct().hint("merge"), "doc_id", "left")
-    return lm_score.score(marked, lm_score.count_grams(marked, "good"), "good")
+    return lm_score.score(marked, "good")

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -133,11 +134,29 @@ def test_urls_by_rule_and_by_links(spark):
 def test_target_like_texts_score_lower(spark):
     rows = [(i, " ".join(random.Random(i).choices(WORDS[:20] if i % 2 else WORDS[20:], k=60)), i % 2 == 1 and i < 150) for i in range(200)] + [(900, None, None), (901, " ", True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, wanted boolean")
-    got = {r.doc_id: r.difference for r in lm_score.score(docs, lm_score.count_grams(docs, "wanted"), "wanted").collect()}
+    got = {r.doc_id: r.difference for r in lm_score.score(docs, "wanted").collect()}
     assert got[900] is None and got[901] is None
     assert max(got[i] for i in range(151, 200, 2)) < min(got[i] for i in range(150, 200, 2))
 
 
+def test_losses_match_full_counts(spark, monkeypatch):
+    monkeypatch.setattr(lm_score, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(lm_score, "RANGE_BYTES", 5000)
+    texts = {i: _prose(i, 30).split() + [f"rare{i // 2}"] * 2 for i in range(120)}
+    wanted = {i for i in texts if i % 7 == 0}
+    docs = spark.createDataFrame([(i, " ".join(w), i in wanted) for i, w in texts.items()], "doc_id long, text string, wanted boolean")
+    got = {r.doc_id: (r.n_words, r.target_loss, r.background_loss) for r in lm_score.score(docs.repartition(3), "wanted").collect()}
+    assert len(got) == len(texts)
+    for i in (0, 1, 2, 7, 119):
+        counts = []
+        for ids in (texts, wanted):
+            others = [["", *texts[k]] for k in ids if k != i]
+            counts.append((Counter(w for t in others for w in t), Counter(p for t in others for p in itertools.pairwise(t)), sum(len(t) - 1 for t in others)))
+        own = ["", *texts[i]]
+        words, pairs = (np.array([[c[k][g] for g in found] for c in counts]) for k, found in enumerate((own, list(itertools.pairwise(own)))))
+        assert got[i] == pytest.approx((32, *lm_score.losses(words, pairs, np.array([c[2] for c in counts]))))
+
+
 def test_speakers_do_not_depend_on_the_block_size(spark, monkeypatch):
     draw = random.Random(5)
     lines = [(c, k, ("user", "assistant")[k % 2], ("User: " if k % 2 == 0 and draw.random() < 0.4 else "") + _prose(c * 99 + k, 60 if k % 2 else 6)) for c in (1, 2) for k in range(70)]
