@@ -25,8 +25,9 @@ from loglens.llm.common import WHITE_SPACE, mix, saved, small_batches, text_byte
 BLOCK_BYTES = 16 << 20  # of text in a block
 RANGE_BYTES = 8 << 20   # of text for each range of hashes
 PAIR_WEIGHT = 0.6       # of the pair model; the rest goes to the word model
-PRIOR = 20.0            # word-model draws added to the pair counts after each word
+PRIOR = 20.0            # draws from the model fallen back on, added to the pair counts after each word
 UNSEEN = 0.1            # added to each word's count
+TARGET_WEIGHT = 0.5     # of the target's own word frequencies; the rest goes to the background's
 
 
 def grams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -130,14 +131,18 @@ def losses(words: np.ndarray, pairs: np.ndarray, size: np.ndarray) -> tuple[floa
 
     ``words`` and ``pairs`` hold the counts of each n-gram of the text over all
     documents (first row) and over the target's (second row), ``size`` the
-    number of words of both.
+    number of words of both. The target model falls back on the background
+    model. So where the target is too small to tell, the two agree.
     """
-    out = []
-    for word, pair, n in zip(words, pairs, size):
-        alone = (word[1:] + UNSEEN) / (max(1, n) * (1 + UNSEEN))  # there are at most as many different words as words
-        after = (pair + PRIOR * alone) / (word[:-1] + PRIOR)
-        out.append(float(-np.log(PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone).mean()))
-    return out[1], out[0]
+    before, (word, word_target) = words[:, :-1], words[:, 1:]
+    alone = (word + UNSEEN) / (max(1, size[0]) * (1 + UNSEEN))  # there are at most as many different words as words
+    after = (pairs[0] + PRIOR * alone) / (before[0] + PRIOR)
+    background = PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone
+    if size[1] > 0:
+        alone = TARGET_WEIGHT * word_target / size[1] + (1 - TARGET_WEIGHT) * alone
+    after = (pairs[1] + PRIOR * after) / (before[1] + PRIOR)
+    target = PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone
+    return float(-np.log(target).mean()), float(-np.log(background).mean())
 
 
 def score(docs: DataFrame, target: str, text: str = "text") -> DataFrame:

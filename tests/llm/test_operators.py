@@ -157,6 +157,14 @@ def test_losses_match_full_counts(spark, monkeypatch):
         assert got[i] == pytest.approx((32, *lm_score.losses(words, pairs, np.array([c[2] for c in counts]))))
 
 
+def test_background_fills_in_for_a_small_target():
+    words, pairs = np.array([[50, 8, 900, 3], [0, 0, 0, 0]]), np.array([[2, 7, 1], [0, 0, 0]])
+    target, background = lm_score.losses(words, pairs, np.array([100_000, 0]))
+    assert target == background
+    target, background = lm_score.losses(words, pairs, np.array([100_000, 10]))
+    assert 0 < target - background < np.log(2)
+
+
 def test_speakers_do_not_depend_on_the_block_size(spark, monkeypatch):
     draw = random.Random(5)
     lines = [(c, k, ("user", "assistant")[k % 2], ("User: " if k % 2 == 0 and draw.random() < 0.4 else "") + _prose(c * 99 + k, 60 if k % 2 else 6)) for c in (1, 2) for k in range(70)]
