@@ -28,7 +28,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold the article.
 ASIDE = frozenset("head nav footer aside form button select dialog menu object audio video canvas".split())
-#: Words in a class, id or role that mark page furniture.
+#: Words for page furniture. A class, id or role marks it if it has no other words: "cookie-notice", but not "has-sidebar".
 FURNITURE = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo cookie
 cookies consent dialog disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted
 related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
@@ -43,7 +43,7 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
     names = (next(filter(None, m), "") for m in _ATTRIBUTE.findall(attributes))
-    return any(word in FURNITURE for name in names for word in re.split(r"[^a-z]+", name.lower()))
+    return any(FURNITURE.issuperset(filter(None, re.split(r"[^a-z]+", word))) for name in names for word in name.lower().split() if re.search("[a-z]", word))
 
 
 class _Page:
@@ -51,7 +51,7 @@ class _Page:
 
     def __init__(self, source: str):
         self.parent, self.tag, self.last = [-1], [""], [0]
-        self.aside, self.link, self.main = [False], [False], [False]
+        self.furniture, self.link, self.main = [False], [False], [False]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self.block = 0
         stack, at = [0], 0
@@ -63,9 +63,17 @@ class _Page:
         self._text(stack[-1], source[at:])
         for i in range(len(self.parent) - 1, 0, -1):
             self.last[self.parent[i]] = max(self.last[self.parent[i]], self.last[i])
+        # Furniture is left out, unless it is a frame around the article.
+        self.aside, holds_main = [False] * len(self.parent), self.main.copy()
+        for i in range(len(self.parent) - 1, 0, -1):
+            holds_main[self.parent[i]] |= holds_main[i]
+        for i in range(1, len(self.parent)):
+            up = self.parent[i]
+            self.aside[i] = self.aside[up] or self.furniture[i] and (self.main[up] or not holds_main[i])
+        self.texts = [t for t in self.texts if not self.aside[t[0]]]
 
     def _text(self, element: int, raw: str) -> None:
-        if raw and not self.aside[element]:
+        if raw:
             self.texts.append((element, self.block, html.unescape(raw)))
 
     def _element(self, stack: list[int], tag: str, ends: bool, attributes: str) -> None:
@@ -85,7 +93,7 @@ class _Page:
         self.tag.append(tag)
         self.last.append(len(self.tag) - 1)
         self.main.append(self.main[top] or tag in ("article", "main"))
-        self.aside.append(self.aside[top] or _is_furniture(tag, attributes, self.main[top]))
+        self.furniture.append(_is_furniture(tag, attributes, self.main[top]))
         self.link.append(self.link[top] or tag == "a")
         if tag not in VOID and not attributes.endswith("/"):
             stack.append(len(self.tag) - 1)

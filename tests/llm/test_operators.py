@@ -116,6 +116,8 @@ def test_quality_learns_from_other_folds_only(spark):
     ("", ""), ("plain  text", "plain text"), ("<p>a<script>var x='</p>'", "a"),
     ("<body><nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>One <b>t</b>wo<br>three<p>Four</article><div class='comments'><p>Nice!</div><footer>f</footer>", "A & B\nOne two three\nFour"),
     ("<body><div><section><h2>First</h2><p>Some words here</p></section><section><p>Other longer words here</p></section></div><div id=cookie-notice>Accept</div></body>", "First\nSome words here\nOther longer words here"),
+    ("<body><div class='content-sidebar-wrap'><p>One two three</p></div><div class='sidebar'><p>Aside</p></div></body>", "One two three"),
+    ("<body><form><div class='sidebar'><main><p>One two three</p><div class='comments'><article>Nice!</article></div></main></div></form></body>", "One two three"),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text
