@@ -3,7 +3,8 @@
 A page becomes a tree of elements. An element's density is its characters per
 tag, lowered by the share of them that lies in links. The element whose
 children's densities have the largest sum holds the article. It grows to its
-parent while the parent's other parts are as dense as the page's body.
+parent while the parent's other parts are as dense as the page's body. From
+there up to the body, single blocks with enough text of their own join it.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ ASIDE = frozenset("head nav footer aside form button select dialog menu object a
 FURNITURE = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo cookie
 cookies consent dialog disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted
 related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: A block joins the article if it is as dense as the body, or has this share of the main block's density:
+#: on a page without links even equal blocks are less dense than the body around them.
+LEAST_DENSITY = 0.25
 #: A start tag on the left ends an open element on the right.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _LISTS = frozenset(("ul", "ol", "dl", "table", "body"))
@@ -127,30 +132,39 @@ class _Page:
             out.append(c / t * max(0.0, math.log(max(1, c) / max(1, lc) * t / max(1, lt))) / math.log(base + 1) if c else 0.0)
         return out
 
-    def main_element(self) -> int:
+    def main_elements(self) -> list[int]:
+        """The elements that make up the article; none lies in another."""
         density = self.densities()
         sums = [0.0] * len(density)
+        children: list[list[int]] = [[] for _ in density]
         for i in range(1, len(density)):
             if not self.aside[i]:
                 sums[self.parent[i]] += density[i]
+                children[self.parent[i]].append(i)
         best = max(range(len(sums)), key=lambda i: (sums[i], -i))
         body = self.tag.index("body") if "body" in self.tag else 0
-        while (up := self.parent[best]) > body:
-            beside = [density[i] for i in range(up + 1, self.last[up] + 1)
-                      if self.parent[i] == up and i != best and density[i] > 0 and not self.aside[i]]
-            if not self.main[up] and beside and sum(beside) / len(beside) < density[body]:
-                break
+        found, least = [best], min(density[body], LEAST_DENSITY * density[best])
+        while best > body:
+            up = self.parent[best]
+            beside = [i for i in children[up] if i != best and density[i] > 0]
+            if self.main[up] or up > body and (not beside or sum(density[i] for i in beside) / len(beside) >= density[body]) and len(found) == 1:
+                found = [up]
+            else:  # an article in several blocks: those with text like the body's, and their headings
+                found += [i for i in beside if not self.furniture[i] and (
+                    self.main[i] if self.main[best] else density[i] >= least or self.tag[i] in HEADINGS)]
             best = up
-        return best
+        return found
 
 
 def main_text(source: str) -> str:
     """The article of an HTML page: its blocks of text, each on one line."""
     page = _Page(source)
-    top = page.main_element()
+    inside = bytearray(len(page.tag))
+    for top in page.main_elements():
+        inside[top:page.last[top] + 1] = b"\1" * (page.last[top] + 1 - top)
     blocks: dict[int, list[str]] = {}
     for element, block, text in page.texts:
-        if top <= element <= page.last[top]:
+        if inside[element]:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(filter(None, lines))

@@ -123,6 +123,16 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("tag", ["div", "article"])
+@pytest.mark.parametrize("frame", ["{}", "<div id=page>{}</div>"])
+def test_article_in_several_blocks(tag, frame):
+    parts = [[_prose(10 * k + i, size) for i in range(4)] for k, size in enumerate((80, 80, 30))]
+    blocks = "".join(f"<{tag}>" + "".join(f"<p>{t}</p>" for t in part) + f"</{tag}>" for part in parts)
+    assert html_text.main_text(f"<html><body>{frame.format(blocks)}</body></html>") == "\n".join(t for part in parts for t in part)
+    links = "<div>" + "<a href=/x>More to read</a> " * 9 + "</div><div>All rights reserved</div>"
+    assert html_text.main_text(f"<html><body>{frame.format(blocks)}{links}</body></html>") == "\n".join(t for part in parts for t in part)
+
+
 def test_urls_by_rule_and_by_links(spark):
     pages = spark.createDataFrame([(1, "http://A.good.org/x?q"), (2, "https://bad.net/y"), (3, "http://friend.com/"), (4, "http://shady.com/p#f"), (5, None), (6, "no url")], "page_id long, url string")
     links = spark.createDataFrame([("http://a.good.org/x", "http://friend.com/"), ("http://shady.com/p", "http://bad.net/")], "source string, target string")
