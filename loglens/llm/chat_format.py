@@ -26,6 +26,7 @@ ROLES = ("system", "user", "assistant")
 MARKERS = {"system": "system|instruction|context", "user": "user|human|customer|question|you|q", "assistant": "assistant|ai|bot|agent|answer|model|a"}
 _MARKER = r"(?i)^\s*(?:[#>*\[<|]+\s*)?(?:%s)\s*(?:[\]>|*]+\s*:?|:)\s*"
 BLOCK_LINES = 1024
+SHARE_LINES = 100_000  # handed to a Python worker at once, about
 _START = len(ROLES)  # the state before a transcript's first line
 
 
@@ -50,16 +51,35 @@ class SpeakerModel:
     seen: np.ndarray   # log-chance of each observation for each role
 
 
+def numbered(lines: DataFrame, conv_id: str, turn: str, text: str, *more: str) -> DataFrame:
+    """``conv, turn, text, at`` and ``more``: every distinct line with its place in its transcript, from 0.
+
+    Lines are in order of turn, those of one turn in order of their text, and
+    lines without a turn come last. All machines share in sorting a transcript.
+    """
+    order = ["conv", F.col("turn").asc_nulls_last(), "text", *more]
+    said = (lines.where(F.col(conv_id).isNotNull())
+            .select(F.col(conv_id).alias("conv"), F.col(turn).alias("turn"), F.coalesce(text, F.lit("")).alias("text"), *more).distinct())
+    said = saved(said.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("id", F.monotonically_increasing_id()), "lines")
+    said = said.withColumn("part", F.shiftright("id", 33))
+    parts = sorted(map(tuple, said.groupBy("part").count().collect()))  # one row for each sorted part
+    before = np.cumsum([0, *(n for _, n in parts)]).tolist()
+    offsets = said.sparkSession.createDataFrame([(part, n) for (part, _), n in zip(parts, before)], "part long, offset long")
+    said = said.join(F.broadcast(offsets), "part").withColumn("at", F.col("offset") + F.col("id").bitwiseAND((1 << 33) - 1))
+    first = said.groupBy("conv").agg(F.min("at").alias("first"))
+    return said.join(first, "conv").select("conv", "turn", "text", (F.col("at") - F.col("first")).alias("at"), *more)
+
+
 def train(lines: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> SpeakerModel:
-    """Count steps and observations over all lines with a known role. Lines follow each other if their turns do."""
-    known = lines.where(F.col(role).isin(*ROLES)).select(
-        F.col(conv_id).alias("conv"), F.col(turn).alias("turn"), F.col(role).alias("role"), observation(F.col(text)).alias("seen"))
+    """Count steps and observations over all lines with a known role."""
+    known = numbered(lines.withColumn("role", F.col(role)), conv_id, turn, text, "role").where(F.col("role").isin(*ROLES)).select(
+        "conv", "at", "role", observation(F.col("text")).alias("seen"))
     number = {r: k for k, r in enumerate(ROLES)}
     seen, steps = np.ones((len(ROLES), OBSERVATIONS)), np.ones((len(ROLES) + 1, len(ROLES)))
     for r in known.groupBy("role", "seen").count().collect():  # at most roles x observations rows
         seen[number[r["role"]], r["seen"]] += r["count"]
-    before = known.select("conv", (F.col("turn") + 1).alias("turn"), F.col("role").alias("before"))
-    for r in known.join(before, ["conv", "turn"], "left").groupBy("before", "role").count().collect():
+    before = known.select("conv", (F.col("at") + 1).alias("at"), F.col("role").alias("before"))
+    for r in known.join(before, ["conv", "at"], "left").groupBy("before", "role").count().collect():
         steps[number.get(r["before"], _START), number[r["role"]]] += r["count"]
     return SpeakerModel(np.log(steps / steps.sum(1, keepdims=True)), np.log(seen / seen.sum(1, keepdims=True)))
 
@@ -86,45 +106,48 @@ def _product(tables: np.ndarray) -> np.ndarray:
     return total
 
 
-def _per_block(df: DataFrame, work: Callable[[np.ndarray, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``work`` to the score tables of each ``conv, up`` group in order."""
+def _per_block(df: DataFrame, shares: int, work: Callable[[np.ndarray, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to the score tables of each ``conv, up`` group in order; a Python worker gets many groups at once."""
 
-    def run(group: pa.Table) -> pa.Table:
-        group = group.sort_by("at")
-        return work(group["scores"].combine_chunks().flatten().to_numpy().reshape(-1, len(ROLES) + 1, len(ROLES)), group)
+    def run(share: pa.Table) -> pa.Table:
+        share = share.sort_by([(c, "ascending") for c in ("conv", "up", "at")]).combine_chunks()
+        scores = share["scores"].combine_chunks().flatten().to_numpy().reshape(-1, len(ROLES) + 1, len(ROLES))
+        conv, up = share["conv"].combine_chunks().dictionary_encode().indices.to_numpy(), share["up"].to_numpy()
+        cuts = [0, *np.flatnonzero((np.diff(conv) != 0) | (np.diff(up) != 0)) + 1, len(up)]
+        return pa.concat_tables(work(scores[a:b], share.slice(a, b - a)) for a, b in zip(cuts[:-1], cuts[1:])).combine_chunks()
 
-    return df.groupBy("conv", "up").applyInArrow(run, schema)
+    return df.groupBy(F.pmod(F.xxhash64("conv", "up"), F.lit(shares)).alias("share")).applyInArrow(run, schema)
 
 
 def recover_roles(lines: DataFrame, model: SpeakerModel, conv_id: str = "conv_id", turn: str = "turn", text: str = "text") -> DataFrame:
-    """``conv_id, turn, role, starts_turn, rendered`` for every line of ``lines``.
+    """``conv_id, turn, role, starts_turn, rendered, line`` for every line of ``lines``.
 
     ``role`` is the line's speaker on the likeliest path through its
     transcript. ``rendered`` is the line without its marker, after a
     ``<|role|>`` header where a turn starts: at a transcript's first line, at a
     change of speaker and at a marker. A transcript's lines in order of
-    ``turn`` are its canonical form. Null texts count as empty lines. Repeated
-    lines count once; lines without a transcript id or turn are left out.
+    ``line`` are its canonical form. Null texts count as empty lines. Equal
+    lines of one turn count once, different ones all stay, in order of their
+    text. Lines without a turn end the transcript; those without a transcript
+    id are left out.
     """
-    kinds = {c: lines.schema[c].dataType.simpleString() for c in (conv_id, turn)}
-    said = saved(lines.where(F.col(conv_id).isNotNull() & F.col(turn).isNotNull())
-                 .select(F.col(conv_id).alias("conv"), F.col(turn).alias("at"), F.coalesce(text, F.lit("")).alias("text"))
-                 .distinct().groupBy("conv", "at").agg(F.min("text").alias("text")), "lines")
+    kind = lines.schema[conv_id].dataType.simpleString()
+    said = saved(numbered(lines, conv_id, turn, text), "numbered-lines")
+    shares = said.count() // SHARE_LINES + said.sparkSession.sparkContext.defaultParallelism
     # A line's table: every step to a role, with that role's chance of the line.
     tables = said.sparkSession.createDataFrame(
         [(k, [float(x) for x in (model.steps + model.seen[:, k]).ravel()]) for k in range(OBSERVATIONS)], "seen int, scores array<double>")
     level = (said.withColumn("seen", observation(F.col("text"))).join(F.broadcast(tables), "seen")
-             .select("conv", F.col("at").cast("long").alias("at"), "scores"))
+             .select("conv", "at", "scores"))
     up = F.floor(F.col("at") / BLOCK_LINES)
     levels = []
     while True:
         levels.append(saved(level.withColumn("up", up), "score-tables"))
-        ends = levels[-1].agg(F.min("up"), F.max("up")).first()
-        if ends[0] == ends[1] or ends[0] is None or (ends[0], ends[1]) == (-1, 0):
+        if not levels[-1].agg(F.max("up")).first()[0]:
             break
-        level = _per_block(levels[-1], lambda t, g: pa.table({
+        level = _per_block(levels[-1], shares, lambda t, g: pa.table({
             "conv": g["conv"][:1], "at": g["up"][:1], "scores": pa.array([_product(t).ravel()], pa.list_(pa.float64()))}),
-            f"conv {kinds[conv_id]}, at long, scores array<double>")
+            f"conv {kind}, at long, scores array<double>")
 
     def best(t: np.ndarray, g: pa.Table) -> pa.Table:
         bounds = g.column_names
@@ -132,14 +155,15 @@ def recover_roles(lines: DataFrame, model: SpeakerModel, conv_id: str = "conv_id
         states = _path(t, start, g["end"][0].as_py() if "end" in bounds else None)
         return pa.table({"conv": g["conv"], "up": g["at"], "start": pa.array([start, *states[:-1]], pa.int32()), "end": pa.array(states, pa.int32())})
 
-    schema = f"conv {kinds[conv_id]}, up long, start int, end int"
-    path = _per_block(levels.pop().withColumn("up", F.lit(0).cast("long")), best, schema)
+    schema = f"conv {kind}, up long, start int, end int"
+    path = _per_block(levels.pop().withColumn("up", F.lit(0).cast("long")), shares, best, schema)
     while levels:
-        path = _per_block(levels.pop().join(path, ["conv", "up"]), best, schema)
+        path = _per_block(levels.pop().join(path, ["conv", "up"]), shares, best, schema)
 
     names = F.array(*map(F.lit, ROLES))
     marked = F.col("text").rlike(_MARKER % "|".join(MARKERS.values()))
     return (said.join(path.withColumnRenamed("up", "at"), ["conv", "at"])
             .withColumn("role", F.get(names, F.col("end"))).withColumn("starts_turn", (F.col("start") != F.col("end")) | marked)
-            .select(F.col("conv").alias(conv_id), F.col("at").cast(kinds[turn]).alias(turn), "role", "starts_turn",
-                    F.concat(F.when(F.col("starts_turn"), F.concat(F.lit("<|"), "role", F.lit("|>\n"))).otherwise(""), without_marker(F.col("text"))).alias("rendered")))
+            .select(F.col("conv").alias(conv_id), F.col("turn").alias(turn), "role", "starts_turn",
+                    F.concat(F.when(F.col("starts_turn"), F.concat(F.lit("<|"), "role", F.lit("|>\n"))).otherwise(""), without_marker(F.col("text"))).alias("rendered"),
+                    F.col("at").alias("line")))
