@@ -52,15 +52,16 @@ class SpeakerModel:
 
 
 def numbered(lines: DataFrame, conv_id: str, turn: str, text: str, *more: str) -> DataFrame:
-    """``conv, turn, text, at`` and ``more``: every distinct line with its place in its transcript, from 0.
+    """``conv, turn, text, at`` and ``more``: every line of every distinct row with its place in its transcript, from 0.
 
-    Lines are in order of turn, those of one turn in order of their text, and
-    lines without a turn come last. All machines share in sorting a transcript.
+    Rows are in order of turn, those of one turn in order of their text, and
+    rows without a turn come last. All machines share in sorting a transcript.
     """
     order = ["conv", F.col("turn").asc_nulls_last(), "text", *more]
     said = (lines.where(F.col(conv_id).isNotNull())
             .select(F.col(conv_id).alias("conv"), F.col(turn).alias("turn"), F.coalesce(text, F.lit("")).alias("text"), *more).distinct())
-    said = saved(said.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("id", F.monotonically_increasing_id()), "lines")
+    said = saved(said.repartitionByRange(*order).sortWithinPartitions(*order)
+                 .select("conv", "turn", F.explode(F.split("text", "\r?\n")).alias("text"), *more).withColumn("id", F.monotonically_increasing_id()), "lines")
     said = said.withColumn("part", F.shiftright("id", 33))
     parts = sorted(map(tuple, said.groupBy("part").count().collect()))  # one row for each sorted part
     before = np.cumsum([0, *(n for _, n in parts)]).tolist()
@@ -120,16 +121,16 @@ def _per_block(df: DataFrame, shares: int, work: Callable[[np.ndarray, pa.Table]
 
 
 def recover_roles(lines: DataFrame, model: SpeakerModel, conv_id: str = "conv_id", turn: str = "turn", text: str = "text") -> DataFrame:
-    """``conv_id, turn, role, starts_turn, rendered, line`` for every line of ``lines``.
+    """``conv_id, turn, role, starts_turn, rendered, line`` for every line of the texts in ``lines``.
 
     ``role`` is the line's speaker on the likeliest path through its
     transcript. ``rendered`` is the line without its marker, after a
     ``<|role|>`` header where a turn starts: at a transcript's first line, at a
     change of speaker and at a marker. A transcript's lines in order of
-    ``line`` are its canonical form. Null texts count as empty lines. Equal
-    lines of one turn count once, different ones all stay, in order of their
-    text. Lines without a turn end the transcript; those without a transcript
-    id are left out.
+    ``line`` are its canonical form. ``turn`` only gives the order: each line of
+    a longer text gets its own speaker. Null texts count as empty lines. Equal
+    texts of one turn count once, different ones all stay, in order. Texts
+    without a turn end the transcript; those without a transcript id are left out.
     """
     kind = lines.schema[conv_id].dataType.simpleString()
     said = saved(numbered(lines, conv_id, turn, text), "numbered-lines")

@@ -192,8 +192,8 @@ def test_speakers_do_not_depend_on_the_block_size(spark, monkeypatch):
 
 def test_every_different_line_of_a_transcript_stays(spark):
     # Chat lines made up for this test.
-    rows = [(1, 0, "user", "b?"), (1, 0, "user", None), (1, 0, "user", "b?"), (1, None, "user", "late"), (1, 1, "assistant", "d"), (1, 1, "assistant", "c"), (2, -5, "user", "x")]
+    rows = [(1, 0, "user", "b?"), (1, 0, "user", None), (1, 0, "user", "b?"), (1, None, "user", "late"), (1, 1, "assistant", "d"), (1, 1, "assistant", "c"), (2, -5, "user", "x\r\n\nx")]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     got = chat_format.recover_roles(df, chat_format.train(df)).orderBy("conv_id", "line").collect()
     assert [(r.conv_id, r.line, r.turn, r.rendered.split("\n")[-1]) for r in got] == [
-        (1, 0, 0, ""), (1, 1, 0, "b?"), (1, 2, 1, "c"), (1, 3, 1, "d"), (1, 4, None, "late"), (2, 0, -5, "x")]
+        (1, 0, 0, ""), (1, 1, 0, "b?"), (1, 2, 1, "c"), (1, 3, 1, "d"), (1, 4, None, "late"), (2, 0, -5, "x"), (2, 1, -5, ""), (2, 2, -5, "x")]
