@@ -24,7 +24,7 @@ from loglens.streaming.runner import (latest_snapshot, read_parquet_stream, star
 
 K = LOG_LINE_KEY
 #: Input of one micro-batch; a stop loses at most this much work.
-BATCH_BYTES = "512g"
+BATCH_BYTES = 512 << 30
 
 
 def _table_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
