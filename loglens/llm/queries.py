@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, decontaminate, embedding_dup, html_text, language_id, lm_score, near_dup, quality
+from loglens.llm import bpe, decontaminate, embedding_dup, html_text, language_id, lm_score, merkle, near_dup, packing, quality
 from loglens.llm.common import in_fold
 from loglens.sources.tables import table_path
 
@@ -79,3 +79,28 @@ def document_cross_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Labels grow with the documents: the same join at every size, never a broadcast.
     marked = docs.join(good.select("doc_id", F.lit(True).alias("good")).distinct().hint("merge"), "doc_id", "left")
     return lm_score.score(marked, "good")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A proof of membership for every document, tried on a copy of the table in which one document in five was lower-cased."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    # Both digests come from one pass over the texts; afterwards only digests move.
+    leaves = docs.select("doc_id", "source", merkle.row_digest(*columns).alias("leaf"), F.when(in_fold("doc_id", 5, 0), lower).alias("changed"), "lang", "n_chars")
+    leaves = leaves.select("doc_id", "source", "leaf", F.when(F.col("changed").isNotNull(), merkle.row_digest(*columns[:4], "changed")).alias("changed"))
+    proved = merkle.manifest(leaves, "source", "doc_id", "leaf")
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        merkle.folded(F.coalesce("changed", "leaf"), F.col("proof")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """All documents cut and packed into training sequences of at most 4,096 tokens; token id 2 ends a document.
+
+    ``vocabulary`` is a tokenizer's JSON file; by default ``word_bpe_49k.json``
+    in the folder that TOKENIZER_DIR names.
+    """
+    words = packing.read_vocabulary(spark, vocabulary or f"file://{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    pieces = packing.pack_texts(_table(spark, tables_dir, "documents"), words, end_id=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
