@@ -89,14 +89,14 @@ def _parser() -> argparse.ArgumentParser:
     sp.add_argument("--interval", default="1 minute")
     sp.add_argument("--max-files-per-trigger", type=int, default=None)
     sp.add_argument("--state-partitions", type=int, default=None,
-                    help="state partitions of a new checkpoint (default: one per core)")
+                    help="state partitions of a new checkpoint (default: spark.sql.shuffle.partitions)")
     return p
 
 
 def _stream(spark: SparkSession, args) -> None:
     use_rocksdb_state_store(spark)
     source = read_parquet_stream(spark, args.source, max_files_per_trigger=args.max_files_per_trigger)
-    with state_partitions(spark, args.state_partitions or spark.sparkContext.defaultParallelism):
+    with state_partitions(spark, args.state_partitions):
         if args.kind in RUNNING_COUNTS:
             query = start_running_counts(RUNNING_COUNTS[args.kind](source), args.sink, args.checkpoint,
                                          available_now=args.once, interval=args.interval)

@@ -214,6 +214,10 @@ def unreadable_record(line: Column | str) -> Column:
     return ~has_record(line)
 
 
+#: How the error of a job that a malformed line stops begins; the line follows.
+MALFORMED = "malformed log line: "
+
+
 def guard(malformed: Column, line: Column | str, on_malformed: str) -> Column | None:
     """Filter condition that stops the job on a malformed line when
     ``on_malformed`` is ``"fail"``; None when such lines are just dropped."""
@@ -221,7 +225,7 @@ def guard(malformed: Column, line: Column | str, on_malformed: str) -> Column |
         return None
     if on_malformed != "fail":
         raise ValueError("on_malformed must be 'drop' or 'fail'")
-    error = F.raise_error(F.concat(F.lit("malformed log line: "), _col(line)))
+    error = F.raise_error(F.concat(F.lit(MALFORMED), _col(line)))
     return F.when(malformed, error.cast("boolean")).otherwise(F.lit(True))
 
 
@@ -332,7 +336,11 @@ def request_epoch_seconds(line: Column | str) -> Column:
     are then read by position.
     """
     parts = fields(line, 5)
-    f3, f4 = F.get(parts, 3), F.get(parts, 4)
+    return _utc_seconds(F.get(parts, 3), F.get(parts, 4))
+
+
+def _utc_seconds(f3: Column, f4: Column) -> Column:
+    """The instant of ``[dd/Mon/yyyy:HH:mm:ss`` and ``+hhmm]``; NULL if they are no such time."""
     ok = f3.rlike(_STAMP) & f4.rlike(_ZONE)
 
     def part(start: int, length: int) -> Column:
@@ -345,6 +353,52 @@ def request_epoch_seconds(line: Column | str) -> Column:
     return F.when(ok, F.unix_seconds(local) - offset)
 
 
+def utc_date(epoch: Column) -> Column:
+    """UTC calendar date of an instant in epoch seconds, whatever the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(epoch / 86400).cast("int"))
+
+
+# ----------------------------------------------------------- whole lines
+
+# A whole line: client, ident, user, time and zone or "- -", request, status,
+# size and, in the combined format, referrer and user agent.
+_ENTRY = (r"(?s)^([^ ]++) ++([^ ]++) ++([^ ]++) ++(?:(\[[^ ]++) ([^ ]++)|- -) ++" + f"({QUOTED_PATTERN})"
+          r" ++([0-9]{3}) ++([0-9]{1,18}|-)" + f"(?: ++({QUOTED_PATTERN}) ++({QUOTED_PATTERN}))?" + r"\z")
+# The same parts, those without spaces first. The leading space is one that no parsed line has.
+_PARTS = " $1 $3 $4 $5 $8 $9 $6 $10 $12"
+
+
+def log_entry(line: Column | str) -> Column:
+    """The typed fields of a log line as a struct; NULL unless the whole line follows the format.
+
+    Fields are separated by one or more spaces, and trailing spaces don't count.
+    Inside quotes a backslash and the character after it belong to the text and
+    are kept as written. ``request_time`` is the logged time minus its zone
+    offset. The request is cut at its first and last space; with fewer than two
+    it has no ``method``, ``target`` or ``protocol``. A ``-`` reads as NULL.
+
+    One match over the line brings its parts into a form that plain splits read.
+    """
+    text = F.rtrim(_col(line))
+    ordered = F.regexp_replace(text, _ENTRY, _PARTS)
+    parts = F.split(ordered, " ", 8)
+    quoted = F.regexp_extract_all(F.get(parts, 7), F.lit(QUOTED_PATTERN), 1)
+    request, referrer, agent = (F.get(quoted, i) for i in range(3))
+    stamp, instant = F.get(parts, 3), _utc_seconds(F.get(parts, 3), F.get(parts, 4))
+    first = F.instr(request, " ")
+    last = F.length(request) - F.instr(F.reverse(request), " ") + 1
+    cut = (first > 0) & (last > first)
+    entry = F.struct(
+        F.get(parts, 1).alias("client"), F.nullif(F.get(parts, 2), F.lit("-")).alias("auth_user"),
+        F.timestamp_seconds(instant).alias("request_time"),
+        F.when(cut, F.substring(request, F.lit(1), first - 1)).alias("method"),
+        F.when(cut, F.substring(request, first + 1, last - first - 1)).alias("target"),
+        F.when(cut, F.substring(request, last + 1, F.length(request))).alias("protocol"),
+        F.get(parts, 5).try_cast("int").alias("status"), F.get(parts, 6).try_cast("bigint").alias("bytes"),
+        F.nullif(referrer, F.lit("-")).alias("referrer"), F.nullif(agent, F.lit("-")).alias("user_agent"))
+    return F.when((ordered != text) & ((stamp == "") | instant.isNotNull()), entry)
+
+
 # -------------------------------------------------------------- address
 
 

@@ -504,3 +504,34 @@ def monthly_document_counts(df: DataFrame, col: str = "line", line_key: Key = No
     lines = project_lines(df, line_key, {"month": C.month_of(col)}, line_filter=C.has_record(col))
     counts = _count_keyed(lines, "month")
     return counts.select(F.format_string("LOG_%02d", "month").alias("collection"), "cnt")
+
+
+def visit_path_steps(df: DataFrame, col: str = "line", line_key: Sequence[str] = ("log_file", "line_no"),
+                     gap_seconds: int = 1800, bucket_seconds: int = 60) -> DataFrame:
+    """How often clients go from one target straight to the next: ``from_target, to_target, cnt``.
+
+    A step is a pair of a client's neighbouring requests, by instant, then
+    ``line_key``, at most ``gap_seconds`` apart. Lines without client, valid
+    time or target are left out first.
+
+    Neighbours are paired within each ``(client, bucket)`` of ``bucket_seconds``,
+    so a client that sends a third of all lines is spread over its buckets. Then
+    the first request of each bucket is paired with the last one before it, over
+    one row per client and bucket.
+    """
+    lines = project_lines(
+        df, line_key, {"ip": C.client_field(col), "epoch": C.request_epoch_seconds(col), "target": C.request_target(col)},
+        where=(F.col("ip") != "") & F.col("epoch").isNotNull() & F.col("target").isNotNull(), keep_key=True,
+    ).withColumn("bucket", F.floor(F.col("epoch") / bucket_seconds))
+    request = F.struct("epoch", *line_key, "target")
+
+    in_bucket = Window.partitionBy("ip", "bucket").orderBy("epoch", *line_key)
+    inside = lines.select(F.lag(request).over(in_bucket).alias("before"), request.alias("after"))
+
+    by_client = Window.partitionBy("ip").orderBy("bucket")
+    ends = lines.groupBy("ip", "bucket").agg(F.min(request).alias("first"), F.max(request).alias("last"))
+    across = ends.select(F.lag("last").over(by_client).alias("before"), F.col("first").alias("after"))
+
+    steps = inside.union(across).where(F.col("after.epoch") - F.col("before.epoch") <= gap_seconds)
+    return (steps.groupBy(F.col("before.target").alias("from_target"), F.col("after.target").alias("to_target"))
+            .agg(F.count(F.lit(1)).alias("cnt")))

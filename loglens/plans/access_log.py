@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import approx, logs, quality
 from loglens.scratch import new_folder
+from loglens.sinks.daily_log import write_daily_log
+from loglens.sinks.typed_log import read_typed_log, write_typed_log
 from loglens.sources.tables import LOG_LINE_KEY, access_log
 
 K = LOG_LINE_KEY
@@ -233,6 +235,23 @@ def client_subnet_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFra
     return approx.client_subnet_heavy_hitters(_log(spark, tables_dir), line_key=K)
 
 
+def visit_path_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often clients go from one target straight to the next within a visit."""
+    return logs.visit_path_steps(_log(spark, tables_dir))
+
+
+def typed_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the typed table and the quarantine of unparsed lines; returns the typed rows."""
+    path = new_folder(spark, "typed-log")
+    write_typed_log(_log(spark, tables_dir), path)
+    return read_typed_log(spark, path)
+
+
+def merged_daily_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one chronological log for each UTC day; returns its lines with their positions."""
+    return write_daily_log(_log(spark, tables_dir), new_folder(spark, "merged-log"))
+
+
 # Counting jobs whose usual input is a log folder also run on the table.
 
 

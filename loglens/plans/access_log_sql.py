@@ -323,3 +323,39 @@ SELECT day, CAST(sum(cnt) AS BIGINT) AS requests, arg_min(ip, (-cnt, ip)) AS top
        CAST(max(cnt) AS DOUBLE) / sum(cnt) AS top_share
 FROM c GROUP BY 1
 """
+
+VISIT_PATH_STEPS = ACCESS_LOG_LINES + """
+, r AS (SELECT target, epoch, lag(target) OVER o AS before, epoch - lag(epoch) OVER o AS gap
+        FROM d WHERE client <> '' AND epoch IS NOT NULL AND target IS NOT NULL
+        WINDOW o AS (PARTITION BY client ORDER BY epoch, log_file, line_no))
+SELECT before AS from_target, target AS to_target, count(*) AS cnt FROM r WHERE gap <= 1800 GROUP BY 1, 2
+"""
+
+MERGED_DAILY_LOG = ACCESS_LOG_LINES + """
+, t AS (SELECT CAST(TIMESTAMP '1970-01-01' + to_seconds(epoch) AS DATE) AS day, * FROM d WHERE epoch IS NOT NULL)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY epoch, log_file, line_no) AS position, log_file, line_no, line FROM t
+"""
+
+_QUOTED = r'"((?:[^"\\]|\\.)*)"'
+
+TYPED_ACCESS_LOG = rf"""
+WITH l AS (SELECT DISTINCT log_file, line_no, rtrim(line, ' ') AS line FROM access_log),
+p AS (
+  SELECT log_file, line_no, regexp_extract(line,
+    '(?s)^([^ ]+) +([^ ]+) +([^ ]+) +(\[[0-9]{{2}}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{{4}}:(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-][0-9]{{4}}\]|- -) +{_QUOTED} +([0-9]{{3}}) +([0-9]{{1,18}}|-)( +{_QUOTED} +{_QUOTED})?$',
+    ['client', 'ident', 'auth_user', 'stamp', 'request', 'status', 'size', 'combined', 'referrer', 'user_agent']) AS e
+  FROM l),
+t AS (
+  SELECT *, try_strptime(substr(e.stamp, 2, 20), '%d/%b/%Y:%H:%M:%S') AS clock, string_split(e.request, ' ') AS r
+  FROM p WHERE e.client <> '')
+SELECT log_file, line_no, e.client, nullif(e.auth_user, '-') AS auth_user,
+       (clock - (CASE WHEN e.stamp[23] = '-' THEN -1 ELSE 1 END)
+                * to_minutes(TRY_CAST(e.stamp[24:25] AS INTEGER) * 60 + TRY_CAST(e.stamp[26:27] AS INTEGER)))::TIMESTAMPTZ AS request_time,
+       CASE WHEN len(r) > 2 THEN r[1] END AS method,
+       CASE WHEN len(r) > 2 THEN array_to_string(r[2:-2], ' ') END AS target,
+       CASE WHEN len(r) > 2 THEN r[-1] END AS protocol,
+       CAST(e.status AS INTEGER) AS status, TRY_CAST(e.size AS BIGINT) AS bytes,
+       CASE WHEN e.combined <> '' AND e.referrer <> '-' THEN e.referrer END AS referrer,
+       CASE WHEN e.combined <> '' AND e.user_agent <> '-' THEN e.user_agent END AS user_agent
+FROM t WHERE e.stamp = '- -' OR clock IS NOT NULL
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.scratch import new_folder
-from loglens.sinks.documents import DOCUMENT_SCHEMA, load_log_documents, load_log_documents_by_month, read_collection
+from loglens.sinks.documents import load_log_documents, load_log_documents_by_month, read_collection, read_collections
 from loglens.sources.tables import LOG_LINE_KEY, access_log
 
 
@@ -28,5 +28,4 @@ def load_monthly_log_documents(spark: SparkSession, tables_dir: str, fmt: str =
     """
     target = new_folder(spark, "collections")
     load_log_documents_by_month(access_log(spark, tables_dir), target, fmt=fmt, line_key=LOG_LINE_KEY)
-    docs = spark.read.format(fmt).schema(f"{DOCUMENT_SCHEMA}, collection string").load(target)
-    return docs.select("collection", "ip", "reqTime", "reqMethod", "reqURI")
+    return read_collections(spark, target, fmt=fmt)

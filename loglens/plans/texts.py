@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import approx, text
+from loglens.operators import approx, search, text
+from loglens.scratch import new_folder
 from loglens.sources.tables import catalog_table, play_lines
 
 
@@ -34,6 +35,13 @@ def text_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.text_line_count(play_lines(spark, tables_dir), "play_file")
 
 
+def play_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a search index of the plays; returns it: per word and play, the lines that hold it and its weight."""
+    path = new_folder(spark, "search-index")
+    search.write_search_index(search.search_index(play_lines(spark, tables_dir), "play_file"), path)
+    return spark.read.parquet(path)
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct case-sensitive words."""
     return approx.approx_distinct_words(play_lines(spark, tables_dir))

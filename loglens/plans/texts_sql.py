@@ -44,3 +44,12 @@ GROUP BY 1
 TABLE_LINE_COUNT = "SELECT count(line_data) AS cnt FROM comedies"
 
 READ_TEXT_LINES = "SELECT line FROM play_lines"
+
+PLAY_SEARCH_INDEX = """
+WITH w AS (SELECT play_file, line_no, unnest(regexp_extract_all(lower(regexp_replace(line, '[^A-Za-z0-9_]', ' ', 'g')), '[a-z0-9_]+')) AS word
+           FROM play_lines),
+p AS (SELECT word, play_file, count(*) AS cnt, list_sort(list(DISTINCT line_no)) AS lines FROM w GROUP BY 1, 2)
+SELECT word, play_file, cnt, lines,
+       cnt * ln((SELECT count(DISTINCT play_file) FROM play_lines)::DOUBLE / count(*) OVER (PARTITION BY word)) AS weight
+FROM p
+"""

@@ -39,11 +39,34 @@ def jclass(spark: SparkSession, name: str):
     return spark.sparkContext._jvm.java.lang.Class.forName(name)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and its file system (local, HDFS, object store)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    """Whether ``path`` exists on its file system."""
+    hpath, fs = _file_system(spark, path)
+    return fs.exists(hpath)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    hpath, fs = _file_system(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one step; fails if it exists."""
+    hpath, fs = _file_system(spark, path)
+    fs.create(hpath, False).close()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    hpath, fs = _file_system(spark, path)
+    fs.delete(hpath, True)
 
 
 def refuse_existing(spark: SparkSession, path: str) -> None:

@@ -19,7 +19,7 @@ from loglens.operators import logs, quality, text
 from loglens.scratch import new_folder
 from loglens.sinks.documents import KEYED_DOCUMENT_SCHEMA, read_collection, upsert_log_documents
 from loglens.sources.tables import LOG_LINE_KEY
-from loglens.streaming.runner import (latest_snapshot, read_parquet_stream, start_append,
+from loglens.streaming.runner import (read_parquet_stream, running_counts, start_append,
                                       start_running_counts, state_partitions, use_rocksdb_state_store)
 
 K = LOG_LINE_KEY
@@ -37,14 +37,14 @@ def _cores(spark: SparkSession) -> int:
 
 def run_counts(spark: SparkSession, stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame],
                label: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Run ``aggregate`` over ``stream`` to completion; return the latest snapshot."""
+    """Run ``aggregate`` over ``stream`` to completion; return all counts."""
     use_rocksdb_state_store(spark)
     sink = sink or new_folder(spark, f"{label}-sink")
     checkpoint = checkpoint or new_folder(spark, f"{label}-checkpoint")
     with state_partitions(spark, _cores(spark)):
         query = start_running_counts(aggregate(stream), sink, checkpoint)
     query.awaitTermination()
-    return latest_snapshot(spark, sink)
+    return running_counts(spark, sink)
 
 
 def streaming_ip_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,28 +91,18 @@ def streaming_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_log_document_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load keyed log documents as rows arrive, once per line; returns the collection."""
-    use_rocksdb_state_store(spark)
     target = new_folder(spark, "documents")
-    checkpoint = new_folder(spark, "documents-checkpoint")
     stream = _table_stream(spark, tables_dir, "access_log")
-    with state_partitions(spark, _cores(spark)):
-        query = upsert_log_documents(stream, target, checkpoint, fmt="parquet")
-    query.awaitTermination()
+    upsert_log_documents(stream, target, new_folder(spark, "documents-checkpoint"), fmt="parquet").awaitTermination()
     return read_collection(spark, target, "ACCESS_LOG", KEYED_DOCUMENT_SCHEMA, "parquet")
 
 
 def idempotent_access_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed load of every access-log line; reruns and restarts add no copies.
-
-    The collection's checkpoint records what is stored.
-    """
-    use_rocksdb_state_store(spark)
+    """Load every access-log line by key, then once more as a rerun that has lost its checkpoint; it adds nothing."""
     target = new_folder(spark, "documents")
-    checkpoint = new_folder(spark, "documents-checkpoint")
-    stream = _table_stream(spark, tables_dir, "access_log")
-    with state_partitions(spark, _cores(spark)):
-        query = upsert_log_documents(stream, target, checkpoint, fmt="parquet")
-    query.awaitTermination()
+    for _ in range(2):
+        stream = _table_stream(spark, tables_dir, "access_log")
+        upsert_log_documents(stream, target, new_folder(spark, "documents-checkpoint"), fmt="parquet").awaitTermination()
     return read_collection(spark, target, "ACCESS_LOG", KEYED_DOCUMENT_SCHEMA, "parquet")
 
 

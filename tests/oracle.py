@@ -18,6 +18,8 @@ def connect(tables_dir):
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, dt.datetime):

@@ -4,6 +4,7 @@ import os
 import pytest
 
 from loglens.cli import run
+from loglens.sinks.documents import read_collection, read_collections
 from tests.fixtures import LOG_LINES
 
 
@@ -43,21 +44,21 @@ def test_image_count_prints_counters(spark, log_folder, capsys):
 
 def test_document_loads(spark, log_folder, tmp_path):
     run(["load-documents", log_folder, str(tmp_path / "docs")], spark)
-    assert spark.read.json(str(tmp_path / "docs" / "ACCESS_LOG")).count() == 12
+    assert read_collection(spark, str(tmp_path / "docs"), "ACCESS_LOG").count() == 12
     run(["load-monthly-documents", log_folder, str(tmp_path / "monthly")], spark)
-    folders = sorted(f for f in os.listdir(tmp_path / "monthly") if f.startswith("collection="))
-    assert folders == [f"collection=LOG_{m:02d}" for m in (1, 2, 3, 4, 7, 8)]
+    months = read_collections(spark, str(tmp_path / "monthly")).select("collection").distinct()
+    assert sorted(r[0] for r in months.collect()) == [f"LOG_{m:02d}" for m in (1, 2, 3, 4, 7, 8)]
 
 
 def test_stream_once(spark, tmp_path):
     from tests.fixtures import log_frame
-    from loglens.streaming.runner import latest_snapshot
+    from loglens.streaming.runner import running_counts
 
     source = str(tmp_path / "landing")
     log_frame(spark, copies=(0, 4)).write.parquet(f"{source}/part=0")
     sink, checkpoint = str(tmp_path / "counts"), str(tmp_path / "ck")
     run(["stream", "status-codes", source, sink, checkpoint, "--once"], spark)
-    got = dict(latest_snapshot(spark, sink).collect())
+    got = dict(running_counts(spark, sink).collect())
     assert got["200"] == 6 and got["1"] == 1 and sum(got.values()) == 12
 
 

@@ -2,12 +2,18 @@
 stopped and restarted on its checkpoint, and the final state must equal the
 batch result over everything."""
 
+import os
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators import logs, quality, text
-from loglens.sinks.documents import KEYED_DOCUMENT_SCHEMA, load_log_documents, read_collection, upsert_log_documents
-from loglens.streaming.runner import (latest_snapshot, read_parquet_stream, start_append,
+from loglens.sinks import documents
+from loglens.sinks.documents import (KEYED_DOCUMENT_SCHEMA, keyed_documents, merge_log_documents, read_collection,
+                                     upsert_log_documents)
+from loglens.streaming import jobs
+from loglens.streaming.runner import (running_counts, read_parquet_stream, start_append,
                                       start_running_counts, use_rocksdb_state_store)
 from tests.oracle import rows
 
@@ -45,10 +51,10 @@ def test_running_counts_survive_restart(spark, raw, tmp_path, op):
     _deliver(raw, src, 0)
     _deliver(raw, src, 1)
     start_running_counts(aggregate(_stream(spark, src, raw.schema), line_key=K), sink, ck).awaitTermination()
-    first = rows(latest_snapshot(spark, sink).collect())
+    first = rows(running_counts(spark, sink).collect())
     _deliver(raw, src, 2)
     start_running_counts(aggregate(_stream(spark, src, raw.schema), line_key=K), sink, ck).awaitTermination()
-    final = latest_snapshot(spark, sink)
+    final = running_counts(spark, sink)
     expected = aggregate(raw, line_key=K)
     assert rows(final.select(*expected.columns).collect()) == rows(expected.collect())
     # The re-sent copies added nothing.
@@ -61,7 +67,7 @@ def test_word_count_stream(spark, data_root, tmp_path):
     for part in range(2):
         plays.where(F.pmod("line_no", F.lit(2)) == part).write.parquet(f"{src}/part={part}")
     start_running_counts(text.word_count(_stream(spark, src, plays.schema)), sink, ck).awaitTermination()
-    assert rows(latest_snapshot(spark, sink).collect()) == rows(text.word_count(plays).collect())
+    assert rows(running_counts(spark, sink).collect()) == rows(text.word_count(plays).collect())
 
 
 def test_keyed_load_is_exactly_once(spark, raw, tmp_path):
@@ -89,21 +95,37 @@ def test_quarantine_appends_once(spark, raw, tmp_path):
     assert rows(got.collect()) == rows(quality.malformed_log_lines(raw).collect())
 
 
-def test_no_snapshot_ever_exceeds_the_final_counts(spark, raw, tmp_path):
-    import os
+def _folders(sink):
+    return sorted(f for f in os.listdir(sink) if not f.startswith("."))
+
 
+def test_a_batch_writes_only_changed_keys_and_a_replay_changes_nothing(spark, tmp_path):
+    src, sink, ck = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    for i, lines in enumerate((["a a b"], ["c", "a"], [""])):
+        spark.createDataFrame([(line,) for line in lines], "line string").coalesce(1).write.parquet(f"{src}/part={i}")
+        stream = read_parquet_stream(spark, src, schema="line string")
+        start_running_counts(text.word_count(stream), sink, ck).awaitTermination()
+    changes = [sorted((r.word, r.counts.cnt) for r in spark.read.parquet(f"{sink}/{f}").collect()) for f in _folders(sink)]
+    assert changes == [[("a", 2), ("b", 1)], [("a", 3), ("c", 1)], []]
+    # A replay after a failure leaves a second folder for its batch.
+    second = _folders(sink)[1]
+    shutil.copytree(f"{sink}/{second}", f"{sink}/{second[:-8]}replayed")
+    assert dict(running_counts(spark, sink).collect()) == {"a": 3, "b": 1, "c": 1}
+
+
+def test_changes_are_merged_and_only_own_folders_removed(spark, raw, tmp_path):
     src, sink, ck = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ck")
     for part in range(3):
         _deliver(raw, src, part)
-    query = start_running_counts(logs.ip_count(_stream(spark, src, raw.schema), line_key=K), sink, ck,
-                                 keep=None)
-    query.awaitTermination()
-    snapshots = sorted(f for f in os.listdir(sink) if f.startswith("snapshot-"))
-    assert len(snapshots) == 3
-    final = dict(latest_snapshot(spark, sink).collect())
-    for name in snapshots:
-        for ip, cnt in spark.read.parquet(os.path.join(sink, name)).collect():
-            assert cnt <= final[ip]
+    counts = logs.ip_count(_stream(spark, src, raw.schema), line_key=K)
+    start_running_counts(counts, sink, ck, compact_every=2).awaitTermination()
+    assert [f.rsplit("-", 2)[0] for f in _folders(sink)] == ["changes-000000000002", "snapshot-000000000001"]
+    assert rows(running_counts(spark, sink).collect()) == rows(logs.ip_count(raw, line_key=K).collect())
+    before = _folders(sink)
+    raw.limit(5).withColumn("log_file", F.lit("new")).write.parquet(f"{src}/delivery=9")
+    start_running_counts(counts, sink, ck, compact_every=2).awaitTermination()
+    assert set(before) < set(_folders(sink)) and any(f.startswith("snapshot-000000000003") for f in _folders(sink))
+    assert sum(r.cnt for r in running_counts(spark, sink).collect()) > sum(r.cnt for r in logs.ip_count(raw, line_key=K).collect())
 
 
 def test_a_line_delivered_many_times_in_one_batch(spark, tmp_path):
@@ -116,26 +138,12 @@ def test_a_line_delivered_many_times_in_one_batch(spark, tmp_path):
         log_frame(spark, copies=[0] * 2000).repartition(3).write.parquet(f"{src}/part=0")
         schema = spark.read.parquet(src).drop("part").schema
         start_running_counts(logs.ip_count(_stream(spark, src, schema), line_key=K), sink, ck).awaitTermination()
-        got = dict(latest_snapshot(spark, sink).collect())
+        got = dict(running_counts(spark, sink).collect())
         assert got["192.0.2.1"] == 2 and sum(got.values()) == 12
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
-def test_a_query_prunes_only_its_own_old_snapshots(spark, raw, tmp_path):
-    import os
-
-    src, sink, ck = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ck")
-    os.makedirs(f"{sink}/snapshot-000000000000-earlier")
-    for part in range(3):
-        _deliver(raw, src, part)
-    start_running_counts(logs.ip_count(_stream(spark, src, raw.schema), line_key=K), sink, ck,
-                         keep=1).awaitTermination()
-    names = sorted(f for f in os.listdir(sink) if f.startswith("snapshot-"))
-    assert names[0] == "snapshot-000000000000-earlier" and len(names) == 2
-    assert names[1].startswith("snapshot-000000000002-")
-
-
 def test_running_counts_refuse_the_sink_of_another_checkpoint(spark, raw, tmp_path):
     src, sink = str(tmp_path / "src"), str(tmp_path / "sink")
     _deliver(raw, src, 0)
@@ -148,10 +156,29 @@ def test_running_counts_refuse_the_sink_of_another_checkpoint(spark, raw, tmp_pa
     start_running_counts(counts, sink, str(tmp_path / "ck")).awaitTermination()
 
 
-def test_keyed_load_refuses_a_new_checkpoint_on_a_loaded_collection(spark, raw, tmp_path):
+def test_keyed_load_with_a_new_checkpoint_adds_only_new_lines(spark, raw, tmp_path):
     src, target = str(tmp_path / "src"), str(tmp_path / "docs")
-    _deliver(raw, src, 0)
-    upsert_log_documents(_stream(spark, src, raw.schema), target, str(tmp_path / "ck"),
-                         fmt="parquet").awaitTermination()
-    with pytest.raises(FileExistsError):
-        upsert_log_documents(_stream(spark, src, raw.schema), target, str(tmp_path / "other-ck"), fmt="parquet")
+    for part in range(2):
+        _deliver(raw, src, part)
+        # Each run reads everything again, as after the loss of its checkpoint.
+        upsert_log_documents(_stream(spark, src, raw.schema), target, str(tmp_path / f"ck{part}"), fmt="parquet").awaitTermination()
+    docs = read_collection(spark, target, "ACCESS_LOG", KEYED_DOCUMENT_SCHEMA, "parquet")
+    assert rows(docs.collect()) == rows(keyed_documents(raw).collect())
+
+
+def test_keyed_load_reads_all_keys_when_a_batch_names_many_files(spark, raw, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "NAMED_FILES", 1)
+    docs, target = keyed_documents(raw), str(tmp_path / "docs")
+    for _ in range(2):
+        merge_log_documents(docs, target)
+    assert read_collection(spark, target, "ACCESS_LOG").count() == docs.count()
+
+
+@pytest.mark.parametrize("job", ["streaming_ip_count", "streaming_image_request_count", "streaming_malformed_line_quarantine",
+                                 "idempotent_access_log_load"])
+def test_jobs_over_the_tables(spark, data_root, raw, job):
+    want = {"streaming_ip_count": lambda: logs.ip_count(raw, line_key=K),
+            "streaming_image_request_count": lambda: logs.image_request_count(raw, line_key=K),
+            "streaming_malformed_line_quarantine": lambda: quality.malformed_log_lines(raw, line_key=K),
+            "idempotent_access_log_load": lambda: keyed_documents(raw)}[job]()
+    assert rows(getattr(jobs, job)(spark, f"{data_root}/sf0.001").select(want.columns).collect()) == rows(want.collect())
