@@ -29,9 +29,13 @@ _ID_BYTES = 4
 #: Pieces handed to Spark at once, of up to 16 KB each.
 _ROWS = 1000
 #: Words whose ids a task remembers.
-_WORDS = 400_000
+_WORDS = 1_000_000
 #: Longer words (in bytes) are not remembered.
 _LONG = 100
+#: Marks that end words. An apostrophe is none: with the letters after it, it can be one token.
+_MARKS = b'.,;:!?)"'
+#: The start of special tokens, which upper-case letters would not spell.
+_SPECIAL = b"<|"
 
 
 def fill(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -142,8 +146,9 @@ class Packer:
 class WordEncoder:
     """Token ids of texts, as bytes; words met before are looked up.
 
-    Made for tokenizers that drop white space and never join characters across
-    it: a text's ids are then those of its words, one after the other.
+    Made for tokenizers that lower-case texts, drop white space and split words
+    where a letter meets a mark: a text's ids are then those of its words, one
+    after the other.
     """
 
     def __init__(self, vocabulary: str):
@@ -155,6 +160,8 @@ class WordEncoder:
     def encode(self, text: bytes) -> bytes:
         if len(self.known) > _WORDS:
             self.known.clear()
+        if _SPECIAL not in text:
+            text = text.lower()  # A-Z only; the tokenizer lower-cases too
         words = text.split()
         new = [w for w in set(words) if w not in self.known]
         if new:
@@ -166,7 +173,20 @@ class WordEncoder:
         return ids
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words in one go; a token's place in the joined text tells whose it is."""
+        """Add words to the known ones. Marks after a letter are tokens of their own, so most new words need no encoding."""
+        ends = {}
+        for word in words:
+            stem = word.rstrip(_MARKS)
+            if len(stem) < len(word) and stem[-1:].isalpha():
+                ends[word] = stem, word[len(stem):]
+        parts = set(words).difference(ends)
+        parts.update(part for pair in ends.values() for part in pair if part not in self.known)
+        self._encode_words(list(parts))
+        for word, (stem, marks) in ends.items():
+            self.known[word] = self.known[stem] + self.known[marks]
+
+    def _encode_words(self, words: list[bytes]) -> None:
+        """Encode words in one go; a token's place in the joined text tells whose it is."""
         texts = [w.decode(errors="replace") for w in words]
         found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
         word_starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
@@ -178,6 +198,17 @@ class WordEncoder:
             start = end
 
 
+_encoders: dict[int, WordEncoder] = {}
+
+
+def _encoder(vocabulary: str) -> WordEncoder:
+    """One encoder for each Python worker, so that its words outlast a task."""
+    if hash(vocabulary) not in _encoders:
+        _encoders.clear()
+        _encoders[hash(vocabulary)] = WordEncoder(vocabulary)
+    return _encoders[hash(vocabulary)]
+
+
 def read_vocabulary(spark: SparkSession, path: str) -> str:
     """The text of a tokenizer's JSON file, from any file system that Spark reads."""
     return spark.read.text(path, wholetext=True).first()[0]
@@ -203,7 +234,7 @@ def pack_texts(docs: DataFrame, vocabulary: str, end_id: int, key: str = "doc_id
     names = ["key", "start", "token_ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer, rows = WordEncoder(shared.value), Packer(capacity, pool), []
+        encoder, packer, rows = _encoder(shared.value), Packer(capacity, pool), []
         packer.sequences = TaskContext.get().partitionId() << 33  # apart from other tasks', and equal on a retry
 
         def table() -> pa.RecordBatch:
