@@ -34,8 +34,10 @@ _WORDS = 1_000_000
 _LONG = 100
 #: Marks that end words. An apostrophe is none: with the letters after it, it can be one token.
 _MARKS = b'.,;:!?)"'
-#: The start of special tokens, which upper-case letters would not spell.
+#: Special tokens start so, and upper-case letters would not spell them.
 _SPECIAL = b"<|"
+#: The first byte of accents that follow their letter. Some join only a lower-case one.
+_ACCENT = b"\xcc"
 
 
 def fill(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -160,7 +162,7 @@ class WordEncoder:
     def encode(self, text: bytes) -> bytes:
         if len(self.known) > _WORDS:
             self.known.clear()
-        if _SPECIAL not in text:
+        if _SPECIAL not in text and _ACCENT not in text:
             text = text.lower()  # A-Z only; the tokenizer lower-cases too
         words = text.split()
         new = [w for w in set(words) if w not in self.known]
