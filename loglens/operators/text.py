@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
 from loglens.operators.ranking import by_count_then_key, top_k
+from loglens.scratch import saved
 
 
 def explode_words(df: DataFrame, col: str = "line", min_len: int = 1, lowercase: bool = False,
@@ -80,3 +81,34 @@ def text_line_count(df: DataFrame, file_col: str, col: str = "line") -> DataFram
 def line_count(df: DataFrame, col: str = "line_data") -> DataFrame:
     """One row ``cnt``: the non-NULL values of ``col``; 0 for an empty table."""
     return df.agg(F.count(F.col(col)).alias("cnt"))
+
+
+def word_collocations(df: DataFrame, col: str = "line") -> DataFrame:
+    """Neighbouring words of a line, lower-cased: ``first_word, second_word, cnt, lift``.
+
+    ``lift`` is how many times more often the pair occurs than it would if
+    second words were independent of first words. Pairs are counted once and
+    stored; the words' own totals are sums over that much smaller table.
+    """
+    found = df.select(F.transform(C.words(col), F.lower).alias("words"))
+    rest = F.greatest(F.size("words") - 1, F.lit(0))
+    neighbours = F.arrays_zip(F.slice("words", 1, rest).alias("first_word"), F.slice("words", 2, rest).alias("second_word"))
+    pairs = saved(found.select(F.inline(neighbours)).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("cnt")), "word-pairs")
+    total = F.lit(pairs.agg(F.sum("cnt")).first()[0]).cast("double")
+    firsts = pairs.groupBy("first_word").agg(F.sum("cnt").alias("a"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("cnt").alias("b"))
+    lift = F.col("cnt") * total / (F.col("a").cast("double") * F.col("b"))
+    return pairs.join(firsts, "first_word").join(seconds, "second_word").select("first_word", "second_word", "cnt", lift.alias("lift"))
+
+
+def copy_differences(files: DataFrame, table: DataFrame, file_col: str = "line", table_col: str = "line_data") -> DataFrame:
+    """Texts that two collections hold in different numbers: ``line, in_files, in_table``.
+
+    Repeats count and order does not. Null equals no text; all nulls of the
+    table make one row. Both sides are counted where they are read and meet in
+    one shuffle.
+    """
+    one, none = F.lit(1), F.lit(0)
+    both = (files.select(F.col(file_col).alias("line"), one.alias("f"), none.alias("t")).where(F.col("line").isNotNull())
+            .union(table.select(F.col(table_col), none, one)))
+    return both.groupBy("line").agg(F.sum("f").alias("in_files"), F.sum("t").alias("in_table")).where("in_files != in_table")

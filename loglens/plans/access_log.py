@@ -7,11 +7,14 @@ the operators drop copies after projecting the few columns they need.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import approx, logs, quality
+from loglens.operators import approx, clients, logs, quality
 from loglens.scratch import new_folder
 from loglens.sinks.daily_log import write_daily_log
+from loglens.sinks.shared_log import write_shared_log
 from loglens.sinks.typed_log import read_typed_log, write_typed_log
 from loglens.sources.tables import LOG_LINE_KEY, access_log
 
@@ -273,3 +276,29 @@ def monthly_ip_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_ip_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per logged hour and client field."""
     return logs.hourly_ip_count(_log(spark, tables_dir), line_key=K)
+
+
+def client_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the clients first seen in a UTC month, how many come back in each later month."""
+    return clients.cohort_retention(_log(spark, tables_dir))
+
+
+def client_peak_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's most requests within any 60 minutes, to choose an hourly rate limit."""
+    return clients.peak_rate(_log(spark, tables_dir), line_key=K)
+
+
+def linked_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of clients and user names linked by authenticated requests, to trace shared accounts."""
+    return clients.linked_accounts(_log(spark, tables_dir))
+
+
+def pseudonymous_access_log(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Write a copy of the log that can be shared; returns it.
+
+    Copies made with one ``secret`` use the same pseudonyms. Without one a random
+    secret is drawn, and nobody can link this copy to another.
+    """
+    path = new_folder(spark, "shared-log")
+    write_shared_log(_log(spark, tables_dir), path, secret or token_hex(32))
+    return spark.read.parquet(path)

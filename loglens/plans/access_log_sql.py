@@ -359,3 +359,18 @@ SELECT log_file, line_no, e.client, nullif(e.auth_user, '-') AS auth_user,
        CASE WHEN e.combined <> '' AND e.user_agent <> '-' THEN e.user_agent END AS user_agent
 FROM t WHERE e.stamp = '- -' OR clock IS NOT NULL
 """
+
+CLIENT_COHORT_RETENTION = ACCESS_LOG_LINES + """
+, m AS (SELECT DISTINCT client, CAST(date_trunc('month', TIMESTAMP '1970-01-01' + to_seconds(epoch)) AS DATE) AS month
+        FROM d WHERE client <> '' AND epoch IS NOT NULL),
+c AS (SELECT client, month, min(month) OVER (PARTITION BY client) AS cohort FROM m)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later, count(*) AS clients,
+       count(*) / (SELECT count(DISTINCT client) FROM c AS o WHERE o.cohort = c.cohort) AS retention
+FROM c GROUP BY cohort, month
+"""
+
+CLIENT_PEAK_RATE = ACCESS_LOG_LINES + """
+, s AS (SELECT client AS ip, epoch, count(*) OVER (PARTITION BY client ORDER BY epoch RANGE BETWEEN CURRENT ROW AND 3599 FOLLOWING) AS n
+        FROM d WHERE client <> '' AND epoch IS NOT NULL)
+SELECT ip, max(n) AS peak_cnt, TIMESTAMP '1970-01-01' + to_seconds(arg_min(epoch, (-n, epoch))) AS peak_start FROM s GROUP BY 1
+"""

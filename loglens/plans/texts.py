@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import approx, search, text
+from loglens.operators import approx, plays, search, text
 from loglens.scratch import new_folder
-from loglens.sources.tables import catalog_table, play_lines
+from loglens.sources.tables import catalog_table, comedies, play_lines
 
 
 def word_tokens(spark: SparkSession, tables_dir: str, min_len: int = 1,
@@ -42,6 +42,21 @@ def play_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def play_speeches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every speech of the plays: who speaks, in which scene, and what is said."""
+    return plays.speeches(play_lines(spark, tables_dir))
+
+
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring words of the plays, and how much more often they meet than by chance."""
+    return text.word_collocations(play_lines(spark, tables_dir))
+
+
+def catalog_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that the catalog table holds more or less often than the play files; none after a complete load."""
+    return text.copy_differences(play_lines(spark, tables_dir), comedies(spark, tables_dir))
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct case-sensitive words."""
     return approx.approx_distinct_words(play_lines(spark, tables_dir))

@@ -53,3 +53,32 @@ SELECT word, play_file, cnt, lines,
        cnt * ln((SELECT count(DISTINCT play_file) FROM play_lines)::DOUBLE / count(*) OVER (PARTITION BY word)) AS weight
 FROM p
 """
+
+PLAY_SPEECHES = r"""
+WITH k AS (
+  SELECT *, trim(line, ' ') AS t, CASE WHEN starts_with(t, 'ACT ') THEN 'h' WHEN regexp_full_match(t, '[A-Z][A-Z ]*\.') THEN 's'
+                WHEN starts_with(t, '[') OR t = 'Exeunt.' THEN 'd' WHEN t = '' THEN 'b' ELSE 'x' END AS kind
+  FROM play_lines),
+r AS (
+  SELECT *, count(*) FILTER (kind = 's') OVER w AS speech_no, last_value(CASE WHEN kind IN ('s', 'h') THEN kind END IGNORE NULLS) OVER w AS part,
+         last_value(CASE WHEN kind = 'h' THEN t END IGNORE NULLS) OVER w AS scene
+  FROM k WINDOW w AS (PARTITION BY play_file ORDER BY line_no ROWS UNBOUNDED PRECEDING))
+SELECT play_file, speech_no, any_value(scene) AS scene, max(t[:-2]) FILTER (kind = 's') AS speaker, count(*) FILTER (kind = 'x') AS line_cnt,
+       coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (kind = 'x'), '') AS content
+FROM r WHERE part = 's' GROUP BY 1, 2
+"""
+
+WORD_COLLOCATIONS = f"""
+WITH l AS (SELECT list_transform(regexp_extract_all(line, {_WORD}), lambda x: lower(x)) AS w FROM play_lines),
+p AS (SELECT unnest(w[:-2]) AS first_word, unnest(w[2:]) AS second_word FROM l WHERE len(w) > 1),
+c AS (SELECT first_word, second_word, count(*) AS cnt FROM p GROUP BY 1, 2)
+SELECT first_word, second_word, cnt,
+       cnt * (SELECT count(*) FROM p)::DOUBLE / (sum(cnt) OVER (PARTITION BY first_word)::DOUBLE * sum(cnt) OVER (PARTITION BY second_word)) AS lift
+FROM c
+"""
+
+CATALOG_LOAD_AUDIT = """
+WITH f AS (SELECT line, count(*) AS n FROM play_lines GROUP BY 1), t AS (SELECT line_data, count(*) AS n FROM comedies GROUP BY 1)
+SELECT coalesce(line, line_data) AS line, coalesce(f.n, 0) AS in_files, coalesce(t.n, 0) AS in_table
+FROM f FULL JOIN t ON line = line_data WHERE f.n IS DISTINCT FROM t.n
+"""

@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 TEXT_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.TextInputFormat"
 COMBINE_TEXT_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.CombineTextInputFormat"
-SEQUENCE_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
 COMBINE_SEQUENCE_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.CombineSequenceFileInputFormat"
 SEQUENCE_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
-TEXT_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.TextOutputFormat"
 LONG_WRITABLE = "org.apache.hadoop.io.LongWritable"
 TEXT = "org.apache.hadoop.io.Text"
 SNAPPY_CODEC = "org.apache.hadoop.io.compress.SnappyCodec"
@@ -80,8 +78,9 @@ def input_pairs(spark: SparkSession, paths: str | Sequence[str], input_format: s
     """JVM pair RDD of ``(LongWritable, Text)`` read with ``input_format``;
     sub-folders are read too. ``max_split_bytes`` caps the splits of
     combining formats."""
+    escape = spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils.escapeString
     settings = {
-        "mapreduce.input.fileinputformat.inputdir": ",".join(as_paths(paths)),
+        "mapreduce.input.fileinputformat.inputdir": ",".join(map(escape, as_paths(paths))),
         "mapreduce.input.fileinputformat.input.dir.recursive": "true",
     }
     if max_split_bytes:

@@ -1,9 +1,10 @@
 """SequenceFiles of ``(LongWritable offset, Text line)`` records.
 
-The conversions run as Hadoop input and output formats on a pair RDD that
-stays in the JVM: no record passes through Python, and the key class written
-to each file header is ``LongWritable``, so offsets keep 64 bits. Reading a
-SequenceFile takes the codec (none or Snappy) from each file's header.
+The conversions run on Hadoop's input and output formats and stay in the JVM:
+no record passes through Python, and the key class written to each file header
+is ``LongWritable``, so offsets keep 64 bits. Reading a SequenceFile takes the
+codec (none or Snappy) from each file's header. Small inputs share tasks and
+output files: both follow the data's size, not the number of files.
 """
 
 from __future__ import annotations
@@ -13,22 +14,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.sources.hadoop import (COMBINE_SEQUENCE_INPUT_FORMAT, SEQUENCE_INPUT_FORMAT,
-                                    SEQUENCE_OUTPUT_FORMAT, TEXT_INPUT_FORMAT, TEXT_OUTPUT_FORMAT, as_paths,
-                                    frame_to_pairs, input_pairs, output_settings, pairs_to_frame,
-                                    save_pairs, split_bytes)
+from loglens.sources.hadoop import (COMBINE_SEQUENCE_INPUT_FORMAT, COMBINE_TEXT_INPUT_FORMAT,
+                                    SEQUENCE_OUTPUT_FORMAT, as_paths, frame_to_pairs, input_pairs,
+                                    output_settings, pairs_to_frame, refuse_existing, save_pairs, split_bytes)
 
 
 def text_to_sequence_file(spark: SparkSession, src: str | Sequence[str], dst: str,
                           compress: bool = False) -> None:
     """Convert text files to SequenceFiles of ``(byte offset, line)``.
 
-    One output file per input split, records in file order, no shuffle. With
-    ``compress`` the files are block-compressed with the Snappy codec, which
-    the header names. Fails if ``dst`` exists.
+    One output file for each ``spark.sql.files.maxPartitionBytes`` of input, which
+    may be many small files or part of a large one. Each file's lines stay in
+    order, with offsets in their own file. With ``compress`` the files are
+    block-compressed with the Snappy codec, which the header names. Fails if
+    ``dst`` exists.
     """
-    save_pairs(spark, input_pairs(spark, src, TEXT_INPUT_FORMAT), dst, SEQUENCE_OUTPUT_FORMAT,
-               output_settings(compress))
+    save_pairs(spark, input_pairs(spark, src, COMBINE_TEXT_INPUT_FORMAT, split_bytes(spark)), dst,
+               SEQUENCE_OUTPUT_FORMAT, output_settings(compress))
 
 
 def text_to_snappy_sequence_file(spark: SparkSession, src: str | Sequence[str], dst: str) -> None:
@@ -41,12 +43,16 @@ def sequence_file_to_text(spark: SparkSession, src: str | Sequence[str], dst: st
 
     The codec of every input file is read from its header. With ``dst``, each
     record is written as ``offset<TAB>line`` in file order (the job fails if
-    ``dst`` exists) and the text is read back, split at its first tab.
+    ``dst`` exists) and the text is read back, split at its first tab. A record
+    that holds a line feed would come back as two lines, so it stops the job.
     """
+    records = read_sequence_file(spark, src)
     if dst is None:
-        return read_sequence_file(spark, src)
-    save_pairs(spark, input_pairs(spark, src, SEQUENCE_INPUT_FORMAT), dst, TEXT_OUTPUT_FORMAT,
-               output_settings(False))
+        return records
+    refuse_existing(spark, dst)
+    line = F.concat(F.col("byte_offset").cast("string"), F.lit("\t"), "line")
+    refused = F.raise_error(F.concat(F.lit("a record with a line feed cannot become one line of text: offset "), "byte_offset"))
+    records.select(F.when(F.contains("line", F.lit("\n")), refused.cast("string")).otherwise(line)).write.text(dst)
     return read_offset_text(spark, dst)
 
 

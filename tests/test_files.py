@@ -101,3 +101,22 @@ def test_offsets_when_small_files_are_combined(spark, tmp_path):
     assert sorted(tuple(r) for r in combined.collect()) == sorted(ODD_LINES * 20)
     per_file = read_lines_with_offsets(spark, str(folder), combine_small_files=False)
     assert sorted(per_file.collect()) == sorted(combined.collect())
+
+
+def test_small_files_share_sequence_files(spark, tmp_path):
+    folder = tmp_path / "many, small"  # a comma separates paths in Hadoop's settings
+    folder.mkdir()
+    for i in range(20):
+        (folder / f"f{i:02d}.log").write_bytes(ODD_TEXT)
+    dst = str(tmp_path / "packed")
+    sequence.text_to_sequence_file(spark, str(folder), dst)
+    assert sum(f.startswith("part-") for f in os.listdir(dst)) < 20
+    assert sorted(tuple(r) for r in sequence.read_sequence_file(spark, dst).collect()) == sorted(ODD_LINES * 20)
+
+
+def test_records_with_line_feeds_are_refused_as_text(spark, tmp_path):
+    records = str(tmp_path / "records")
+    sequence.write_sequence_file(spark.createDataFrame([(7, "two\nlines")], "byte_offset bigint, line string"), records)
+    assert sequence.sequence_file_to_text(spark, records).collect()[0].line == "two\nlines"
+    with pytest.raises(Exception, match="line feed .* offset 7"):
+        sequence.sequence_file_to_text(spark, records, str(tmp_path / "text"))

@@ -18,11 +18,11 @@ LOG_JOBS = [
     "monthly_document_counts", "malformed_log_lines", "log_file_quality_summary",
     "ip_key_disagreement", "redelivered_log_rows", "client_subnet_heavy_hitters",
     "not_found_targets", "daily_top_client_share",
-    "visit_path_steps", "merged_daily_log", "typed_access_log",
+    "visit_path_steps", "merged_daily_log", "typed_access_log", "client_cohort_retention", "client_peak_rate",
 ]
 
 TEXT_JOBS = ["word_tokens", "top_words", "word_count_per_play", "word_document_frequency",
-             "text_line_count", "play_search_index"]
+             "text_line_count", "play_search_index", "play_speeches", "word_collocations", "catalog_load_audit"]
 
 
 @pytest.fixture(scope="module")
