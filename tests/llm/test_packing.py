@@ -47,7 +47,7 @@ def test_words_encode_like_whole_texts(vocabulary):
 
     tokenizer = Tokenizer.from_str(vocabulary)
     # Made-up texts with accents, marks, scripts, spaces and controls that a tokenizer may treat alike or apart.
-    parts = ["Don't", "isn’t", "É", "é", "́", " ", " ", " ", "\x1c", "\x85", "\n\t", "ΣΑΣ", "İI", "한글", "𝔘", "12a3", "...", ",'s", "<|endoftext|>", "ﬁ", "a" * 300]
+    parts = ["J̌", "T̈,", "Don't", "isn’t", "É", "é", "́", " ", " ", " ", "\x1c", "\x85", "\n\t", "ΣΑΣ", "İI", "한글", "𝔘", "12a3", "...", ",'s", "<|endoftext|>", "ﬁ", "a" * 300]
     draw = random.Random(5)
     encoder = packing.WordEncoder(vocabulary)
     for _ in range(500):
