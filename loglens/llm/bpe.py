@@ -5,7 +5,8 @@ two token lists are joined. Only tokens near the seam can change: a window
 around it is encoded again and grows until the tokens at both of its edges fit
 their outer neighbours. Two neighbours fit if their joint bytes encode to just
 these two tokens. A token list whose neighbours all fit is the one encoding of
-its bytes, so everything outside the window is final.
+its bytes, so everything outside the window is final. Decoding joins the
+tokens' bytes pair by pair up the same kind of tree.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import accumulate, chain
+from operator import add
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -47,8 +49,10 @@ def latin_pattern(pattern: str) -> re.Pattern:
     return re.compile("".join(out))
 
 
-LEAF_BYTES = 16
 CACHED_PIECES = 100_000
+#: Longer windows find their next merge with a heap, not by looking through all pairs.
+SHORT_WINDOW = 100
+_NO_MERGE = 1 << 60
 
 
 def read_ranks(spark, path: str) -> dict[bytes, int]:
@@ -66,8 +70,7 @@ class TreeEncoder:
         self.any_split = regex.compile(pattern).findall
         self.latin_split = latin_pattern(pattern).findall
         self.known: dict[str, list[int]] = {}
-        self.fitting: dict[tuple[int, int], bool] = {}
-        self.table: pa.Array | None = None  # the tokens by id, for decoding
+        self.pairs: dict[tuple[int, int], list[int]] = {}
 
     def split(self, text: str) -> list[str]:
         try:
@@ -77,56 +80,87 @@ class TreeEncoder:
         return self.latin_split(text)
 
     def merge(self, data: bytes) -> list[int]:
-        """Encode a short byte string directly: merge the lowest-ranked pair until none is left."""
+        """Encode a window directly: merge the lowest-ranked pair until none is left."""
         ranks = self.ranks
         if data in ranks:
             return [ranks[data]]
+        if len(data) > SHORT_WINDOW:
+            return self._merge_long(data)
         parts = [data[i:i + 1] for i in range(len(data))]
-        pairs = [ranks.get(data[i:i + 2], 1 << 60) for i in range(len(data) - 1)]
+        pairs = [ranks.get(data[i:i + 2], _NO_MERGE) for i in range(len(data) - 1)]
         while pairs:
             low = min(pairs)
-            if low == 1 << 60:
+            if low == _NO_MERGE:
                 break
             i = pairs.index(low)
             parts[i] += parts.pop(i + 1)
             pairs.pop(i)
             if i:
-                pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], 1 << 60)
+                pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], _NO_MERGE)
             if i < len(pairs):
-                pairs[i] = ranks.get(parts[i] + parts[i + 1], 1 << 60)
+                pairs[i] = ranks.get(parts[i] + parts[i + 1], _NO_MERGE)
         return [ranks[p] for p in parts]
 
+    def _merge_long(self, data: bytes) -> list[int]:
+        """:meth:`merge` in nearly linear time. A part is known by its first byte's place; ``ends`` says where it ends."""
+        ranks, n = self.ranks, len(data)
+        ends, starts = list(range(1, n + 1)), list(range(n))  # starts: of the part that ends before a place
+        starts = [-1, *starts]
+        heap = [(ranks[data[i:i + 2]], i, i + 2) for i in range(n - 1) if data[i:i + 2] in ranks]
+        heapify(heap)
+        while heap:
+            _, start, end = heappop(heap)
+            middle = ends[start]
+            if middle >= end or starts[middle] != start or ends[middle] != end or starts[end] != middle:
+                continue  # one of the two has been merged since
+            ends[start], starts[end], starts[middle] = end, start, -1
+            if start and (rank := ranks.get(data[starts[start]:end])) is not None:
+                heappush(heap, (rank, starts[start], end))
+            if end < n and (rank := ranks.get(data[start:ends[end]])) is not None:
+                heappush(heap, (rank, start, ends[end]))
+        out, start = [], 0
+        while start < n:
+            out.append(ranks[data[start:ends[start]]])
+            start = ends[start]
+        return out
+
+    def pair(self, left: int, right: int) -> list[int]:
+        """The encoding of two tokens' joint bytes. Tokens that can be neighbours stay as they are."""
+        both = (left, right)
+        found = self.pairs.get(both)
+        if found is None:
+            if len(self.pairs) >= CACHED_PIECES:
+                self.pairs.clear()
+            found = self.pairs[both] = self.merge(self.tokens[left] + self.tokens[right])
+        return found
+
     def fits(self, left: int, right: int) -> bool:
         """Whether two tokens can stand next to each other in an encoding."""
-        pair = (left, right)
-        if pair not in self.fitting:
-            if len(self.fitting) >= CACHED_PIECES:
-                self.fitting.clear()
-            both = self.tokens[left] + self.tokens[right]
-            self.fitting[pair] = self.merge(both) == [left, right]
-        return self.fitting[pair]
+        return self.pair(left, right) == [left, right]
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
         """The encoding of two neighbouring byte strings from their own encodings."""
-        if not left or not right:
-            return left + right
-        if self.fits(left[-1], right[0]):
-            return left + right
         before, after = 1, 1
+        middle = self.pair(left[-1], right[0])
+        if middle == [left[-1], right[0]]:
+            return left + right
         while True:
-            window = left[-before:] + right[:after]
-            middle = self.merge(b"".join(map(self.tokens.__getitem__, window)))
             left_ok = before >= len(left) or self.fits(left[-before - 1], middle[0])
             right_ok = after >= len(right) or self.fits(middle[-1], right[after])
             if left_ok and right_ok:
                 return left[:max(0, len(left) - before)] + middle + right[after:]
             before, after = before * (1 if left_ok else 2), after * (1 if right_ok else 2)
+            middle = self.merge(b"".join(map(self.tokens.__getitem__, left[-before:] + right[:after])))
 
     def piece(self, data: bytes) -> list[int]:
-        """Encode one match of the split pattern."""
-        if len(data) <= LEAF_BYTES or data in self.ranks:
-            return self.merge(data)
-        half = len(data) // 2
+        """Encode one match of the split pattern.
+
+        The left part's length is a power of two: in long runs of one character
+        the tokens then fit at every seam.
+        """
+        if data in self.ranks:
+            return [self.ranks[data]]
+        half = 1 << (len(data) - 1).bit_length() - 1
         return self.join(self.piece(data[:half]), self.piece(data[half:]))
 
     def encode(self, text: str) -> list[int]:
@@ -143,15 +177,13 @@ class TreeEncoder:
                         known[match] = found[i]
         return list(chain.from_iterable(found))
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The bytes of each token list: every token's bytes, concatenated."""
-        if self.table is None:
-            self.table = pa.array([self.tokens.get(i, b"") for i in range(max(self.tokens) + 1)], pa.large_binary())
-        ids = ids.fill_null([])
-        joined = self.table.take(ids.flatten())
-        ends = np.frombuffer(joined.buffers()[1], np.int64, len(joined) + 1, joined.offset * 8) if len(joined) else np.zeros(1, np.int64)
-        starts = ids.offsets.to_numpy() - ids.offsets[0].as_py()
-        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends[starts].tobytes()), joined.buffers()[2]]).cast(pa.binary())
+    def decode(self, ids: list[int]) -> bytes:
+        """The bytes of a token list: neighbours are joined until one string is left."""
+        parts = list(map(self.tokens.__getitem__, ids))
+        while len(parts) > 1:
+            last = parts[-1:] if len(parts) % 2 else []
+            parts = [*map(add, parts[::2], parts[1::2]), *last]
+        return parts[0] if parts else b""
 
 
 _encoders: dict[int, TreeEncoder] = {}
@@ -179,7 +211,7 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids
     Null and empty texts give an empty array. Rows are independent, so repeated
     rows and very long texts need nothing special.
     """
-    small_batches(df)
+    small_batches(df, 200, 16 << 20)
     shared = _shared(df.sparkSession, ranks, pattern)
     kept = [c for c in df.columns if c not in (text, ids)]
     out = df.select(*(F.col(f"`{c}`") for c in kept), F.lit(None).cast("array<int>").alias(ids)).schema
@@ -197,7 +229,7 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids
 
 def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", data: str = "decoded") -> DataFrame:
     """``df`` with a binary column ``data``: the bytes its token ids stand for (null: empty)."""
-    small_batches(df)
+    small_batches(df, 200, 16 << 20)
     shared = _shared(df.sparkSession, ranks, SPLIT_PATTERN)
     kept = [c for c in df.columns if c != data]
     out = df.select(*(F.col(f"`{c}`") for c in kept), F.lit(None).cast("binary").alias(data)).schema
@@ -205,6 +237,8 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), encoder.decode(batch.column(ids))], [*kept, data])
+            lists = batch.column(ids)
+            found = [encoder.decode(lists[i].values.to_numpy().tolist()) if lists[i].is_valid else b"" for i in range(len(lists))]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(found, pa.binary())], [*kept, data])
 
     return df.select(*(F.col(f"`{c}`") for c in kept)).mapInArrow(run, out)

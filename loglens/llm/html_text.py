@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,9 +20,19 @@ from pyspark.sql import functions as F
 
 from loglens.llm.common import small_batches
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(script|style|template|noscript|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.IGNORECASE | re.DOTALL)
+_RAW = r"<(script|style|template|noscript|textarea|iframe|svg|title)\b"
+
+
+def _markup(end: str, attributes: str) -> re.Pattern:
+    """A comment, declaration, element without markup in it, or tag, which the characters ``end`` don't lie in."""
+    return re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^{end}]*+>|{_RAW}[^{end}]*+>.*?(?:</\1\s*>|\Z)"
+                      rf"|<(/?)([a-z][^\s/{end}]*+)({attributes})>|(<)(?=[a-z/!?])", re.IGNORECASE | re.DOTALL)
+
+
+#: Quoted values may hold ``>``; a quote without a partner is a character like others.
+_TOKEN = _markup(">", r"""(?:[^'">]++|"[^"]*+"|'[^']*+'|['"])*+""")
+#: After a tag that never ends, tags end before the next ``<``. No part of a page is thus read again for every ``<``.
+_SHORT_TOKEN = _markup("<>", "[^<>]*+")
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -59,13 +69,15 @@ class _Page:
         self.furniture, self.link, self.main = [False], [False], [False]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self.block = 0
-        stack, at = [0], 0
-        for m in _TOKEN.finditer(source):
-            self._text(stack[-1], source[at:m.start()])
+        self.stack = [0]  # open elements
+        self.depths: dict[str, list[int]] = {}  # their places in the stack, by tag
+        at = 0
+        for m in self._tokens(source):
+            self._text(source[at:m.start()])
             at = m.end()
             if m[3]:
-                self._element(stack, m[3].lower(), bool(m[2]), m[4])
-        self._text(stack[-1], source[at:])
+                self._element(m[3].lower(), bool(m[2]), m[4])
+        self._text(source[at:])
         for i in range(len(self.parent) - 1, 0, -1):
             self.last[self.parent[i]] = max(self.last[self.parent[i]], self.last[i])
         # Furniture is left out, unless it is a frame around the article.
@@ -77,23 +89,31 @@ class _Page:
             self.aside[i] = self.aside[up] or self.furniture[i] and (self.main[up] or not holds_main[i])
         self.texts = [t for t in self.texts if not self.aside[t[0]]]
 
-    def _text(self, element: int, raw: str) -> None:
+    @staticmethod
+    def _tokens(source: str) -> Iterator[re.Match]:
+        for m in _TOKEN.finditer(source):
+            if m[5]:
+                yield from (short for short in _SHORT_TOKEN.finditer(source, m.start()) if not short[5])
+                return
+            yield m
+
+    def _text(self, raw: str) -> None:
         if raw:
-            self.texts.append((element, self.block, html.unescape(raw)))
+            self.texts.append((self.stack[-1], self.block, html.unescape(raw)))
 
-    def _element(self, stack: list[int], tag: str, ends: bool, attributes: str) -> None:
+    def _element(self, tag: str, ends: bool, attributes: str) -> None:
         if tag not in INLINE:
             self.block += 1
         elif tag == "br":
-            self._text(stack[-1], " ")
+            self._text(" ")
         if ends:
-            self._close(stack, {tag}, ())
+            self._close({tag}, ())
             return
-        if tag not in INLINE:
-            self._close(stack, {"p"}, ("table", "button", "object"))
+        if tag not in INLINE and self.depths.get("p"):
+            self._close({"p"}, ("table", "button", "object"))
         if tag in _ENDS:
-            self._close(stack, _ENDS[tag], _LISTS)
-        top = stack[-1]
+            self._close(_ENDS[tag], _LISTS)
+        top = self.stack[-1]
         self.parent.append(top)
         self.tag.append(tag)
         self.last.append(len(self.tag) - 1)
@@ -101,15 +121,16 @@ class _Page:
         self.furniture.append(_is_furniture(tag, attributes, self.main[top]))
         self.link.append(self.link[top] or tag == "a")
         if tag not in VOID and not attributes.endswith("/"):
-            stack.append(len(self.tag) - 1)
-
-    def _close(self, stack: list[int], tags: set[str], barriers) -> None:
-        for k in range(len(stack) - 1, 0, -1):
-            if self.tag[stack[k]] in tags:
-                del stack[k:]
-                return
-            if self.tag[stack[k]] in barriers:
-                return
+            self.depths.setdefault(tag, []).append(len(self.stack))
+            self.stack.append(len(self.tag) - 1)
+
+    def _close(self, tags: Iterable[str], barriers: Iterable[str]) -> None:
+        """Close the innermost open element of ``tags``, unless one of ``barriers`` is open inside it."""
+        found, barrier = (max((self.depths[t][-1] for t in names if self.depths.get(t)), default=0) for names in (tags, barriers))
+        if found > barrier:
+            for element in self.stack[found:]:
+                self.depths[self.tag[element]].pop()
+            del self.stack[found:]
 
     def densities(self) -> list[float]:
         """Composite density of every element: characters per tag, adjusted by the links' share of both."""

@@ -8,13 +8,12 @@ near tie marks the text as ambiguous.
 
 from __future__ import annotations
 
-import itertools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ MOST_EVIDENCE = 30.0
 _FOLD = np.full(256, 32, np.uint32)
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
 _FOLD[128:] = np.arange(128, 256)
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def trigram_buckets(text: bytes) -> Iterator[np.ndarray]:
@@ -44,23 +43,17 @@ def trigram_buckets(text: bytes) -> Iterator[np.ndarray]:
 
 
 def codewords(languages: int) -> np.ndarray:
-    """A 0/1 row for each language; every two rows differ in as many bits as can be had.
-
-    Up to six languages get every split of them in two groups. More languages
-    get the best of many random codes.
-    """
-    if languages <= 6:
-        bits = [(1, *rest) for rest in itertools.product((0, 1), repeat=max(0, languages - 1)) if not all(rest)]
-        return np.array(bits, np.int8).reshape(len(bits), languages).T
+    """A 0/1 row for each language: of many random codes, the one whose closest rows differ in most bits."""
     rng = np.random.default_rng(7)
-    length = 8 * int(np.ceil(np.log2(languages)))
+    length = 8 * int(np.ceil(np.log2(max(1, languages))))
 
     def least_distance(code):
         apart = (code[:, None] != code[None]).sum(-1)
-        return apart[np.triu_indices(languages, 1)].min()
+        return apart[np.triu_indices(languages, 1)].min(initial=length)
 
-    codes = (rng.integers(0, 2, (languages, length), np.int8) for _ in range(200))
-    return max((c for c in codes if np.ptp(c, axis=0).all()), key=least_distance)
+    codes = (rng.integers(0, 2, (languages, 4 * length), np.int8) for _ in range(200))
+    # A bit that all languages share tells nothing.
+    return max((c[:, c.any(0) & ~c.all(0)][:, :length] for c in codes), key=least_distance)
 
 
 @dataclass

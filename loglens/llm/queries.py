@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, decontaminate, embedding_dup, html_text, language_id, lm_score, merkle, near_dup, packing, quality
+from loglens.llm import bpe, decontaminate, embedding_dup, html_text, language_id, lm_score, merkle, near_dup, packing, quality, url_filter
 from loglens.llm.common import in_fold
 from loglens.sources.tables import table_path
 
@@ -66,6 +66,18 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
     return embedding_dup.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
 
 
+#: The longest rule that fits a page's URL decides; links between hosts decide about the others.
+URL_RULES = [url_filter.Rule("block", "net"), url_filter.Rule("allow", "example.net", "/en/"),
+             url_filter.Rule("block", "example.com", "/de/"), url_filter.Rule("allow", "org", "/fr/")]
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to use each web page, by rules on its URL, else by the trust in its host."""
+    pages = _table(spark, tables_dir, "pages")
+    links = url_filter.page_links(pages).union(url_filter.domain_links(pages))
+    return url_filter.judge_urls(pages, URL_RULES, links)
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = html_text.extract_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))

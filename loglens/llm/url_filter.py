@@ -48,6 +48,22 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     return pages.select(F.col(url).alias("source"), F.explode(targets).alias("target"))
 
 
+def domain_links(pages: DataFrame, url: str = "url") -> DataFrame:
+    """``source, target`` from each page's host to its parent domain, and on up to the last two names.
+
+    A site and its subdomains belong together even where no page links them:
+    trust reaches the parent, and distrust in the parent its subdomains.
+    """
+    hosts = pages.select(url_host(F.col(url)).alias("host")).distinct().where(r"host rlike '[^0-9.]'")
+    names = hosts.select(F.split("host", r"\.").alias("names")).where("size(names) > 2")
+
+    def domain(first: Column) -> Column:
+        return F.concat(F.lit("://"), F.array_join(F.slice("names", first, F.size("names")), "."))
+
+    steps = F.transform(F.sequence(F.lit(1), F.size("names") - 2), lambda i: F.struct(domain(i).alias("source"), domain(i + 1).alias("target")))
+    return names.select(F.inline(steps)).distinct()
+
+
 def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = 20, follow: float = 0.85) -> DataFrame:
     """``kind, host, mass`` after ``rounds`` steps of personalised PageRank.
 

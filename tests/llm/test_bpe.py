@@ -2,8 +2,8 @@
 
 import os
 import random
+import time
 
-import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -28,15 +28,23 @@ def test_random_texts_match_the_peer_and_round_trip(ranks, peer):
     texts = ["".join(draw.choices(draw.sample(parts, draw.randint(1, 6)), k=draw.randint(0, 300))) for _ in range(500)]
     ids = [encoder.encode(t) for t in texts]
     assert ids == [peer.encode_ordinary(t) for t in texts]
-    assert encoder.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == [t.encode() for t in texts]
+    assert [encoder.decode(i) for i in ids] == [t.encode() for t in texts]
 
 
 def test_long_pieces_are_joined_from_halves(ranks, peer):
     encoder = bpe.TreeEncoder(ranks)
-    for text in ("ab" * 3000, "=" * 999, "é" * 2001, "antidisestablishmentarianism" * 40):
+    for text in ("ab" * 3000, "=" * 999, "é" * 2001, "日本" * 1500, "antidisestablishmentarianism" * 40, "".join(random.Random(2).choices("abcxyz", k=5000))):
         assert encoder.encode(text) == peer.encode_ordinary(text)
 
 
+def test_hundreds_of_thousands_of_equal_characters(ranks, peer):
+    encoder = bpe.TreeEncoder(ranks)
+    started = time.monotonic()
+    assert encoder.encode("=" * 400_001) == [*peer.encode_ordinary("=" * 64) * 6250, *peer.encode_ordinary("=")]
+    assert len(encoder.encode("é=" * 50_000)) == 100_000
+    assert time.monotonic() - started < 20
+
+
 def test_table_with_null_empty_and_repeated_rows_and_other_columns(spark, ranks):
     rows = [(1, None, "x"), (2, "", None), (3, "one two", "y"), (3, "one two", "y")]
     df = spark.createDataFrame(rows, "id int, text string, decoded string")

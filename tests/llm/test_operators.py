@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -53,7 +54,9 @@ def test_benchmark_passages_match_brute_force(spark):
     items = [(1, _prose(1, 30)), (2, _prose(2, 13)), (3, "Short, item!"), (4, None), (5, "..."), (1, _prose(1, 30)), (None, "da de")]
     docs = [(1, _prose(7, 40) + " " + _prose(1, 30)[5:].upper() + " x " + _prose(2, 13)), (2, _prose(2, 12)), (3, "a short-item b short item"),
             (4, None), (5, ""), (6, _prose(1, 30) * 2)]
-    words = lambda t: re.findall(r"[^\x00-/:-`{-\x7f]+", (t or "").lower())
+    def words(t):
+        return re.findall(r"[^\x00-/:-`{-\x7f]+", (t or "").lower())
+
     want = {}
     for doc, text in docs:
         w, hit, found = words(text), set(), set()
@@ -95,12 +98,12 @@ def test_language_of_texts_and_of_odd_rows(spark):
     kinds = {"aa": "shorn thing the and", "bb": "über schön und der", "cc": "niño mañana que los"}
     rows = [(f"{t} {t} {k}", name) for name, t in kinds.items() for k in range(5)]
     model = language_id.train(spark.createDataFrame([*rows, (None, "aa"), ("x", None)], "text string, lang string"))
-    asked = spark.createDataFrame([("the thing",), ("schön der",), ("que mañana",), (None,), ("",), ("12 !",)], "text string")
+    asked = spark.createDataFrame([("the thing",), ("schön der",), ("que mañana",), (None,), ("",), ("12 ! ½ ² Ⅷ",)], "text string")
     assert [r.lang_pred for r in language_id.identify(asked, model).collect()] == ["aa", "bb", "cc", "und", "und", "und"]
     nothing = language_id.train(spark.createDataFrame([], "text string, lang string"))
     assert {r.lang_pred for r in language_id.identify(asked, nothing).collect()} == {"und"}
-    code = language_id.codewords(20)
-    assert min((a != b).sum() for a, b in itertools.combinations(code, 2)) >= 10
+    for n, apart in ((2, 4), (4, 6), (7, 9), (20, 10)):
+        assert min((a != b).sum() for a, b in itertools.combinations(language_id.codewords(n), 2)) >= apart
 
 
 def test_quality_learns_from_other_folds_only(spark):
@@ -133,6 +136,50 @@ def test_article_in_several_blocks(tag, frame):
     assert html_text.main_text(f"<html><body>{frame.format(blocks)}{links}</body></html>") == "\n".join(t for part in parts for t in part)
 
 
+@pytest.mark.parametrize("part, ending", [('<a "', ""), ('<a "', "x>"), ("<a ", '">'), ("<div>", "x"), ("<p><table><div>", "x"), ("<script ", "")])
+def test_hostile_pages_take_linear_time(part, ending):
+    started = time.monotonic()
+    html_text.main_text(part * (1_000_000 // len(part)) + ending)
+    assert time.monotonic() - started < 15
+
+
+def test_pages_as_a_table(spark):
+    rows = [(1, None, "u", "mine"), (2, "", None, "mine"), (3, "<p>a &lt; b", "u", None), (3, "<p>a &lt; b", "u", None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string, url string, text string")
+    got = html_text.extract_text(pages)
+    assert got.columns == ["page_id", "url", "text"]
+    assert sorted(r.text for r in got.collect()) == ["", "", "a < b", "a < b"]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_subdomains_share_the_distrust_in_their_parent(spark):
+    urls = ["http://shop.bad.com/x", "http://bad.com/ads/1", "http://www.shop.bad.com/", "http://good.com/", "http://10.0.0.1/", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    links = url_filter.domain_links(pages)
+    assert sorted(map(tuple, links.collect())) == [("://shop.bad.com", "://bad.com"), ("://www.shop.bad.com", "://shop.bad.com")]
+    got = url_filter.judge_urls(pages, [url_filter.Rule("block", "bad.com", "/ads/")], links)
+    assert {r.page_id: r.verdict for r in got.collect()} == {0: "block", 1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
+    assert url_filter.judge_urls(pages.limit(0), [], links.limit(0)).count() == 0
+
+
+def test_propagated_mass_matches_plain_pagerank(spark):
+    draw = random.Random(8)
+    links = {(draw.randrange(12), draw.randrange(12)) for _ in range(40)}
+    out = Counter(a for a, _ in links)
+    edges = spark.createDataFrame([("trust", str(a), str(b), 1 / out[a]) for a, b in links], "kind string, host string, to string, share double")
+    seeds = spark.createDataFrame([("trust", "0", 0.25), ("trust", "5", 0.75)], "kind string, host string, seed double")
+    seed = np.zeros(12)
+    seed[[0, 5]] = 0.25, 0.75
+    mass = seed
+    for _ in range(20):
+        sent = np.zeros(12)
+        for a, b in links:
+            sent[b] += mass[a] / out[a]
+        mass = 0.85 * sent + 0.15 * seed
+    got = {int(r.host): r.mass for r in url_filter.propagate(edges, seeds).collect()}
+    assert [got.get(i, 0.0) for i in range(12)] == pytest.approx(list(mass))
+
+
 def test_urls_by_rule_and_by_links(spark):
     pages = spark.createDataFrame([(1, "http://A.good.org/x?q"), (2, "https://bad.net/y"), (3, "http://friend.com/"), (4, "http://shady.com/p#f"), (5, None), (6, "no url")], "page_id long, url string")
     links = spark.createDataFrame([("http://a.good.org/x", "http://friend.com/"), ("http://shady.com/p", "http://bad.net/")], "source string, target string")
