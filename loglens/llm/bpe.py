@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import accumulate, chain
+from itertools import accumulate
 from operator import add
 
 import pyarrow as pa
@@ -69,7 +70,7 @@ class TreeEncoder:
         self.tokens = {i: b for b, i in ranks.items()}
         self.any_split = regex.compile(pattern).findall
         self.latin_split = latin_pattern(pattern).findall
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], list[int]] = {}
 
     def split(self, text: str) -> list[str]:
@@ -165,6 +166,10 @@ class TreeEncoder:
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a whole text; each match of the split pattern is encoded separately."""
+        return array("i", self.encode_packed(text)).tolist()
+
+    def encode_packed(self, text: str) -> bytes:
+        """:meth:`encode` as the bytes of 32-bit numbers, which take less room and join faster."""
         known, matches = self.known, self.split(text)
         found = list(map(known.get, matches))
         if None in found:
@@ -172,10 +177,10 @@ class TreeEncoder:
                 known.clear()
             for i, match in enumerate(matches):
                 if found[i] is None:
-                    found[i] = known.get(match) or self.piece(match.encode())
+                    found[i] = known.get(match) or array("i", self.piece(match.encode())).tobytes()
                     if len(match) <= 64:
                         known[match] = found[i]
-        return list(chain.from_iterable(found))
+        return b"".join(found)
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes of a token list: neighbours are joined until one string is left."""
@@ -219,9 +224,10 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
         for batch in batches:
-            found = [pa.array(encoder.encode(t.decode()), pa.int32()) for t in text_bytes(batch, text)]
-            lists = pa.ListArray.from_arrays(
-                pa.array([0, *accumulate(map(len, found))], pa.int32()), pa.concat_arrays(found) if found else pa.array([], pa.int32()))
+            found = [encoder.encode_packed(t.decode()) for t in text_bytes(batch, text)]
+            ends = [0, *accumulate(len(f) // 4 for f in found)]
+            tokens = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(found))])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists], [*kept, ids])
 
     return df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`")).mapInArrow(run, out)
