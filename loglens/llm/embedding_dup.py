@@ -1,19 +1,21 @@
 """Near-duplicate embeddings by quantised tile products.
 
-Vectors are compared in square tiles. A tile first multiplies int8 codes,
-whose whole-number sums are exact in single precision. Each vector's own
-rounding error bounds how far such a product can be off, so only pairs that
-may reach the threshold and aren't certain to are computed again in double
-precision. A tile returns link counts and one link a vector to a neighbour in
-its group, never all pairs.
+Vectors are compared in square tiles. A tile gets int8 codes only and
+multiplies them exactly. Each vector's own rounding error bounds how far such a
+product can be off, so most pairs are settled by it. Where a pair may lie on
+either side of the threshold, its tile asks for the two full vectors, and a
+second pass computes just these pairs in double precision. A tile returns link
+counts and one link a vector to a neighbour in its group, never all pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,12 @@ def usable(vector: str) -> Column:
     return F.coalesce(F.forall(v, lambda x: x.isNotNull() & (F.abs(x) < math.inf) & ~F.isnan(x)) & F.exists(v, lambda x: x != 0), F.lit(False))
 
 
+def unit_vectors(x: np.ndarray) -> np.ndarray:
+    """Rows of ``x`` at length 1; a power of two first keeps squares of extreme values finite."""
+    x = np.ldexp(x, -np.frexp(np.abs(x).max(1, keepdims=True))[1])
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Int8 codes of unit vectors, their scales, and the length of what rounding lost."""
     scale = np.abs(unit).max(1) / 127
@@ -38,6 +46,19 @@ def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, scale, np.linalg.norm(unit - codes * scale[:, None], axis=1)
 
 
+def _with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds ``size, codes, scale, lost`` to rows with a vector ``v``."""
+    for batch in batches:
+        sizes = pc.list_value_length(batch.column("v")).to_numpy(zero_copy_only=False)
+        for size in np.unique(sizes):
+            part = batch.take(pa.array(np.flatnonzero(sizes == size)))
+            x = part.column("v").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
+            codes, scale, lost = quantise(unit_vectors(x))
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, pa.array(np.full(len(x), size, np.int32)), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(scale), pa.array(lost)],
+                [*part.schema.names, "size", "codes", "scale", "lost"])
+
+
 def unite(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
     """Merge the groups of linked rows in place; ``root`` names each row's smallest group member."""
     while len(i):
@@ -49,34 +70,66 @@ def unite(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
             root[:] = up
 
 
-def tile_links(x: np.ndarray, split: int, weight: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links between ``x[:split]`` and ``x[split:]``, or within ``x`` if ``split`` is its length.
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Exact products of int8 codes: single precision holds any sum of 1,024 of them."""
+    total = left[:, :1024].astype(np.float32) @ right[:1024]
+    for k in range(1024, len(right), 1024):
+        total = total.astype(np.float64) + left[:, k:k + 1024].astype(np.float32) @ right[k:k + 1024]
+    return total
+
+
+def close_pairs(codes: np.ndarray, scale: np.ndarray, lost: np.ndarray, split: int, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of rows ``i < j`` that may reach the threshold, and whether they certainly do.
 
-    Returns each row's summed weight of linked rows and its group's first row.
+    Compares the first ``split`` rows with the others, or all rows with each
+    other if ``split`` is their number. A pair's answer doesn't depend on which
+    other rows are there.
     """
-    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
-    codes, scale, lost = quantise(unit)
-    within = split == len(x)
-    other = np.arange(0 if within else split, len(x))
+    other = np.arange(0 if split == len(codes) else split, len(codes))
     right = np.ascontiguousarray(codes[other].T, np.float32)
-    links, root = np.zeros(len(x), np.int64), np.arange(len(x))
     for start in range(0, split, _STRIP):
         rows = np.arange(start, min(split, start + _STRIP))
-        near = (codes[rows].astype(np.float32) @ right) * scale[rows, None].astype(np.float32) * scale[other].astype(np.float32)
+        near = _products(codes[rows], right) * scale[rows, None].astype(np.float32) * scale[other].astype(np.float32)
         # |u.v - u'.v'| <= |u - u'| + |u'| |v - v'|, and |u'| <= 1 + |u - u'|
         off = (lost[rows, None] + (1 + lost[rows, None]) * lost[other] + _SLACK).astype(np.float32)
         i, j = np.nonzero(near >= threshold - off)
-        unsure = near[i, j] < threshold + off[i, j]
+        certain = near[i, j] >= threshold + off[i, j]
         i, j = rows[i], other[j]
-        keep = ~unsure
-        check = np.flatnonzero(unsure)
-        for part in np.array_split(check, len(check) // 100_000 + 1):
-            keep[part] = np.einsum("ij,ij->i", unit[i[part]], unit[j[part]]) >= threshold
-        keep &= (i < j) | (not within)
+        once = i < j
+        yield i[once], j[once], certain[once]
+
+
+def tile_links(tile: pa.Table, threshold: float) -> pa.Table:
+    """``node, links, hub, unsure`` for the rows of a tile that have links or unsure pairs.
+
+    ``links`` counts linked vectors and ``hub`` is the first row of the group
+    within the tile. Without full vectors (column ``v``) unsure pairs are left
+    out and their rows marked; with them, only those pairs are settled.
+    """
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    ids, first = tile["node"].to_numpy(), tile["block"].to_numpy() == low
+    order = np.lexsort((ids, ~first))
+    tile, ids, split = tile.take(pa.array(order)), ids[order], int(first.sum())
+    if split == len(ids) and low != high:
+        split = 0  # the other block has no vectors of this length
+    codes = np.frombuffer(b"".join(tile["codes"].to_pylist()), np.int8).reshape(len(ids), -1)
+    scale, lost, copies = (tile[c].to_numpy() for c in ("scale", "lost", "copies"))
+    full = "v" in tile.column_names
+    if full:
+        unit = unit_vectors(tile["v"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(ids), -1))
+    links, root, unsure = np.zeros(len(ids), np.int64), np.arange(len(ids)), np.zeros(len(ids), bool)
+    for i, j, keep in close_pairs(codes, scale, lost, split, threshold):
+        if full:
+            i, j = i[~keep], j[~keep]
+            keep = np.concatenate([np.einsum("ij,ij->i", unit[i[k:k + 100_000]], unit[j[k:k + 100_000]]) >= threshold
+                                   for k in range(0, max(1, len(i)), 100_000)])
+        else:
+            unsure[i[~keep]] = unsure[j[~keep]] = True
         i, j = i[keep], j[keep]
-        links += np.bincount(i, weight[j], len(x)).astype(np.int64) + np.bincount(j, weight[i], len(x)).astype(np.int64)
+        links += np.bincount(i, copies[j], len(ids)).astype(np.int64) + np.bincount(j, copies[i], len(ids)).astype(np.int64)
         unite(root, i, j)
-    return links, root
+    told = (links > 0) | unsure
+    return pa.table({"node": ids[told], "links": links[told], "hub": ids[root][told], "unsure": unsure[told]})
 
 
 def near_duplicate_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", threshold: float = 0.95) -> DataFrame:
@@ -88,32 +141,30 @@ def near_duplicate_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str =
     and so do vectors of different lengths. Equal vectors are compared once.
     """
     rows = df.select(F.col(vec_id).alias("vec_id"), F.when(usable(vector), F.col(vector)).alias("v"))
-    classes = saved(rows.where(F.col("v").isNotNull()).groupBy("v").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
+    distinct = rows.where(F.col("v").isNotNull()).groupBy("v").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    extra = F.lit(0).alias("size"), F.lit(b"").alias("codes"), F.lit(0.0).alias("scale"), F.lit(0.0).alias("lost")
+    classes = saved(distinct.mapInArrow(_with_codes, distinct.select("*", *extra).schema), "vectors")
     blocks = max(1, -(-classes.count() // TILE_ROWS))
-    block = F.pmod(F.xxhash64("node"), F.lit(blocks))
-    tiles = (classes.select("node", "copies", F.col("v").cast("array<double>").alias("v"), F.size("v").alias("size"), block.alias("block"),
-                            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+    placed = classes.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
+    tiles = (placed.drop("v").withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
 
-    def compare(table: pa.Table) -> pa.Table:
-        low = table["low"][0].as_py()
-        ids, first = table["node"].to_numpy(), table["block"].to_numpy() == low
-        order = np.lexsort((ids, ~first))
-        ids, copies = ids[order], table["copies"].to_numpy()[order]
-        x = table["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]
-        split = int(first.sum())
-        links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        if split == len(ids) and table["high"][0].as_py() != low:
-            split = 0  # the other block has no vectors of this length
-        if split:
-            links, root = tile_links(x, split, copies, threshold)
-        linked = links > 0
-        return pa.table({"node": ids[linked], "links": links[linked], "hub": ids[root][linked]})
-
-    found = saved(tiles.groupBy("size", "low", "high").applyInArrow(compare, "node long, links long, hub long"), "vector-links")
+    def compare(key: tuple, tile: pa.Table) -> pa.Table:
+        found = tile_links(tile, threshold)
+        for name, value in zip(("size", "low", "high"), key):
+            found = found.append_column(name, pa.array([value.as_py()] * len(found), value.type))
+        return found
+
+    def across(tiles: DataFrame, label: str) -> DataFrame:
+        return saved(tiles.groupBy("size", "low", "high").applyInArrow(
+            compare, "node long, links long, hub long, unsure boolean, size int, low long, high long"), label)
+
+    settled = across(tiles, "vector-links")
+    unsure = settled.where("unsure").select("node", "low", "high").join(placed, "node")
+    found = settled.union(across(unsure, "vector-checks")).where("links > 0")
     groups = connected_components(found.select("node", "hub"))
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
-    known = classes.join(totals, "node", "left").join(groups, "node", "left")
+    known = classes.select("v", "node", "copies").join(totals, "node", "left").join(groups, "node", "left")
     return rows.join(known, "v", "left").select(
         "vec_id", F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"),
         F.coalesce("component", "node", "vec_id").alias("component_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -146,6 +147,21 @@ def _features(texts: list[bytes]) -> np.ndarray:
     return np.array([text_features(t) for t in texts], float).reshape(len(texts), len(FEATURES))
 
 
+def _first_by_hash(rows: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows of ``id, label``, the first by a hash of the id.
+
+    Counts by the hash's leading 16 bits tell where to stop reading. So little
+    more than the result is sorted, however many rows and tasks there are.
+    """
+    hashed = F.xxhash64("id")
+    lead = F.shiftright(hashed, 48)
+    counts = sorted(rows.groupBy(lead.alias("lead")).count().collect())
+    enough = next((r.lead for r, seen in zip(counts, accumulate(r["count"] for r in counts)) if seen >= most), None)
+    if enough is not None:
+        rows = rows.where(lead <= enough)
+    return rows.orderBy(hashed, "id", "label").limit(most)
+
+
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: str = "doc_id", text: str = "text",
           held_out: tuple[int, int] = (5, 0), most_rows: int = 50_000) -> AdditiveModel:
     """Fit on at most ``most_rows`` labelled documents, the first by a hash of their ids.
@@ -154,9 +170,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: st
     never learned from. A null text counts as empty.
     """
     small_batches(docs)
-    chosen = (labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull() & ~in_fold(doc_id, *held_out))
-              .select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label"))
-              .orderBy(F.xxhash64("id"), "id", "label").limit(most_rows))
+    known = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull() & ~in_fold(doc_id, *held_out))
+    chosen = _first_by_hash(known.select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label")), most_rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -94,6 +94,26 @@ def test_embeddings_match_brute_force(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (sum(i in pair for pair in links), part[i]) for i, _ in rows}
 
 
+def test_embeddings_at_the_threshold(spark, monkeypatch):
+    """Long and extreme vectors whose cosines lie closer to the threshold than their int8 codes can tell."""
+    monkeypatch.setattr(embedding_dup, "TILE_ROWS", 8)
+    rng = np.random.default_rng(5)
+    first, *others = np.linalg.qr(rng.normal(size=(1100, 31)))[0].T
+    cosines = 0.95 + np.linspace(-3e-3, 3e-3, 30)
+    x = [first * 1e200, *((c * first + np.sqrt(1 - c * c) * o) * 1e-200 for c, o in zip(cosines, others))]
+    df = spark.createDataFrame([(i, v.tolist(), "x", "x") for i, v in enumerate(x)], "vec_id long, embedding array<double>, codes string, block string")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dup.near_duplicate_vectors(df).collect()}
+    assert got == {0: (15, 0)} | {i: (int(c > 0.95), 0 if c > 0.95 else i) for i, c in enumerate(cosines, 1)}
+    assert embedding_dup.near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_first_labels_by_hash(spark):
+    rows = spark.range(2000).selectExpr("id % 1500 as id", "cast(id % 2 as double) as label")
+    want = sorted(map(tuple, rows.selectExpr("xxhash64(id)", "id", "label").collect()))
+    for most in (0, 1, 700, 2000, 5000):
+        assert [tuple(r) for r in quality._first_by_hash(rows, most).collect()] == [r[1:] for r in want[:most]]
+
+
 def test_language_of_texts_and_of_odd_rows(spark):
     kinds = {"aa": "shorn thing the and", "bb": "über schön und der", "cc": "niño mañana que los"}
     rows = [(f"{t} {t} {k}", name) for name, t in kinds.items() for k in range(5)]
