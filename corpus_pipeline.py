@@ -45,7 +45,9 @@ def no_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and digests that show what they decode to."""
     ranks = bpe.read_ranks(spark, f"file://{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
-    decoded = bpe.decode_ids(bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks), ranks)
+    # Stored first: encoding and decoding in one task would hold two Python workers, each with its vocabulary.
+    encoded = saved(bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks), "token-ids")
+    decoded = bpe.decode_ids(encoded, ranks)
     return decoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
