@@ -15,6 +15,7 @@ from loglens.sinks.documents import (KEYED_DOCUMENT_SCHEMA, keyed_documents, mer
 from loglens.streaming import jobs
 from loglens.streaming.runner import (running_counts, read_parquet_stream, start_append,
                                       start_running_counts, use_rocksdb_state_store)
+from tests.fixtures import log_frame
 from tests.oracle import rows
 
 K = ("log_file", "line_no")
@@ -182,3 +183,13 @@ def test_jobs_over_the_tables(spark, data_root, raw, job):
             "streaming_malformed_line_quarantine": lambda: quality.malformed_log_lines(raw, line_key=K),
             "idempotent_access_log_load": lambda: keyed_documents(raw)}[job]()
     assert rows(getattr(jobs, job)(spark, f"{data_root}/sf0.001").select(want.columns).collect()) == rows(want.collect())
+
+
+@pytest.mark.parametrize("job, batch", [
+    ("idempotent_access_log_load", keyed_documents),
+])
+def test_jobs_stream_a_table_stored_as_a_folder(spark, tmp_path, job, batch):
+    for table in ("access_log", "play_lines"):  # the same made-up lines in both
+        log_frame(spark, copies=[0, 5]).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    want = batch(log_frame(spark))
+    assert rows(getattr(jobs, job)(spark, str(tmp_path)).select(want.columns).collect()) == rows(want.collect())
