@@ -114,3 +114,9 @@ def test_search_index_and_lookup(spark, tmp_path):
     assert got["caf", "b"] == (1, [1], 1.386294) and len(got) == 6
     best = search.search(spark, str(tmp_path / "index"), ["The", "fox"]).collect()
     assert [(r.play, r.found) for r in best] == [("a", 2), ("b", 1), ("c", 1)]
+
+
+def test_a_line_is_parsed_once(spark):
+    """The pattern of a whole line stands once in the plan, not once for each field."""
+    parsed = log_frame(spark).select(C.log_entry("line").alias("entry"))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 1
