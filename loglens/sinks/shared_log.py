@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
 from loglens.operators._lines import project_lines
+from loglens.scratch import small_partitions
 
 
 def pseudonym(value: Column, secret: str) -> Column:
@@ -40,4 +41,5 @@ def write_shared_log(lines: DataFrame, path: str, secret: str, col: str = "line"
     if not secret:
         raise ValueError("pseudonyms need a secret")
     columns = {"client_id": pseudonym(C.client_field(col), secret), "content": shared_content(col)}
-    project_lines(lines, line_key, columns, keep_key=True).write.parquet(path)
+    with small_partitions(lines.sparkSession):
+        project_lines(lines, line_key, columns, keep_key=True).write.parquet(path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
 from loglens.operators._lines import project_lines
+from loglens.scratch import small_partitions
 
 ENTRY_SCHEMA = ("client string, auth_user string, request_time timestamp, method string, target string, protocol string, "
                 "status int, bytes bigint, referrer string, user_agent string")
@@ -25,8 +26,9 @@ def write_typed_log(lines: DataFrame, path: str, col: str = "line",
     """Write every distinct line to the typed table or, unchanged, to the quarantine under ``path`` (must not exist)."""
     parsed = project_lines(lines, line_key, {"entry": C.log_entry(col), "line": F.col(col)}, keep_key=True)
     outcome = F.when(F.col("entry").isNull(), "quarantine").otherwise("typed")
-    (parsed.select(*line_key, "entry.*", F.when(F.col("entry").isNull(), F.col("line")).alias("line"), outcome.alias("outcome"))
-     .write.partitionBy("outcome").parquet(path))
+    with small_partitions(lines.sparkSession):
+        (parsed.select(*line_key, "entry.*", F.when(F.col("entry").isNull(), F.col("line")).alias("line"), outcome.alias("outcome"))
+         .write.partitionBy("outcome").parquet(path))
 
 
 def _read(spark: SparkSession, path: str, columns: str, outcome: str) -> DataFrame:

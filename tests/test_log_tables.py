@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
 from loglens.operators import logs, search
+from loglens.scratch import LINE_PARTITIONS, small_partitions
 from loglens.sinks.daily_log import write_daily_log
 from loglens.sinks.typed_log import read_quarantine, read_typed_log, write_typed_log
 from tests.fixtures import log_frame
@@ -116,6 +117,15 @@ def test_search_index_and_lookup(spark, tmp_path):
     assert [(r.play, r.found) for r in best] == [("a", 2), ("b", 1), ("c", 1)]
 
 
+def test_whole_lines_are_shuffled_in_small_partitions(spark):
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(key, None)
+    with small_partitions(spark):
+        plan = spark.range(10).selectExpr("id % 3 AS k").distinct()._jdf.queryExecution().executedPlan().toString()
+        assert f", {LINE_PARTITIONS})" in plan
+    assert spark.conf.get(key, None) == before
+
+
 def test_a_line_is_parsed_once(spark):
     """The pattern of a whole line stands once in the plan, not once for each field."""
     parsed = log_frame(spark).select(C.log_entry("line").alias("entry"))
