@@ -16,19 +16,22 @@ from loglens.scratch import saved
 
 
 def number_rows(df: DataFrame, order: Sequence[str], within: Sequence[str] = (),
-                position: str = "position", total: str | None = None) -> DataFrame:
+                position: str = "position", total: str | None = None, drop_copies: bool = False) -> DataFrame:
     """``df`` with ``position``, each row's place from 1 in ``order`` among the rows equal in ``within``.
 
     Nulls come first, strings are compared by their UTF-8 bytes, and nulls in
     ``within`` form a group. ``order`` should tell any two different rows apart;
     rows that it ties get neighbouring numbers in no fixed order. With ``total``
-    a column of that name holds the group's number of rows. ``df`` is read
+    a column of that name holds the group's number of rows. With ``drop_copies``
+    rows that are equal in every column count once; their order brings them
+    together, so that takes no shuffle of its own. ``df`` is read
     twice (range partitioning samples it first), so store it if it is costly.
     """
     keys = [F.col(f"`{c}`") for c in (*within, *order)]
     columns = [F.col(f"`{c}`") for c in df.columns]
     # The high 31 bits of the id name the partition, the low 33 the row in it.
-    placed = saved(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranges = df.repartitionByRange(*keys)
+    placed = saved((ranges.distinct() if drop_copies else ranges).sortWithinPartitions(*keys)
                    .select(*columns, F.monotonically_increasing_id().alias("_row")), "numbered")
     part = F.shiftright("_row", 33)
     groups = [F.col(f"`{c}`").alias(f"_group{i}") for i, c in enumerate(within)]

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
-from loglens.operators._lines import project_lines
 from loglens.operators.numbering import number_rows
-from loglens.scratch import saved
+from loglens.scratch import saved, small_partitions
 from loglens.sources.hadoop import refuse_existing
 
 
@@ -26,12 +25,12 @@ def write_daily_log(lines: DataFrame, path: str, col: str = "line") -> DataFrame
     holds a day, and neither input order nor session time zone matters.
     """
     refuse_existing(lines.sparkSession, path)
-    epoch = C.request_epoch_seconds(col)
-    read = saved(project_lines(lines, ("log_file", "line_no"), {"epoch": epoch, "line": F.col(col)}, keep_key=True), "timed-lines")
-    read.where("epoch IS NULL").select("line").write.option("lineSep", "\n").text(f"{path}/untimed")
-    timed = read.where("epoch IS NOT NULL").select(C.utc_date(F.col("epoch")).alias("day"), "epoch", "log_file", "line_no", "line")
-    merged = saved(number_rows(timed, ["epoch", "log_file", "line_no"], ["day"])
-                   .select("day", "position", "log_file", "line_no", "line"), "daily-log")
-    (merged.repartitionByRange("day", "position").sortWithinPartitions("day", "position").select("day", "line")
-     .write.partitionBy("day").option("lineSep", "\n").text(f"{path}/days"))
+    columns = ["log_file", "line_no", "line"]
+    with small_partitions(lines.sparkSession):
+        read = saved(lines.select("log_file", "line_no", F.col(col).alias("line"), C.request_epoch_seconds(col).alias("epoch")), "timed-lines")
+        read.where("epoch IS NULL").select(*columns).distinct().select("line").write.option("lineSep", "\n").text(f"{path}/untimed")
+        timed = read.where("epoch IS NOT NULL").select(C.utc_date(F.col("epoch")).alias("day"), "epoch", *columns)
+        merged = number_rows(timed, ["epoch", "log_file", "line_no"], ["day"], drop_copies=True).select("day", "position", *columns)
+        (merged.repartitionByRange("day", "position").sortWithinPartitions("day", "position").select("day", "line")
+         .write.partitionBy("day").option("lineSep", "\n").text(f"{path}/days"))
     return merged

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
-from loglens.operators import logs, search
-from loglens.scratch import LINE_PARTITIONS, small_partitions
+from loglens.operators import logs, numbering, search
+from loglens.scratch import LINE_PARTITIONS, saved, small_partitions
 from loglens.sinks.daily_log import write_daily_log
 from loglens.sinks.typed_log import read_quarantine, read_typed_log, write_typed_log
 from tests.fixtures import log_frame
@@ -130,3 +130,12 @@ def test_a_line_is_parsed_once(spark):
     """The pattern of a whole line stands once in the plan, not once for each field."""
     parsed = log_frame(spark).select(C.log_entry("line").alias("entry"))
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 1
+
+
+def test_numbering_drops_copies_without_another_shuffle(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(numbering, "saved", lambda df, label: plans.append(df) or saved(df, label))
+    df = spark.createDataFrame([(i % 50, i % 2) for i in range(200)], "n int, g int").repartition(4)
+    numbered = numbering.number_rows(df, ["n"], ["g"], drop_copies=True)
+    assert sorted(r.position for r in numbered.collect()) == sorted([*range(1, 26)] * 2)
+    assert plans[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 0
