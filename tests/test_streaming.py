@@ -187,9 +187,10 @@ def test_jobs_over_the_tables(spark, data_root, raw, job):
 
 @pytest.mark.parametrize("job, batch", [
     ("idempotent_access_log_load", keyed_documents),
+    ("streaming_hourly_ip_count", logs.hourly_ip_count),
 ])
 def test_jobs_stream_a_table_stored_as_a_folder(spark, tmp_path, job, batch):
-    for table in ("access_log", "play_lines"):  # the same made-up lines in both
-        log_frame(spark, copies=[0, 5]).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    log_frame(spark, copies=[0, 5]).repartition(3).write.parquet(f"{tmp_path}/access_log.parquet")
+    log_frame(spark).repartition(3).write.parquet(f"{tmp_path}/play_lines.parquet")
     want = batch(log_frame(spark))
     assert rows(getattr(jobs, job)(spark, str(tmp_path)).select(want.columns).collect()) == rows(want.collect())
