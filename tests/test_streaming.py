@@ -192,6 +192,7 @@ def test_jobs_over_the_tables(spark, data_root, raw, job):
     ("streaming_ip_count", logs.ip_count),
     ("streaming_log_document_load", keyed_documents),
     ("streaming_malformed_line_quarantine", quality.malformed_log_lines),
+    ("streaming_monthly_ip_count", logs.monthly_ip_count),
 ])
 def test_jobs_stream_a_table_stored_as_a_folder(spark, tmp_path, job, batch):
     log_frame(spark, copies=[0, 5]).repartition(3).write.parquet(f"{tmp_path}/access_log.parquet")
