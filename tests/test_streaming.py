@@ -195,6 +195,7 @@ def test_jobs_over_the_tables(spark, data_root, raw, job):
     ("streaming_monthly_ip_count", logs.monthly_ip_count),
     ("streaming_status_code_counts", logs.status_code_counts),
     ("streaming_utc_hour_request_count", logs.utc_hour_request_count),
+    ("streaming_word_count", text.word_count),
 ])
 def test_jobs_stream_a_table_stored_as_a_folder(spark, tmp_path, job, batch):
     log_frame(spark, copies=[0, 5]).repartition(3).write.parquet(f"{tmp_path}/access_log.parquet")
