@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import accumulate
 from operator import add
@@ -62,6 +62,32 @@ def read_ranks(spark, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (r.value.split() for r in rows)}
 
 
+class RecentResults(dict):
+    """Results of ``compute`` for the keys used lately; a missing one is computed when it is read.
+
+    At ``size`` keys all become the older ones. Those used again come back, and
+    the others go when the next ones grow old. Keys of more than ``longest``
+    characters or bytes are never kept.
+    """
+
+    def __init__(self, compute: Callable, size: int, longest: int = 64):
+        super().__init__()
+        self.compute, self.size, self.longest = compute, size, longest
+        self.older: dict = {}
+
+    def __missing__(self, key):
+        if len(key) > self.longest:
+            return self.compute(key)
+        found = self.older.get(key)
+        if found is None:
+            found = self.compute(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
 class TreeEncoder:
     """Encodes bytes with a merge-rank vocabulary; ``ranks`` holds all 256 single bytes."""
 
@@ -70,8 +96,9 @@ class TreeEncoder:
         self.tokens = {i: b for b, i in ranks.items()}
         self.any_split = regex.compile(pattern).findall
         self.latin_split = latin_pattern(pattern).findall
-        self.known: dict[str, bytes] = {}
-        self.pairs: dict[tuple[int, int], list[int]] = {}
+        self.known = RecentResults(lambda match: array("i", self.piece(match.encode())).tobytes(), CACHED_PIECES)
+        self.parts = RecentResults(self.piece, CACHED_PIECES // 2, 8)
+        self.pairs = RecentResults(self._pair, CACHED_PIECES * 2)
 
     def split(self, text: str) -> list[str]:
         try:
@@ -125,29 +152,20 @@ class TreeEncoder:
             start = ends[start]
         return out
 
-    def pair(self, left: int, right: int) -> list[int]:
-        """The encoding of two tokens' joint bytes. Tokens that can be neighbours stay as they are."""
-        both = (left, right)
-        found = self.pairs.get(both)
-        if found is None:
-            if len(self.pairs) >= CACHED_PIECES:
-                self.pairs.clear()
-            found = self.pairs[both] = self.merge(self.tokens[left] + self.tokens[right])
-        return found
-
-    def fits(self, left: int, right: int) -> bool:
-        """Whether two tokens can stand next to each other in an encoding."""
-        return self.pair(left, right) == [left, right]
+    def _pair(self, both: tuple[int, int]) -> Sequence[int]:
+        """The encoding of two tokens' joint bytes; empty if they stay as they are, and so can be neighbours."""
+        found = self.merge(self.tokens[both[0]] + self.tokens[both[1]])
+        return () if found == [*both] else found
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
         """The encoding of two neighbouring byte strings from their own encodings."""
         before, after = 1, 1
-        middle = self.pair(left[-1], right[0])
-        if middle == [left[-1], right[0]]:
+        middle = self.pairs[left[-1], right[0]]
+        if not middle:
             return left + right
         while True:
-            left_ok = before >= len(left) or self.fits(left[-before - 1], middle[0])
-            right_ok = after >= len(right) or self.fits(middle[-1], right[after])
+            left_ok = before >= len(left) or not self.pairs[left[-before - 1], middle[0]]
+            right_ok = after >= len(right) or not self.pairs[middle[-1], right[after]]
             if left_ok and right_ok:
                 return left[:max(0, len(left) - before)] + middle + right[after:]
             before, after = before * (1 if left_ok else 2), after * (1 if right_ok else 2)
@@ -157,12 +175,13 @@ class TreeEncoder:
         """Encode one match of the split pattern.
 
         The left part's length is a power of two: in long runs of one character
-        the tokens then fit at every seam.
+        the tokens then fit at every seam. Words share many of their short parts,
+        which are therefore kept.
         """
         if data in self.ranks:
             return [self.ranks[data]]
         half = 1 << (len(data) - 1).bit_length() - 1
-        return self.join(self.piece(data[:half]), self.piece(data[half:]))
+        return self.join(self.parts[data[:half]], self.parts[data[half:]])
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a whole text; each match of the split pattern is encoded separately."""
@@ -170,17 +189,7 @@ class TreeEncoder:
 
     def encode_packed(self, text: str) -> bytes:
         """:meth:`encode` as the bytes of 32-bit numbers, which take less room and join faster."""
-        known, matches = self.known, self.split(text)
-        found = list(map(known.get, matches))
-        if None in found:
-            if len(known) >= CACHED_PIECES:
-                known.clear()
-            for i, match in enumerate(matches):
-                if found[i] is None:
-                    found[i] = known.get(match) or array("i", self.piece(match.encode())).tobytes()
-                    if len(match) <= 64:
-                        known[match] = found[i]
-        return b"".join(found)
+        return b"".join(map(self.known.__getitem__, self.split(text)))
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes of a token list: neighbours are joined until one string is left."""

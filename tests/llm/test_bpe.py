@@ -45,6 +45,18 @@ def test_hundreds_of_thousands_of_equal_characters(ranks, peer):
     assert time.monotonic() - started < 20
 
 
+def test_frequent_words_stay_known_among_many_rare_ones(ranks, peer, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_PIECES", 4)
+    encoder = bpe.TreeEncoder(ranks)
+    encoded, piece = [], encoder.piece
+    encoder.piece = lambda data: encoded.append(data) or piece(data)
+    draw = random.Random(3)
+    for _ in range(50):
+        text = " zyxwever " + "".join(draw.choices("abcdefgh", k=12))
+        assert encoder.encode(text) == peer.encode_ordinary(text)
+    assert encoded.count(b" zyxwever") == 1
+
+
 def test_table_with_null_empty_and_repeated_rows_and_other_columns(spark, ranks):
     rows = [(1, None, "x"), (2, "", None), (3, "one two", "y"), (3, "one two", "y")]
     df = spark.createDataFrame(rows, "id int, text string, decoded string")
